@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from watchlens.functions import engagement_score
 from watchlens.operators import aggregates as agg
 from watchlens.operators import cleaning, distributions, patterns, ranking, reshape, sketches
-from watchlens.operators.enrich import enrich, video_baseline, with_features
+from watchlens.operators import enrich as enrichment
+from watchlens.operators.enrich import enrich, with_features
 from watchlens.operators.experiments import assignment_conflicts, variant_summary, welch_t_test
-from watchlens.operators.filters import date_between, filter_log, filter_user
-from watchlens.operators.validation import unmatched_video_ids
+from watchlens.operators import filters
+from watchlens.operators.filters import date_between, filter_user
+from watchlens.operators import validation
 from watchlens.plans import report as report_plan
 from watchlens.sources.tables import read_table, read_view_log
 
@@ -51,9 +53,9 @@ def enriched_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return _enriched(spark, base_dir)
 
 
-def video_baseline_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def video_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean watch time per video over the unfiltered log."""
-    return video_baseline(_log(spark, base_dir))
+    return enrichment.video_baseline(_log(spark, base_dir))
 
 
 def video_summary_for_user(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def video_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def video_segment_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Video V100007 in February 2024 by watch segment and skip segment."""
-    en = filter_log(_enriched(spark, base_dir), videos=[VIDEO], start=MONTH_START, end=MONTH_END)
+    en = filters.filter_log(_enriched(spark, base_dir), videos=[VIDEO], start=MONTH_START, end=MONTH_END)
     return agg.segment_drilldown(en)
 
 
@@ -140,9 +142,9 @@ def calendar_profile_month(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- filters and ranges ---------------------------------------------------------
 
 
-def filter_log_query(spark: SparkSession, base_dir: str) -> DataFrame:
+def filter_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three videos, the first two weeks of February, watch and skip segments 0 to 4."""
-    return filter_log(
+    return filters.filter_log(
         _enriched(spark, base_dir),
         videos=["V100007", "V100002", "V100003"],
         start="2024-02-01",
@@ -158,7 +160,7 @@ def trends_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def video_trends_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    en = filter_log(with_features(_log(spark, base_dir)), videos=[VIDEO], start=MONTH_START, end=MONTH_END)
+    en = filters.filter_log(with_features(_log(spark, base_dir)), videos=[VIDEO], start=MONTH_START, end=MONTH_END)
     return agg.daily_trends(en)
 
 
@@ -314,8 +316,8 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- validation -----------------------------------------------------------------
 
 
-def unmatched_video_ids_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return unmatched_video_ids(_log(spark, base_dir), read_table(spark, base_dir, "videos"))
+def unmatched_video_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.unmatched_video_ids(_log(spark, base_dir), read_table(spark, base_dir, "videos"))
 
 
 # --- sketches -------------------------------------------------------------------
@@ -374,8 +376,8 @@ def reference_sql() -> dict[str, str]:
     """DuckDB SQL stating what each query returns, keyed by query name.
 
     The statements live in ``sql/<name>.sql`` beside this module and read the
-    stored tables as views named after them; ``-- include: <name>`` pulls in a
-    shared common table expression.
+    stored tables as views named after them; a line ``-- include: <name>``
+    stands for the common table expressions of ``sql/_<name>.sql``.
     """
     folder = Path(__file__).with_name("sql")
     texts = {p.stem: p.read_text() for p in sorted(folder.glob("*.sql"))}
@@ -384,7 +386,7 @@ def reference_sql() -> dict[str, str]:
         lines = []
         for line in text.splitlines():
             if line.startswith("-- include: "):
-                lines.append(expand(texts["_" + line.split(": ", 1)[1].strip()]).rstrip() + ",")
+                lines.append(expand(texts["_" + line.split(": ", 1)[1].strip()]).rstrip())
             else:
                 lines.append(line)
         return "\n".join(lines)
