@@ -25,7 +25,10 @@ from watchlens.operators.experiments import assignment_conflicts, variant_summar
 from watchlens.operators import filters
 from watchlens.operators.filters import date_between, filter_user
 from watchlens.operators import validation
+from watchlens.plans import exports, incremental, ingest
 from watchlens.plans import report as report_plan
+from watchlens.session import new_work_path
+from watchlens.sources import uploads
 from watchlens.sources.tables import read_table, read_view_log
 
 # Parameters of the drill-down views.
@@ -392,3 +395,68 @@ def reference_sql() -> dict[str, str]:
         return "\n".join(lines)
 
     return {name: expand(text) for name, text in texts.items() if not name.startswith("_")}
+
+
+# --- uploads --------------------------------------------------------------------
+
+
+def _uploads(spark: SparkSession, base_dir: str):
+    return read_table(spark, base_dir, "upload_files"), read_table(spark, base_dir, "upload_lines")
+
+
+def csv_upload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admit the CSV uploads; the typed rows as stored, with upload_id and line_no."""
+    return ingest.ingest_uploads(spark, *_uploads(spark, base_dir), "csv")
+
+
+def json_upload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admit the JSON Lines uploads; the typed rows as stored, with upload_id and line_no."""
+    return ingest.ingest_uploads(spark, *_uploads(spark, base_dir), "json")
+
+
+def upload_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per upload: accepted, or replaced by the generated sample, with the missing columns."""
+    return uploads.validation_report(*_uploads(spark, base_dir))
+
+
+# --- exports --------------------------------------------------------------------
+
+
+def export_filtered_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Viewer 7's enriched rows written as CSV to a new folder, read back."""
+    path = new_work_path(spark, "export-user-csv")
+    return exports.export_filtered(_log(spark, base_dir), path, USER, "csv")
+
+
+def export_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The video summary written as JSON Lines to a new folder, read back."""
+    path = new_work_path(spark, "export-summary-json")
+    return exports.export_video_summary(_log(spark, base_dir), path, "json")
+
+
+def clean_enrich_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned, enriched log written as CSV and JSON Lines; the CSV read back."""
+    folder = new_work_path(spark, "clean-enrich")
+    from_csv, _ = exports.clean_enrich_export(_log(spark, base_dir), f"{folder}/csv", f"{folder}/json")
+    return from_csv
+
+
+def chart_tables_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every chart table written as CSV to its own folder; their row counts."""
+    folder = new_work_path(spark, "charts")
+    return exports.chart_tables_export(spark, _log(spark, base_dir), folder, MATRIX_VIDEOS)
+
+
+# --- incremental tables ---------------------------------------------------------
+
+
+def daily_trends_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily trends kept current over received-day batches; the stored table at the end."""
+    folder = new_work_path(spark, "daily-trends-store")
+    return incremental.run_daily_trends(spark, _log(spark, base_dir), folder)
+
+
+def merge_views_by_log_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log merged by record id over received-day batches; the stored table at the end."""
+    folder = new_work_path(spark, "log-id-store")
+    return incremental.run_merge_by_log_id(spark, _log(spark, base_dir), folder)
