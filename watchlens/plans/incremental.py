@@ -1,57 +1,41 @@
 """Incremental table maintenance in batches of received records.
 
-Two stored tables are kept current as records arrive, one batch (by default
-one ``received_ts`` calendar day) at a time, oldest first:
+Two stored tables are kept current as records arrive, one batch (one
+``received_ts`` calendar day) at a time, oldest first:
 
 * :class:`DailyTrendsStore` holds per-date running sums and counts, so a late
   record revises its date by addition; each batch upserts the dates it
-  touches.
-* :class:`LogIdStore` holds one row per record id; each batch inserts only ids
-  not yet stored, so re-deliveries never add rows.
-
-Both record every completed batch in a commit table next to the data.  A
-batch's data is written to a new folder first and only then committed, so a
-stop at any point leaves the last committed state intact and a rerun resumes
-after the last committed batch.  Folders of a batch that never committed are
-never read.
+  touches with their new totals, and the table is the latest row per date.
+* :class:`LogIdStore` holds one row per record id; each batch inserts only the
+  ids not stored yet, so re-deliveries never add rows.
+
+Each store is one Parquet table whose rows carry their ``batch`` (the
+batch's day).  A batch is written by one Spark job that appends to the table;
+Spark's output committer makes the new files visible only when the job
+commits, so the batches present are exactly the completed ones.  That is the
+record of progress: a rerun after a stop resumes after the latest batch, and
+rerunning a completed batch adds nothing.
+
+Catching up over many pending batches (a backfill, or the whole history) is
+one job that writes every pending batch, with the same contents as
+applying the batches one by one: a running sum over batches for the trends,
+and a single anti-join for the record ids.  Per-batch jobs would each pay a
+job's fixed cost for one day's data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchlens.columns import STORED_COLUMNS, STORED_SCHEMA
 from watchlens.functions import engagement_score
 from watchlens.session import materialize
 
-COMMIT_SCHEMA = "batch DATE, path STRING, committed_ts TIMESTAMP"
-
-
-class _CommitLog:
-    """Append-only table of completed batches: batch key and data folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.path = f"{folder}/_commits"
-
-    def entries(self) -> list[tuple[dt.date, str]]:
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path).orderBy("batch", "committed_ts").collect()
-        except AnalysisException:
-            return []
-        return [(r["batch"], r["path"]) for r in rows]
-
-    def record(self, batch: dt.date, path: str) -> None:
-        row = self.spark.createDataFrame([(batch, path)], "batch DATE, path STRING").select(
-            "batch", "path", F.current_timestamp().alias("committed_ts")
-        )
-        row.coalesce(1).write.mode("append").parquet(self.path)
-
 
 def received_days(log: DataFrame) -> list[dt.date]:
     """The batch keys: distinct received_ts calendar days, oldest first.
@@ -63,13 +47,76 @@ def received_days(log: DataFrame) -> list[dt.date]:
 
 
 def batch_of_day(log: DataFrame, day: dt.date) -> DataFrame:
-    """The records received on ``day``: a range predicate on literals that the
+    """The records received on ``day``: a range predicate on literals, which the
     Parquet reader uses to skip row groups."""
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     return log.where((F.col("received_ts") >= F.lit(start)) & (F.col("received_ts") < F.lit(end)))
 
 
+class _BatchTable:
+    """A Parquet table of batches; the batches present are the completed ones.
+
+    With ``partitioned`` each batch is a ``batch=<day>`` folder and the
+    completed batches are read from the file listing alone.  Otherwise
+    ``batch`` is an ordinary column and each commit adds one file, which suits
+    a small table (one row per calendar date) better than a folder per day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partitioned: bool):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.partitioned = partitioned
+        self._done = self._completed()
+
+    def _completed(self) -> list[dt.date]:
+        try:
+            stored = self.spark.read.parquet(self.folder)
+        except AnalysisException:
+            return []
+        if self.partitioned:
+            found = {m.group(1) for m in (re.search(r"/batch=([0-9-]+)/", f) for f in stored.inputFiles()) if m}
+            return sorted(dt.date.fromisoformat(d) for d in found)
+        return sorted(r["batch"] for r in stored.select("batch").distinct().collect())
+
+    @property
+    def completed(self) -> list[dt.date]:
+        return list(self._done)
+
+    def last(self) -> dt.date | None:
+        return self._done[-1] if self._done else None
+
+    def rows(self) -> DataFrame:
+        """Every stored row with its ``batch`` (a batch that added no rows has none)."""
+        empty = self.spark.createDataFrame([], self.schema + ", batch DATE")
+        if not self._done:
+            return empty
+        try:
+            return self.spark.read.parquet(self.folder)
+        except AnalysisException:
+            return empty
+
+    def append(self, batch: dt.date, rows: DataFrame) -> None:
+        """Write ``rows`` as batch ``batch``: one job, committed at its end."""
+        self.append_many(rows.withColumn("batch", F.lit(batch)), [batch])
+
+    def append_many(self, rows: DataFrame, batches: list[dt.date]) -> None:
+        """Write ``rows`` (with a ``batch`` column) for many batches in one job.
+
+        A partitioned table rebalances rows by batch first, so each batch's
+        folder gets a few files of a sensible size: adaptive execution splits
+        a large batch over several tasks and packs small ones together.
+        """
+        writer = (
+            rows.hint("rebalance", "batch").write.partitionBy("batch")
+            if self.partitioned
+            else rows.coalesce(1).write
+        )
+        writer.mode("append").parquet(self.folder)
+        self._done = sorted(set(self._done) | set(batches))
+
+
 # --- daily trends ---------------------------------------------------------------
 
 _SUM_COLUMNS = ["views", "sum_watch", "n_watch", "sum_skip", "n_skip", "sum_eng", "n_eng"]
@@ -77,7 +124,7 @@ STATE_SCHEMA = "watch_date DATE, " + ", ".join(f"{c} BIGINT" for c in _SUM_COLUM
 
 
 def trend_sums(rows: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """Per-date running sums and counts of a batch of log rows."""
+    """Per-date sums and counts of a batch of log rows (summable across batches)."""
     keys = (extra_keys or []) + ["watch_date"]
     eng = engagement_score("watch_time_sec", "skip_rate_pct")
     return rows.groupBy(*keys).agg(
@@ -102,70 +149,90 @@ def trends_from_sums(state: DataFrame) -> DataFrame:
     )
 
 
+def _plus(left: str, right: str) -> list[Column]:
+    return [
+        (F.coalesce(F.col(f"{left}.{c}"), F.lit(0)) + F.coalesce(F.col(f"{right}.{c}"), F.lit(0))).alias(c)
+        for c in _SUM_COLUMNS
+    ]
+
+
 class DailyTrendsStore:
-    """A stored daily-trends table kept as per-date sums, one version per batch."""
+    """A stored daily-trends table kept as per-date sums.
+
+    Each batch's partition holds the new totals of the dates it touched; the
+    table is the latest row per date.  It has one row per calendar date seen,
+    so it stays small however large the log grows, and is broadcast when
+    batches are added to it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
-        self.commits = _CommitLog(spark, folder)
+        self.table_ = _BatchTable(spark, folder, STATE_SCHEMA, partitioned=False)
 
     def last_batch(self) -> dt.date | None:
-        entries = self.commits.entries()
-        return entries[-1][0] if entries else None
+        return self.table_.last()
 
     def state(self) -> DataFrame:
-        entries = self.commits.entries()
-        if not entries:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(entries[-1][1])
+        """The current totals: per date, the row of the latest batch that touched it."""
+        rows = self.table_.rows()
+        return rows.groupBy("watch_date").agg(*[F.max_by(c, "batch").alias(c) for c in _SUM_COLUMNS])
+
+    def _add_to_state(self, new: DataFrame, keep: list[str]) -> DataFrame:
+        n, o = new.alias("n"), F.broadcast(self.state()).alias("o")
+        return n.join(o, F.col("n.watch_date").eqNullSafe(F.col("o.watch_date")), "left").select(
+            F.col("n.watch_date").alias("watch_date"), *_plus("o", "n"), *[F.col(f"n.{c}") for c in keep]
+        )
 
     def upsert(self, batch: dt.date, sums: DataFrame) -> None:
-        """Add a batch's per-date sums to the stored ones and commit the new version.
+        """Add one batch's per-date sums to the stored totals of those dates."""
+        self.table_.append(batch, self._add_to_state(sums.select("watch_date", *_SUM_COLUMNS), []))
 
-        Dates the batch does not touch are carried over unchanged; a null date
-        is one row like any other.
+    def catch_up(self, sums: DataFrame, batches: list[dt.date]) -> None:
+        """Apply many batches at once; ``sums`` holds sums per (batch, watch_date).
+
+        Each batch's totals are the stored totals plus a running sum over the
+        pending batches of that date; all partitions are written by one job.
+        The running sum is windowed by date, a few rows per calendar day.
         """
-        old = self.state().alias("o")
-        new = sums.select("watch_date", *_SUM_COLUMNS).alias("n")
-        merged = old.join(new, F.col("o.watch_date").eqNullSafe(F.col("n.watch_date")), "full_outer").select(
-            F.coalesce(F.col("o.watch_date"), F.col("n.watch_date")).alias("watch_date"),
-            *[
-                (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).alias(c)
-                for c in _SUM_COLUMNS
-            ],
+        if not batches:
+            return
+        w = Window.partitionBy("watch_date").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+        running = sums.where(F.col("batch").isin(batches)).select(
+            "batch", "watch_date", *[F.sum(c).over(w).alias(c) for c in _SUM_COLUMNS]
         )
-        path = f"{self.folder}/v-{batch.isoformat()}-{uuid.uuid4().hex[:8]}"
-        merged.coalesce(1).write.mode("error").parquet(path)
-        self.commits.record(batch, path)
+        self.table_.append_many(self._add_to_state(running, ["batch"]), batches)
 
     def table(self) -> DataFrame:
         return trends_from_sums(self.state())
 
 
 def run_daily_trends(
-    spark: SparkSession, log: DataFrame, folder: str, stop_after: int | None = None
+    spark: SparkSession,
+    log: DataFrame,
+    folder: str,
+    stop_after: int | None = None,
+    one_by_one: bool = False,
 ) -> DataFrame:
     """Process ``log`` in received-day batches into the store at ``folder``.
 
-    Batches already committed are skipped, so a rerun resumes where a stopped
-    run ended.  ``stop_after`` ends the run after that many new batches.  The
-    log is summarised per (received day, watch date) in one pass, and each
-    batch then upserts its own small slice of those sums.
+    Completed batches are skipped, so a rerun resumes where a stopped run
+    ended; ``stop_after`` ends the run after that many new batches.  The log
+    is summarised per (received day, watch date) in one pass and stored.
+    Pending batches are then applied together (or, with ``one_by_one``, each
+    by its own job); the stored table is the same either way.
     """
     store = DailyTrendsStore(spark, folder)
     done = store.last_batch()
-    sums = trend_sums(log.withColumn("_day", F.to_date("received_ts")), ["_day"]).where(F.col("_day").isNotNull())
-    sums = materialize(sums)
-    days = [r["_day"] for r in sums.select("_day").distinct().orderBy("_day").collect()]
-    applied = 0
-    for day in days:
-        if done is not None and day <= done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        store.upsert(day, sums.where(F.col("_day") == F.lit(day)))
-        applied += 1
+    sums = materialize(
+        trend_sums(log.withColumn("batch", F.to_date("received_ts")), ["batch"]).where(F.col("batch").isNotNull())
+    )
+    days = [r["batch"] for r in sums.select("batch").distinct().orderBy("batch").collect()]
+    pending = [d for d in days if done is None or d > done][:stop_after]
+    if one_by_one:
+        for day in pending:
+            store.upsert(day, sums.where(F.col("batch") == F.lit(day)).drop("batch"))
+    else:
+        store.catch_up(sums, pending)
     return store.table()
 
 
@@ -176,54 +243,69 @@ class LogIdStore:
     """A log table with one row per log_id, grown by merging batches."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.commits = _CommitLog(spark, folder)
+        self.table_ = _BatchTable(spark, folder, STORED_SCHEMA, partitioned=True)
 
     def last_batch(self) -> dt.date | None:
-        entries = self.commits.entries()
-        return entries[-1][0] if entries else None
+        return self.table_.last()
 
     def table(self) -> DataFrame:
-        paths = sorted({p for _, p in self.commits.entries()})
-        if not paths:
-            return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths).select(*STORED_COLUMNS)
+        return self.table_.rows().select(*STORED_COLUMNS)
+
+    def _new_ids(self, rows: DataFrame) -> DataFrame:
+        """``rows`` less the log_ids already stored, one row per log_id.
+
+        Copies of a record are identical, so which copy is kept does not
+        matter.  Stored ids are compared only within the rows' log_id range
+        (collector ids grow with arrival), which the Parquet reader narrows
+        with row-group statistics.
+        """
+        fresh = rows.dropDuplicates(["log_id"])
+        if not self.table_.completed:
+            return fresh
+        lo, hi = rows.agg(F.min("log_id"), F.max("log_id")).first()
+        if lo is None:
+            return fresh
+        stored = self.table().select("log_id").where(F.col("log_id").between(lo, hi))
+        return fresh.join(stored, "log_id", "left_anti")
 
     def merge(self, batch: dt.date, rows: DataFrame) -> None:
-        """Insert the batch's records whose log_id is not stored yet, then commit.
+        """Insert one batch's records whose log_id is not stored yet."""
+        self.table_.append(batch, self._new_ids(rows.select(*STORED_COLUMNS)))
+
+    def catch_up(self, rows: DataFrame, batches: list[dt.date]) -> None:
+        """Merge many received-day batches in one job, one partition each.
 
-        Copies of a record are identical, so one per log_id is kept.  Stored
-        ids are only compared within the batch's log_id range, which the
-        Parquet reader narrows with row-group statistics.
+        A record's copies share its received_ts and so its batch; keeping one
+        row per new log_id is what merging the batches in order would keep.
         """
-        fresh = rows.select(*STORED_COLUMNS).dropDuplicates(["log_id"])
-        bounds = fresh.agg(F.min("log_id").alias("lo"), F.max("log_id").alias("hi")).first()
-        if bounds["lo"] is not None:
-            stored = self.table().select("log_id").where(F.col("log_id").between(bounds["lo"], bounds["hi"]))
-            fresh = fresh.join(stored, "log_id", "left_anti")
-        path = f"{self.folder}/b-{batch.isoformat()}-{uuid.uuid4().hex[:8]}"
-        fresh.write.mode("error").parquet(path)
-        self.commits.record(batch, path)
+        if not batches:
+            return
+        pending = rows.select(*STORED_COLUMNS).where(F.to_date("received_ts").isin(batches))
+        fresh = self._new_ids(pending).withColumn("batch", F.to_date("received_ts"))
+        self.table_.append_many(fresh, batches)
 
 
 def run_merge_by_log_id(
-    spark: SparkSession, log: DataFrame, folder: str, stop_after: int | None = None, rerun: list | None = None
+    spark: SparkSession,
+    log: DataFrame,
+    folder: str,
+    stop_after: int | None = None,
+    rerun: list[dt.date] | None = None,
+    one_by_one: bool = False,
 ) -> DataFrame:
-    """Merge ``log`` into the store at ``folder`` one received day at a time.
+    """Merge ``log`` into the store at ``folder`` by received day, oldest first.
 
-    Committed batches are skipped unless listed in ``rerun``; a rerun batch
-    finds its ids stored and adds nothing.
+    Completed batches are skipped unless listed in ``rerun``; a rerun batch
+    finds its ids stored and adds nothing.  Pending batches are merged
+    together, or each by its own job with ``one_by_one``.
     """
     store = LogIdStore(spark, folder)
     done = store.last_batch()
-    applied = 0
-    for day in received_days(log):
-        again = rerun is not None and day in rerun
-        if done is not None and day <= done and not again:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        store.merge(day, batch_of_day(log, day))
-        applied += 1
+    again = set(rerun or [])
+    pending = [d for d in received_days(log) if done is None or d > done or d in again][:stop_after]
+    if one_by_one:
+        for day in pending:
+            store.merge(day, batch_of_day(log, day))
+    else:
+        store.catch_up(log, pending)
     return store.table()
