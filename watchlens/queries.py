@@ -29,6 +29,7 @@ from watchlens.plans import exports, incremental, ingest
 from watchlens.plans import report as report_plan
 from watchlens.session import new_work_path
 from watchlens.sources import uploads
+from watchlens.streaming import jobs as streaming
 from watchlens.sources.tables import read_table, read_view_log
 
 # Parameters of the drill-down views.
@@ -460,3 +461,44 @@ def merge_views_by_log_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """The log merged by record id over received-day batches; the stored table at the end."""
     folder = new_work_path(spark, "log-id-store")
     return incremental.run_merge_by_log_id(spark, _log(spark, base_dir), folder)
+
+
+# --- streams --------------------------------------------------------------------
+
+# Records received before this instant form the stored baseline of the
+# enrichment stream.
+BASELINE_BEFORE = "2024-02-01 00:00:00"
+
+
+def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streaming.view_stream(spark, base_dir, file_glob="view_log.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def streaming_daily_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily trends kept current from the record stream; the table once the stream is drained."""
+    folder = new_work_path(spark, "stream-daily-trends")
+    _run(streaming.start_daily_trends(_stream(spark, base_dir), f"{folder}/out", f"{folder}/checkpoint"))
+    return streaming.read_daily_trends(spark, f"{folder}/out")
+
+
+def streaming_video_views_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly distinct-record counts per video from the record stream."""
+    folder = new_work_path(spark, "stream-hourly-views")
+    _run(streaming.start_hourly_views(_stream(spark, base_dir), f"{folder}/out", f"{folder}/checkpoint"))
+    return streaming.read_hourly_views(spark, f"{folder}/out")
+
+
+def streaming_enriched_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every streamed record once, scored against the baseline stored before February 2024."""
+    folder = new_work_path(spark, "stream-enriched")
+    before = F.lit(BASELINE_BEFORE).cast("timestamp_ntz")
+    baseline = streaming.store_baseline(_log(spark, base_dir), before, f"{folder}/baseline")
+    out = f"{folder}/out"
+    _run(streaming.start_enriched_append(_stream(spark, base_dir), baseline, out, f"{folder}/checkpoint"))
+    return spark.read.parquet(out).select(
+        "log_id", "video_id", "watch_time_sec", "baseline_avg_watch", "replay_score"
+    )
