@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlens.functions import engagement_score
+from watchlens.models import prediction, recommend, segments
 from watchlens.operators import aggregates as agg
 from watchlens.operators import cleaning, distributions, patterns, ranking, reshape, sketches
 from watchlens.operators import enrich as enrichment
@@ -502,3 +503,26 @@ def streaming_enriched_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(
         "log_id", "video_id", "watch_time_sec", "baseline_avg_watch", "replay_score"
     )
+
+
+# --- models ---------------------------------------------------------------------
+
+
+def retention_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For viewers active in February 2024: probability they watch again in March."""
+    return prediction.return_probability(_log(spark, base_dir), "2024-03-01", "2024-02-01")
+
+
+def engagement_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each viewer's predicted mean engagement in March 2024, from viewing before March."""
+    return prediction.predicted_engagement(_log(spark, base_dir), "2024-03-01", "2024-02-01")
+
+
+def video_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten unwatched videos per viewer, from the viewing of similar viewers."""
+    return recommend.recommend_videos(_log(spark, base_dir), k=10)
+
+
+def viewer_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every viewer's behaviour segment (five segments) with their profile."""
+    return segments.viewer_segments(_enriched(spark, base_dir), k=5)
