@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlens.session import materialize
+from pyspark.storagelevel import StorageLevel
 
 # Largest side, in rows, that is shipped to every executor.  A per-video or
 # per-file table of this size is a few tens of megabytes.
@@ -22,14 +22,18 @@ def join_measured(
 ) -> tuple[DataFrame, bool]:
     """Join ``big`` to ``small`` on ``keys``; return the join and whether it broadcasts.
 
-    ``small`` is materialised once (it is read again by the join) and its rows
-    are counted.  Within ``max_broadcast_rows`` it is broadcast, so ``big`` is
-    never shuffled.  Beyond that the join is left to a shuffle join, in which
-    adaptive execution splits skewed keys of ``big``.  The columns of the
-    result are those of ``big`` followed by the non-key columns of ``small``.
+    ``small`` is computed once and cached while its rows are counted.  Within
+    ``max_broadcast_rows`` it stays cached (a bounded amount of memory; a lost
+    block is recomputed from its lineage) and is broadcast, so ``big`` is
+    never shuffled.  Beyond that the cache is released and the join is left
+    to a shuffle join, in which adaptive execution splits skewed keys of
+    ``big``.  The columns of the result are those of ``big`` followed by the
+    non-key columns of ``small``.
     """
-    small = materialize(small)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     fits = small.count() <= max_broadcast_rows
+    if not fits:
+        small.unpersist()
     right = F.broadcast(small) if fits else small
     if null_safe:
         b, s = big.alias("_big"), right.alias("_small")

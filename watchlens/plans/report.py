@@ -13,6 +13,7 @@ row per group) and is stored once, and each table is a filter of it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,12 +86,15 @@ _GROUPINGS = {
 }
 
 
-def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5) -> Report:
+def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5, store: bool = True) -> Report:
     """The same eight tables, with the grouped ones from one aggregation.
 
     ``groupingSets`` expands each row once per set and aggregates them together
     with a map-side partial step, so the enriched log is read and shuffled
     once.  ``grouping_id`` tells the sets apart even where a key is null.
+    With ``store`` the grouped result is stored once for tables read one by
+    one; without it, a single plan reading several tables reuses the one
+    shuffle.
     """
     keys = ["video_id", "user_id", "watch_segment", "skip_segment", "watch_date"]
     sets = [[F.col(c) for c in cols] for cols in _GROUPINGS.values()]
@@ -103,7 +107,8 @@ def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5) -> Report:
         F.avg("engagement_score").alias("avg_engagement"),
         F.avg("replay_score").alias("avg_replay"),
     )
-    grouped = materialize(grouped)
+    if store:
+        grouped = materialize(grouped)
 
     def gid(cols: list[str]) -> int:
         # grouping_id sets bit (len - 1 - i) for every key i that is NOT grouped.
@@ -133,7 +138,7 @@ def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5) -> Report:
     )
 
 
-def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True) -> Report:
+def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True, store: bool = True) -> Report:
     """Enrich the whole log, keep one viewer if asked, and build the report.
 
     Raises :class:`EmptySelection` when no row survives the filter.
@@ -141,11 +146,19 @@ def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True
     en = filter_user(enrich(log), user_id)
     if user_id is not None and en.select("log_id").isEmpty():
         raise EmptySelection(f"viewer {user_id} has no rows in the log")
-    return build_report_one_pass(en) if one_pass else build_report(en)
+    return build_report_one_pass(en, store=store) if one_pass else build_report(en)
 
 
 def report_sizes(report: Report) -> DataFrame:
-    """One row per table: section and row_count, counting each table's rows."""
-    spark = report.preview.sparkSession
-    rows = [(name, df.count()) for name, df in report.tables().items()]
-    return spark.createDataFrame(rows, "section string, row_count bigint")
+    """One row per table: section and row_count.
+
+    A lazy union of one count per table, so all eight are computed by one job
+    when the result is read.
+    """
+    counts = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("section"), "row_count"
+        )
+        for name, df in report.tables().items()
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -368,12 +368,12 @@ def ab_assignment_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sizes of the eight result tables of the page for all viewers."""
-    return report_plan.report_sizes(report_plan.report_for(_log(spark, base_dir)))
+    return report_plan.report_sizes(report_plan.report_for(_log(spark, base_dir), store=False))
 
 
 def user_drilldown_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sizes of the eight result tables for viewer 7; an error if the viewer has no rows."""
-    return report_plan.report_sizes(report_plan.report_for(_log(spark, base_dir), USER))
+    return report_plan.report_sizes(report_plan.report_for(_log(spark, base_dir), USER, store=False))
 
 
 
