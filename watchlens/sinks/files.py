@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+NULL_MARKER = "\u0000"
 DATE_FORMAT = "yyyy-MM-dd"
 
 CSV_OPTIONS = {
@@ -50,7 +51,18 @@ def export(df: DataFrame, path: str, fmt: str = "csv", mode: str = "error") -> N
 def read_export(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "csv") -> DataFrame:
     """Read a folder written by :func:`export` back with the given schema."""
     if fmt == "csv":
-        opts = dict(CSV_OPTIONS, multiLine="true", emptyValue="", enforceSchema="false", mode="FAILFAST")
+        # Nulls were written as unquoted empty fields and empty strings as "".
+        # The reader maps an unquoted empty field to ``nullValue`` and then
+        # every value equal to ``nullValue`` to null, so a marker that never
+        # occurs in data keeps "" apart from null.
+        opts = dict(
+            CSV_OPTIONS,
+            multiLine="true",
+            emptyValue="",
+            nullValue=NULL_MARKER,
+            enforceSchema="false",
+            mode="FAILFAST",
+        )
         return spark.read.options(**opts).schema(schema).csv(path)
     if fmt == "json":
         return spark.read.options(**JSON_OPTIONS, mode="FAILFAST").schema(schema).json(path)
