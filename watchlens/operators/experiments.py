@@ -26,14 +26,17 @@ def assignment_conflicts(assignments: DataFrame) -> DataFrame:
     experiment_id, user_id, assignments (rows), first_assigned_ts and
     last_assigned_ts.
     """
+    v = normalized_variant("variant")
     return (
         assignments.groupBy("experiment_id", "user_id")
         .agg(
             F.count(F.lit(1)).alias("assignments"),
             F.min("assigned_ts").alias("first_assigned_ts"),
             F.max("assigned_ts").alias("last_assigned_ts"),
-            F.min(normalized_variant("variant")).alias("_v_lo"),
-            F.max(normalized_variant("variant")).alias("_v_hi"),
+            # A hash of the normalised name, so the aggregate keeps fixed-width
+            # buffers (a hash aggregate) rather than sorting by string.
+            F.min(F.xxhash64(v)).alias("_v_lo"),
+            F.max(F.xxhash64(v)).alias("_v_hi"),
         )
         .where(F.col("_v_lo") != F.col("_v_hi"))
         .drop("_v_lo", "_v_hi")
@@ -47,15 +50,19 @@ def clean_assignments(assignments: DataFrame, experiments: DataFrame) -> DataFra
     (date of the first assignment) and end_date (the experiment's last day).
     Repeated assignments are harmless; viewers naming both arms are dropped.
     """
+    v = normalized_variant("variant")
+    # Which arms a viewer's assignments name, as integer flags, so the
+    # aggregate keeps fixed-width buffers (a hash aggregate, not a sort).
     per_user = (
-        assignments.select("experiment_id", "user_id", "assigned_ts", normalized_variant("variant").alias("v"))
-        .groupBy("experiment_id", "user_id")
+        assignments.groupBy("experiment_id", "user_id")
         .agg(
-            F.min("v").alias("variant"),
-            F.max("v").alias("_v_hi"),
+            F.max((v == "control").cast("int")).alias("_control"),
+            F.max((v == "treatment").cast("int")).alias("_treatment"),
+            F.max((~v.isin(ARMS)).cast("int")).alias("_other"),
             F.min("assigned_ts").alias("first_ts"),
         )
-        .where((F.col("variant") == F.col("_v_hi")) & F.col("variant").isin(ARMS))
+        .where((F.col("_control") + F.col("_treatment") == 1) & (F.col("_other") == 0))
+        .withColumn("variant", F.when(F.col("_control") == 1, F.lit("control")).otherwise(F.lit("treatment")))
     )
     # The experiment table has one row per experiment: a handful of rows.
     ends = F.broadcast(experiments.select("experiment_id", "end_date"))
@@ -108,7 +115,8 @@ def variant_summary(log: DataFrame, assignments: DataFrame, experiments: DataFra
         F.try_divide(F.sum("sum_eng"), F.sum("n_eng")).alias("avg_engagement"),
     )
     users = arms.groupBy("experiment_id", "variant").agg(F.count(F.lit(1)).alias("users"))
-    return users.join(per_arm, ["experiment_id", "variant"], "left").select(
+    # Both sides hold a row per experiment and arm.
+    return users.join(F.broadcast(per_arm), ["experiment_id", "variant"], "left").select(
         "experiment_id",
         "variant",
         F.col("users").cast("bigint"),

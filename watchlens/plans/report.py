@@ -86,15 +86,15 @@ _GROUPINGS = {
 }
 
 
-def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5, store: bool = True) -> Report:
+def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5) -> Report:
     """The same eight tables, with the grouped ones from one aggregation.
 
     ``groupingSets`` expands each row once per set and aggregates them together
     with a map-side partial step, so the enriched log is read and shuffled
     once.  ``grouping_id`` tells the sets apart even where a key is null.
-    With ``store`` the grouped result is stored once for tables read one by
-    one; without it, a single plan reading several tables reuses the one
-    shuffle.
+    The grouped result (one row per group) is stored once: otherwise the
+    optimizer would push each table's ``grouping_id`` filter below the
+    aggregation and scan the log once per table.
     """
     keys = ["video_id", "user_id", "watch_segment", "skip_segment", "watch_date"]
     sets = [[F.col(c) for c in cols] for cols in _GROUPINGS.values()]
@@ -107,8 +107,7 @@ def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5, store: bool = T
         F.avg("engagement_score").alias("avg_engagement"),
         F.avg("replay_score").alias("avg_replay"),
     )
-    if store:
-        grouped = materialize(grouped)
+    grouped = materialize(grouped)
 
     def gid(cols: list[str]) -> int:
         # grouping_id sets bit (len - 1 - i) for every key i that is NOT grouped.
@@ -138,7 +137,7 @@ def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5, store: bool = T
     )
 
 
-def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True, store: bool = True) -> Report:
+def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True) -> Report:
     """Enrich the whole log, keep one viewer if asked, and build the report.
 
     Raises :class:`EmptySelection` when no row survives the filter.
@@ -146,7 +145,7 @@ def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True
     en = filter_user(enrich(log), user_id)
     if user_id is not None and en.select("log_id").isEmpty():
         raise EmptySelection(f"viewer {user_id} has no rows in the log")
-    return build_report_one_pass(en, store=store) if one_pass else build_report(en)
+    return build_report_one_pass(en) if one_pass else build_report(en)
 
 
 def report_sizes(report: Report) -> DataFrame:
