@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from tests.compare import same_rows
 from watchlens import queries
 from watchlens.plans import exports
 from watchlens.sinks.files import export, read_export
@@ -61,6 +62,10 @@ def test_chart_tables_match_their_queries(spark, tmp_path, tiny_dir):
         for r in exports.chart_tables_export(spark, log, str(tmp_path / "charts"), queries.MATRIX_VIDEOS).collect()
     }
     assert set(got) == set(exports.CHARTS)
+    tables = exports.chart_tables(log, queries.MATRIX_VIDEOS)
     for name, n in got.items():
-        assert getattr(queries, name)(spark, tiny_dir).count() == n, name
+        alone = [tuple(r) for r in getattr(queries, name)(spark, tiny_dir).collect()]
+        assert len(alone) == n, name
+        problem = same_rows([tuple(r) for r in tables[name].collect()], alone)
+        assert problem is None, (name, problem)
     assert (tmp_path / "charts" / "watch_histogram").is_dir()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlens.functions import metric_aggs
+from watchlens.session import materialize
 
 
 def group_metrics(en: DataFrame, keys: list[str], metrics: list[str] | None = None) -> DataFrame:
@@ -129,3 +130,31 @@ def calendar_profile(en: DataFrame, unit: str) -> DataFrame:
     else:
         raise ValueError(f"unknown calendar unit {unit!r}; use hour, weekday or month")
     return group_metrics(en.where(F.col(src).isNotNull()).withColumn(name, key), [name])
+
+
+def grouped_by_sets(df: DataFrame, sets: dict[str, list[str]], aggs: list) -> dict[str, DataFrame]:
+    """Aggregate ``df`` by several key sets in one pass; return one table per set.
+
+    ``groupingSets`` expands each row once per set and aggregates them all
+    together with a map-side partial step, so ``df`` is read and shuffled
+    once.  ``grouping_id`` tells the sets apart even where a key is null.  The
+    grouped result (one row per group) is stored once: otherwise the
+    optimizer would push each table's ``grouping_id`` filter below the
+    aggregation and read ``df`` once per table.  Each returned table holds its
+    set's keys followed by the aggregate columns.
+    """
+    keys = list(dict.fromkeys(k for cols in sets.values() for k in cols))
+    grouped = df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *[F.col(c) for c in keys]).agg(
+        F.grouping_id(*[F.col(c) for c in keys]).alias("_gid"), *aggs
+    )
+    grouped = materialize(grouped)
+    names = [c for c in grouped.columns if c not in keys and c != "_gid"]
+
+    def gid(cols: list[str]) -> int:
+        # Bit (len - 1 - i) is set for every key i that the set does not group by.
+        return sum(1 << (len(keys) - 1 - i) for i, c in enumerate(keys) if c not in cols)
+
+    return {
+        name: grouped.where(F.col("_gid") == gid(cols)).select(*cols, *names)
+        for name, cols in sets.items()
+    }

@@ -14,7 +14,7 @@ from watchlens.columns import ENRICHED_SCHEMA
 from watchlens.operators import aggregates as agg
 from watchlens.operators import distributions, ranking, reshape
 from watchlens.operators.cleaning import clean_log
-from watchlens.operators.enrich import enrich, with_features
+from watchlens.operators.enrich import enrich
 from watchlens.session import materialize
 from watchlens.sinks.files import export, read_export
 
@@ -70,31 +70,82 @@ CHARTS = [
 ]
 
 
+# Key sets of the chart tables' single aggregation pass.
+_CHART_SETS = {
+    "watch_cell": ["video_id", "watch_segment"],
+    "skip_cell": ["video_id", "skip_segment"],
+    "date": ["watch_date"],
+    "video": ["video_id"],
+    "watch": ["watch_time_sec"],
+    "skip": ["skip_rate_pct"],
+    "engagement": ["engagement_score"],
+    "point": ["watch_time_sec", "skip_rate_pct", "video_id"],
+}
+
+
+def _matrix(cells: DataFrame, row: str, value: str, videos: list[str]) -> DataFrame:
+    """A grid from per-(video, row) means: a row per non-null segment, a column per video."""
+    grid = (
+        cells.where(F.col("video_id").isin(videos) & F.col(row).isNotNull())
+        .groupBy(row)
+        .pivot("video_id", videos)
+        .agg(F.first(value))
+    )
+    return grid.select(row, *[F.coalesce(F.col(v), F.lit(0.0)).alias(v) for v in videos])
+
+
+def _counts(part: DataFrame, key: str) -> DataFrame:
+    return part.where(F.col(key).isNotNull()).select(F.col(key).cast("double").alias("x"), F.col("n").alias("c"))
+
+
 def chart_tables(log: DataFrame, videos: list[str]) -> dict[str, DataFrame]:
-    """The table behind every chart of the page, for all viewers.
+    """The table behind every chart of the page, for all viewers, from one pass.
 
-    The two summaries that feed more than one chart (daily trends and the
-    video summary) are stored once and reused.
+    One aggregation over grouping sets of the enriched log yields the cells,
+    per-date and per-video means, the distinct values of each measure with
+    their counts and the scatter points; every chart table is then derived
+    from that stored, small result.  Each equals the query of the same name.
     """
-    feat = with_features(log)
-    en = enrich(log)
-    trends = materialize(agg.daily_trends(feat))
-    summary = materialize(agg.video_summary(en))
+    parts = agg.grouped_by_sets(
+        enrich(log),
+        _CHART_SETS,
+        [
+            F.count(F.lit(1)).alias("n"),
+            F.avg("watch_time_sec").alias("avg_watch"),
+            F.min("watch_time_sec").alias("min_watch"),
+            F.max("watch_time_sec").alias("max_watch"),
+            F.avg("skip_rate_pct").alias("avg_skip"),
+            F.avg("engagement_score").alias("avg_engagement"),
+            F.avg("replay_score").alias("avg_replay"),
+        ],
+    )
+    watch_cells, videos_part = parts["watch_cell"], parts["video"]
+    trends = parts["date"].select("watch_date", "avg_watch", "avg_skip", "avg_engagement").orderBy(
+        F.col("watch_date").asc_nulls_first()
+    )
+    summary = videos_part.select("video_id", "avg_watch", "avg_skip", F.col("avg_replay").alias("replay_freq"))
+    watch_counts = _counts(parts["watch"], "watch_time_sec")
+    skip_counts = _counts(parts["skip"], "skip_rate_pct")
+    points = parts["point"].where(F.col("watch_time_sec").isNotNull() & F.col("skip_rate_pct").isNotNull())
     return {
-        "watch_matrix": reshape.watch_matrix(feat, videos),
-        "skip_matrix": reshape.skip_matrix(feat, videos),
-        "replay_matrix": reshape.replay_matrix(en, videos),
+        "watch_matrix": _matrix(watch_cells, "watch_segment", "avg_watch", videos),
+        "skip_matrix": _matrix(parts["skip_cell"], "skip_segment", "avg_skip", videos),
+        "replay_matrix": _matrix(watch_cells, "watch_segment", "avg_replay", videos),
         "daily_trends": trends,
         "trend_series": reshape.to_series(trends, "watch_date", ["avg_watch", "avg_skip", "avg_engagement"]),
         "video_summary": summary,
         "video_series": reshape.to_series(summary, "video_id", ["avg_watch", "avg_skip", "replay_freq"]),
-        "top_videos": ranking.top_videos(log, 5),
-        "watch_histogram": distributions.histogram(log, "watch_time_sec", 15),
-        "skip_histogram": distributions.histogram(log, "skip_rate_pct", 10),
-        "engagement_histogram": distributions.histogram(feat, "engagement_score", 15),
-        "watch_density_curve": distributions.density_curve(log, "watch_time_sec", 15),
-        "skip_density_curve": distributions.density_curve(log, "skip_rate_pct", 10),
-        "watch_skip_points": distributions.scatter_points(log, "watch_time_sec", "skip_rate_pct", "video_id"),
+        "top_videos": ranking.top_k(
+            videos_part.select("video_id", "avg_watch", "min_watch", "max_watch"), "avg_watch", ["video_id"], 5
+        ),
+        "watch_histogram": distributions.histogram_of_counts(watch_counts, 15),
+        "skip_histogram": distributions.histogram_of_counts(skip_counts, 10),
+        "engagement_histogram": distributions.histogram_of_counts(_counts(parts["engagement"], "engagement_score"), 15),
+        "watch_density_curve": distributions.density_of_counts(watch_counts, 15),
+        "skip_density_curve": distributions.density_of_counts(skip_counts, 10),
+        "watch_skip_points": points.select(
+            "watch_time_sec", "skip_rate_pct", "video_id", F.col("n").cast("bigint").alias("views")
+        ),
     }
 
 

@@ -22,7 +22,6 @@ from watchlens.operators import aggregates as agg
 from watchlens.operators import ranking
 from watchlens.operators.enrich import enrich
 from watchlens.operators.filters import filter_user
-from watchlens.session import materialize
 
 SECTIONS = [
     "preview",
@@ -76,7 +75,7 @@ def build_report(en: DataFrame, k: int = 5, n: int = 5) -> Report:
     )
 
 
-# Grouping sets of the single-pass report, with the metrics each one needs.
+# Key sets of the grouped report tables.
 _GROUPINGS = {
     "video": ["video_id"],
     "user": ["user_id"],
@@ -87,38 +86,21 @@ _GROUPINGS = {
 
 
 def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5) -> Report:
-    """The same eight tables, with the grouped ones from one aggregation.
-
-    ``groupingSets`` expands each row once per set and aggregates them together
-    with a map-side partial step, so the enriched log is read and shuffled
-    once.  ``grouping_id`` tells the sets apart even where a key is null.
-    The grouped result (one row per group) is stored once: otherwise the
-    optimizer would push each table's ``grouping_id`` filter below the
-    aggregation and scan the log once per table.
-    """
-    keys = ["video_id", "user_id", "watch_segment", "skip_segment", "watch_date"]
-    sets = [[F.col(c) for c in cols] for cols in _GROUPINGS.values()]
-    grouped = en.groupingSets(sets, *[F.col(c) for c in keys]).agg(
-        F.grouping_id(*[F.col(c) for c in keys]).alias("_gid"),
-        F.avg("watch_time_sec").alias("avg_watch"),
-        F.min("watch_time_sec").alias("min_watch"),
-        F.max("watch_time_sec").alias("max_watch"),
-        F.avg("skip_rate_pct").alias("avg_skip"),
-        F.avg("engagement_score").alias("avg_engagement"),
-        F.avg("replay_score").alias("avg_replay"),
+    """The same eight tables, with the seven grouped ones from one aggregation
+    over grouping sets (see :func:`watchlens.operators.aggregates.grouped_by_sets`)."""
+    parts = agg.grouped_by_sets(
+        en,
+        _GROUPINGS,
+        [
+            F.avg("watch_time_sec").alias("avg_watch"),
+            F.min("watch_time_sec").alias("min_watch"),
+            F.max("watch_time_sec").alias("max_watch"),
+            F.avg("skip_rate_pct").alias("avg_skip"),
+            F.avg("engagement_score").alias("avg_engagement"),
+            F.avg("replay_score").alias("avg_replay"),
+        ],
     )
-    grouped = materialize(grouped)
-
-    def gid(cols: list[str]) -> int:
-        # grouping_id sets bit (len - 1 - i) for every key i that is NOT grouped.
-        return sum(1 << (len(keys) - 1 - i) for i, c in enumerate(keys) if c not in cols)
-
-    def part(name: str) -> DataFrame:
-        return grouped.where(F.col("_gid") == gid(_GROUPINGS[name]))
-
-    videos = part("video")
-    users = part("user")
-    watch = part("watch_cell")
+    videos, users, watch = parts["video"], parts["user"], parts["watch_cell"]
     return Report(
         preview=preview(en, n),
         top_videos=ranking.top_k(
@@ -128,9 +110,9 @@ def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5) -> Report:
             users.select("user_id", "avg_engagement", "avg_skip"), "avg_engagement", ["user_id"], k
         ),
         watch_cells=watch.select("video_id", "watch_segment", "avg_watch"),
-        skip_cells=part("skip_cell").select("video_id", "skip_segment", "avg_skip"),
+        skip_cells=parts["skip_cell"].select("video_id", "skip_segment", "avg_skip"),
         replay_cells=watch.select("video_id", "watch_segment", "avg_replay"),
-        daily_trends=part("date")
+        daily_trends=parts["date"]
         .select("watch_date", "avg_watch", "avg_skip", "avg_engagement")
         .orderBy(F.col("watch_date").asc_nulls_first()),
         video_summary=videos.select("video_id", "avg_watch", "avg_skip", F.col("avg_replay").alias("replay_freq")),
