@@ -158,3 +158,20 @@ def test_preview_histogram_counts_five(spark):
     en = enrich(golden(spark))
     pv = report_plan.preview(en, 5)
     assert sum(r["views"] for r in distributions.histogram(pv, "watch_time_sec", 15).collect()) == 5
+
+
+def test_hour_and_week_starts_ignore_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from watchlens.functions import hour_start, week_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on a spring-forward day does not exist in that zone.
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30), D(2024, 3, 10))], "t timestamp_ntz, d date")
+        row = df.select(hour_start("t").alias("h"), week_start("d").alias("w"), F.weekday("d")).first()
+        assert row["h"] == dt.datetime(2024, 3, 10, 2, 0)
+        assert row["w"] == D(2024, 3, 4)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -3,6 +3,7 @@ expressions, so they run inside whole-stage code generation."""
 
 from watchlens.functions.expressions import (
     engagement_score,
+    hour_start,
     is_blank,
     metric_aggs,
     normalized_variant,
@@ -15,6 +16,7 @@ from watchlens.functions.expressions import (
 
 __all__ = [
     "engagement_score",
+    "hour_start",
     "is_blank",
     "metric_aggs",
     "normalized_variant",

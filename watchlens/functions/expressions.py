@@ -59,8 +59,18 @@ def normalized_variant(c: ColumnOrName = "variant") -> Column:
 
 
 def week_start(d: ColumnOrName) -> Column:
-    """The Monday on or before date ``d``."""
-    return F.date_trunc("week", _col(d)).cast("date")
+    """The Monday on or before date ``d`` (date arithmetic, no time zone involved)."""
+    return F.date_sub(_col(d), F.weekday(_col(d)))
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, built from its own fields.
+
+    ``date_trunc`` would pass through the session time zone, where a wall-clock
+    hour skipped by a daylight-saving change does not exist and would move.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def metric_aggs(names: list[str] | None = None) -> list[Column]:

@@ -49,9 +49,9 @@ def received_days(log: DataFrame) -> list[dt.date]:
 def batch_of_day(log: DataFrame, day: dt.date) -> DataFrame:
     """The records received on ``day``: a range predicate on literals, which the
     Parquet reader uses to skip row groups."""
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
-    return log.where((F.col("received_ts") >= F.lit(start)) & (F.col("received_ts") < F.lit(end)))
+    start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{(day + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return log.where((F.col("received_ts") >= start) & (F.col("received_ts") < end))
 
 
 class _BatchTable:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchlens.columns import STORED_SCHEMA
-from watchlens.functions import replay_score
+from watchlens.functions import hour_start, replay_score
 from watchlens.operators.joins import MAX_BROADCAST_ROWS
 from watchlens.plans.incremental import trend_sums, trends_from_sums
 
@@ -111,7 +111,7 @@ def read_daily_trends(spark: SparkSession, out: str) -> DataFrame:
 
 def counted_hourly(stream: DataFrame) -> DataFrame:
     """Records that count for their video and event hour, one per log_id."""
-    hour = F.date_trunc("hour", F.col("event_ts")).cast("timestamp_ntz")
+    hour = hour_start("event_ts")
     return (
         stream.where(F.col("event_ts").isNotNull())
         .withColumn("window_start", hour)
