@@ -7,6 +7,8 @@ wrote, read back with the declared types.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,11 +155,16 @@ def chart_tables_export(spark: SparkSession, log: DataFrame, folder: str, videos
     """Write each chart table as CSV with a header into ``folder/<chart>``.
 
     Returns one row per chart: chart and row_count, counted from the files
-    written.
+    written (all counts are one job when the result is read).
     """
-    rows = []
+    counts = []
     for name, df in chart_tables(log, videos).items():
         path = f"{folder}/{name}"
         export(df, path, "csv")
-        rows.append((name, read_export(spark, path, _schema_of(df), "csv").count()))
-    return spark.createDataFrame(rows, "chart string, row_count bigint")
+        written = read_export(spark, path, _schema_of(df), "csv")
+        counts.append(
+            written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+                F.lit(name).alias("chart"), "row_count"
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)

@@ -22,10 +22,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
+def apply_recommended(spark: SparkSession) -> None:
+    """Set the recommended runtime settings on ``spark`` (all are runtime-settable)."""
+    for key, value in RECOMMENDED_CONF.items():
+        spark.conf.set(key, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     try:
         master = spark.sparkContext.master
