@@ -16,7 +16,9 @@ from watchlens.columns import ENRICHED_SCHEMA
 from watchlens.operators import aggregates as agg
 from watchlens.operators import distributions, ranking, reshape
 from watchlens.operators.cleaning import clean_log
-from watchlens.operators.enrich import enrich
+from watchlens.functions import engagement_score, replay_score, skip_segment, watch_segment
+from watchlens.operators.enrich import enrich, with_features
+from watchlens.operators.joins import join_measured
 from watchlens.session import materialize
 from watchlens.sinks.files import export, read_export
 
@@ -72,19 +74,6 @@ CHARTS = [
 ]
 
 
-# Key sets of the chart tables' single aggregation pass.
-_CHART_SETS = {
-    "watch_cell": ["video_id", "watch_segment"],
-    "skip_cell": ["video_id", "skip_segment"],
-    "date": ["watch_date"],
-    "video": ["video_id"],
-    "watch": ["watch_time_sec"],
-    "skip": ["skip_rate_pct"],
-    "engagement": ["engagement_score"],
-    "point": ["watch_time_sec", "skip_rate_pct", "video_id"],
-}
-
-
 def _matrix(cells: DataFrame, row: str, value: str, videos: list[str]) -> DataFrame:
     """A grid from per-(video, row) means: a row per non-null segment, a column per video."""
     grid = (
@@ -96,56 +85,83 @@ def _matrix(cells: DataFrame, row: str, value: str, videos: list[str]) -> DataFr
     return grid.select(row, *[F.coalesce(F.col(v), F.lit(0.0)).alias(v) for v in videos])
 
 
-def _counts(part: DataFrame, key: str) -> DataFrame:
-    return part.where(F.col(key).isNotNull()).select(F.col(key).cast("double").alias("x"), F.col("n").alias("c"))
+def _weighted_mean(x: str) -> F.Column:
+    """Mean of ``x`` over the rows a point stands for (``n`` each), skipping nulls."""
+    return F.try_divide(F.sum(F.col("n") * F.col(x)), F.sum(F.when(F.col(x).isNotNull(), F.col("n"))))
 
 
-def chart_tables(log: DataFrame, videos: list[str]) -> dict[str, DataFrame]:
-    """The table behind every chart of the page, for all viewers, from one pass.
+def _value_counts(points: DataFrame, value: F.Column) -> DataFrame:
+    return (
+        points.select(value.cast("double").alias("x"), "n")
+        .where(F.col("x").isNotNull())
+        .groupBy("x")
+        .agg(F.sum("n").alias("c"))
+    )
+
 
-    One aggregation over grouping sets of the enriched log yields the cells,
-    per-date and per-video means, the distinct values of each measure with
-    their counts and the scatter points; every chart table is then derived
-    from that stored, small result.  Each equals the query of the same name.
+def chart_tables(log: DataFrame, videos: list[str]) -> dict[str, DataFrame]:
+    """The table behind every chart of the page, for all viewers, in two passes.
+
+    Every chart but the daily trends depends on a row only through its watch
+    time, skip rate and video.  So the log is first reduced to its distinct
+    (watch_time_sec, skip_rate_pct, video_id) points with their row counts;
+    the per-video baseline is derived from them and joined to them, and the
+    scored points are stored once.  The cells,
+    the per-video summary, each measure's distinct values and the scatter
+    points are then computed from that table (means weighted by the counts),
+    and the log itself is never joined.  The daily trends are a second pass.
+    Where values repeat, as they do in a large log, the points table is far
+    smaller than the log.
+    Each table equals the query of the same name.
     """
-    parts = agg.grouped_by_sets(
-        enrich(log),
-        _CHART_SETS,
-        [
-            F.count(F.lit(1)).alias("n"),
-            F.avg("watch_time_sec").alias("avg_watch"),
-            F.min("watch_time_sec").alias("min_watch"),
-            F.max("watch_time_sec").alias("max_watch"),
-            F.avg("skip_rate_pct").alias("avg_skip"),
-            F.avg("engagement_score").alias("avg_engagement"),
-            F.avg("replay_score").alias("avg_replay"),
-        ],
+    points = log.groupBy("watch_time_sec", "skip_rate_pct", "video_id").agg(F.count(F.lit(1)).alias("n"))
+    baseline = points.groupBy("video_id").agg(_weighted_mean("watch_time_sec").alias("video_avg_watch"))
+    scored, _ = join_measured(points, baseline, ["video_id"], how="left", null_safe=True)
+    scored = materialize(
+        scored.select(
+            "*",
+            watch_segment("watch_time_sec").alias("watch_segment"),
+            skip_segment("skip_rate_pct").alias("skip_segment"),
+            engagement_score("watch_time_sec", "skip_rate_pct").alias("engagement_score"),
+            replay_score("watch_time_sec", "video_avg_watch").alias("replay_score"),
+        )
     )
-    watch_cells, videos_part = parts["watch_cell"], parts["video"]
-    trends = parts["date"].select("watch_date", "avg_watch", "avg_skip", "avg_engagement").orderBy(
-        F.col("watch_date").asc_nulls_first()
+    watch_cells = scored.groupBy("video_id", "watch_segment").agg(
+        _weighted_mean("watch_time_sec").alias("avg_watch"), _weighted_mean("replay_score").alias("avg_replay")
     )
-    summary = videos_part.select("video_id", "avg_watch", "avg_skip", F.col("avg_replay").alias("replay_freq"))
-    watch_counts = _counts(parts["watch"], "watch_time_sec")
-    skip_counts = _counts(parts["skip"], "skip_rate_pct")
-    points = parts["point"].where(F.col("watch_time_sec").isNotNull() & F.col("skip_rate_pct").isNotNull())
+    skip_cells = scored.groupBy("video_id", "skip_segment").agg(_weighted_mean("skip_rate_pct").alias("avg_skip"))
+    per_video = scored.groupBy("video_id").agg(
+        _weighted_mean("watch_time_sec").alias("avg_watch"),
+        F.min("watch_time_sec").alias("min_watch"),
+        F.max("watch_time_sec").alias("max_watch"),
+        _weighted_mean("skip_rate_pct").alias("avg_skip"),
+        _weighted_mean("replay_score").alias("replay_freq"),
+    )
+    summary = per_video.select("video_id", "avg_watch", "avg_skip", "replay_freq")
+    trends = materialize(agg.daily_trends(with_features(log)))
+    # Each feeds a histogram and a density curve.
+    watch_counts = materialize(_value_counts(scored, F.col("watch_time_sec")))
+    skip_counts = materialize(_value_counts(scored, F.col("skip_rate_pct")))
+    scatter = scored.where(F.col("watch_time_sec").isNotNull() & F.col("skip_rate_pct").isNotNull())
     return {
         "watch_matrix": _matrix(watch_cells, "watch_segment", "avg_watch", videos),
-        "skip_matrix": _matrix(parts["skip_cell"], "skip_segment", "avg_skip", videos),
+        "skip_matrix": _matrix(skip_cells, "skip_segment", "avg_skip", videos),
         "replay_matrix": _matrix(watch_cells, "watch_segment", "avg_replay", videos),
         "daily_trends": trends,
         "trend_series": reshape.to_series(trends, "watch_date", ["avg_watch", "avg_skip", "avg_engagement"]),
         "video_summary": summary,
         "video_series": reshape.to_series(summary, "video_id", ["avg_watch", "avg_skip", "replay_freq"]),
         "top_videos": ranking.top_k(
-            videos_part.select("video_id", "avg_watch", "min_watch", "max_watch"), "avg_watch", ["video_id"], 5
+            per_video.select("video_id", "avg_watch", "min_watch", "max_watch"), "avg_watch", ["video_id"], 5
         ),
         "watch_histogram": distributions.histogram_of_counts(watch_counts, 15),
         "skip_histogram": distributions.histogram_of_counts(skip_counts, 10),
-        "engagement_histogram": distributions.histogram_of_counts(_counts(parts["engagement"], "engagement_score"), 15),
+        "engagement_histogram": distributions.histogram_of_counts(
+            _value_counts(scored, F.col("engagement_score")), 15
+        ),
         "watch_density_curve": distributions.density_of_counts(watch_counts, 15),
         "skip_density_curve": distributions.density_of_counts(skip_counts, 10),
-        "watch_skip_points": points.select(
+        "watch_skip_points": scatter.select(
             "watch_time_sec", "skip_rate_pct", "video_id", F.col("n").cast("bigint").alias("views")
         ),
     }
