@@ -60,13 +60,26 @@ def daily_trends(en: DataFrame, with_views: bool = False) -> DataFrame:
     return group_metrics(en, ["watch_date"], names).orderBy(F.col("watch_date").asc_nulls_first())
 
 
+def trends_in_range(en: DataFrame, start, end, video_id: str | None = None) -> DataFrame:
+    """Daily trends between two dates, both inclusive, optionally for one video (exact id).
+
+    Rows with a null date never fall in a range.
+    """
+    cond = (F.col("watch_date") >= F.lit(start).cast("date")) & (F.col("watch_date") <= F.lit(end).cast("date"))
+    if video_id is not None:
+        cond = cond & (F.col("video_id") == F.lit(video_id))
+    return daily_trends(en.where(cond))
+
+
 def video_summary(en: DataFrame) -> DataFrame:
     """Per video: mean watch time, mean skip rate and mean replay score (replay_freq)."""
     return group_metrics(en, ["video_id"], ["avg_watch", "avg_skip", "replay_freq"])
 
 
-def user_profile(en: DataFrame) -> DataFrame:
-    """Per viewer: the standard metrics."""
+def user_profile(en: DataFrame, users: list[int] | None = None) -> DataFrame:
+    """Per viewer (all, or the listed ones): the standard metrics."""
+    if users is not None:
+        en = en.where(F.col("user_id").isin(list(users)))
     return group_metrics(en, ["user_id"])
 
 

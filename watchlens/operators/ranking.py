@@ -104,7 +104,7 @@ def top_users_by_replay(en: DataFrame, k: int = 5) -> DataFrame:
     return top_k(user_profile(en), "avg_replay", ["user_id"], k)
 
 
-def zones(en: DataFrame, metric: str = "views", k: int = 3) -> DataFrame:
+def hot_zones(en: DataFrame, metric: str = "views", k: int = 3) -> DataFrame:
     """Per video, the ``k`` watch segments highest in ``metric``, with ``zone_rank``.
 
     ``metric`` is ``views``, ``avg_skip`` or ``avg_replay``.  Cells with a null

@@ -24,7 +24,7 @@ from watchlens.operators import enrich as enrichment
 from watchlens.operators.enrich import enrich, with_features
 from watchlens.operators.experiments import assignment_conflicts, variant_summary, welch_t_test
 from watchlens.operators import filters
-from watchlens.operators.filters import date_between, filter_user
+from watchlens.operators.filters import filter_user
 from watchlens.operators import validation
 from watchlens.plans import exports, incremental, ingest
 from watchlens.plans import report as report_plan
@@ -160,13 +160,13 @@ def filter_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trends_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    en = with_features(_log(spark, base_dir)).where(date_between("watch_date", MONTH_START, MONTH_END))
-    return agg.daily_trends(en)
+    """Daily trends over February 2024."""
+    return agg.trends_in_range(with_features(_log(spark, base_dir)), MONTH_START, MONTH_END)
 
 
 def video_trends_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    en = filters.filter_log(with_features(_log(spark, base_dir)), videos=[VIDEO], start=MONTH_START, end=MONTH_END)
-    return agg.daily_trends(en)
+    """Daily trends of video V100007 over February 2024."""
+    return agg.trends_in_range(with_features(_log(spark, base_dir)), MONTH_START, MONTH_END, VIDEO)
 
 
 def preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,15 +205,15 @@ def sort_videos_by_metric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_zones(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ranking.zones(_enriched(spark, base_dir), "views", 3)
+    return ranking.hot_zones(_enriched(spark, base_dir), "views", 3)
 
 
 def skip_zones(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ranking.zones(_enriched(spark, base_dir), "avg_skip", 3)
+    return ranking.hot_zones(_enriched(spark, base_dir), "avg_skip", 3)
 
 
 def replay_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ranking.zones(_enriched(spark, base_dir), "avg_replay", 3)
+    return ranking.hot_zones(_enriched(spark, base_dir), "avg_replay", 3)
 
 
 def trend_turning_points(spark: SparkSession, base_dir: str) -> DataFrame:
