@@ -97,3 +97,17 @@ def test_median_sketch_rank_error_within_one_percent(spark, base):
     slack = F.col("n") / 2 - 0.01 * F.col("n")
     assert ranks.where((F.col("le") < slack) | (F.col("ge") < slack)).count() == 0
     assert est.count() == log.select("video_id").distinct().count()
+
+
+def test_recommendation_top_k_is_exact_for_light_and_heavy_viewers(spark, tiny_dir):
+    from watchlens.models.recommend import recommend_videos
+
+    log = read_view_log(spark, tiny_dir)
+    # Every viewer scored against all videos, against the bounded candidate lists.
+    everyone_heavy = recommend_videos(log, k=5, light_limit=0).collect()
+    bounded = recommend_videos(log, k=5, light_limit=50).collect()
+
+    def table(rows):
+        return sorted((r["user_id"], r["rank"], r["video_id"], round(r["score"], 5)) for r in rows)
+
+    assert table(everyone_heavy) == table(bounded)
