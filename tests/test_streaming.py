@@ -66,7 +66,7 @@ def test_enriched_append_writes_each_record_once(spark, tmp_path, odd_log, odd_d
         return jobs.start_enriched_append(stream, baseline, out, ckpt)
 
     out = run_in_two_goes(spark, odd_log, tmp_path, start)
-    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    got = [tuple(r) for r in jobs.read_enriched(spark, out).collect()]
     _, want = duck_rows(odd_dir, queries.reference_sql()["streaming_enriched_append"])
     assert same_rows(got, want) is None
 
@@ -77,3 +77,15 @@ def test_replayed_micro_batch_is_not_written_twice(spark, tmp_path):
     jobs._write_once(df, 0, str(tmp_path / "sink"))
     jobs._write_once(df, 1, str(tmp_path / "sink"))
     assert spark.read.parquet(str(tmp_path / "sink")).count() == 2
+
+
+def test_copies_are_recognised_in_any_order(spark, tmp_path):
+    # Made-up micro-batches: a copy of record 1 arrives two batches later,
+    # after newer records, and batch 1 is replayed.
+    sink = str(tmp_path / "records")
+    batches = [[(1, "a"), (2, "b"), (2, "b")], [(5, "c"), (6, "d")], [(1, "a"), (7, "e")], [(5, "c"), (6, "d")]]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "log_id bigint, v string")
+        jobs._append_new_records(df, batch_id if batch_id < 3 else 1, sink)
+    stored = sorted(tuple(r)[:2] for r in spark.read.parquet(sink).collect())
+    assert stored == [(1, "a"), (2, "b"), (5, "c"), (6, "d"), (7, "e")]

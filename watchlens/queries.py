@@ -500,9 +500,7 @@ def streaming_enriched_append(spark: SparkSession, base_dir: str) -> DataFrame:
     baseline = streaming.store_baseline(_log(spark, base_dir), before, f"{folder}/baseline")
     out = f"{folder}/out"
     _run(streaming.start_enriched_append(_stream(spark, base_dir), baseline, out, f"{folder}/checkpoint"))
-    return spark.read.parquet(out).select(
-        "log_id", "video_id", "watch_time_sec", "baseline_avg_watch", "replay_score"
-    )
+    return streaming.read_enriched(spark, out)
 
 
 # --- models ---------------------------------------------------------------------

@@ -14,6 +14,12 @@ nor double counts records.
   ends and re-delivered copies of a record.
 * :func:`start_enriched_append` scores every record against a stored
   per-video baseline and appends it once to a Parquet table.
+
+Re-delivered copies are recognised against the sink itself: each micro-batch
+keeps the record ids it has not stored yet, comparing only within its own id
+range (collector ids grow with arrival, so Parquet statistics skip the rest).
+No watermark is involved, so a copy or a record arriving in any order is
+handled the same way and nothing is dropped for being late.
 """
 
 from __future__ import annotations
@@ -33,11 +39,6 @@ from watchlens.plans.incremental import trend_sums, trends_from_sums
 # Allowed lateness of a record for hourly counts: the hour itself plus a day.
 HOUR_CLOSES_AFTER = "25 hours"
 
-# Copies of a record carry the same received_ts; records reach the stream in
-# received order, so copies meet within this delay and their log_id is
-# remembered that long.
-DUPLICATE_HORIZON = "1 hour"
-
 
 def view_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """View records as a stream of Parquet files landing in ``folder``.
@@ -73,6 +74,26 @@ def _write_once(df: DataFrame, batch_id: int, folder: str) -> None:
     df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(folder)
 
 
+def _append_new_records(df: DataFrame, batch_id: int, folder: str) -> None:
+    """Append the micro-batch's records whose log_id is not in ``folder`` yet, once.
+
+    Copies of a record are identical, so one row per log_id is kept.  The
+    stored ids are read only within the batch's id range.
+    """
+    if batch_id in _batch_ids(df.sparkSession, folder):
+        return
+    fresh = df.dropDuplicates(["log_id"])
+    try:
+        stored = df.sparkSession.read.parquet(folder).select("log_id")
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        lo, hi = df.agg(F.min("log_id"), F.max("log_id")).first()
+        if lo is not None:
+            fresh = fresh.join(stored.where(F.col("log_id").between(lo, hi)), "log_id", "left_anti")
+    fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(folder)
+
+
 # --- daily trends ---------------------------------------------------------------
 
 
@@ -110,34 +131,30 @@ def read_daily_trends(spark: SparkSession, out: str) -> DataFrame:
 
 
 def counted_hourly(stream: DataFrame) -> DataFrame:
-    """Records that count for their video and event hour, one per log_id."""
-    hour = hour_start("event_ts")
+    """Records that count for their video and event hour: log_id, video_id, window_start.
+
+    A record counts only if it was received within a day of its hour's end;
+    the rule depends on the record alone, so it holds whatever order records
+    arrive in.
+    """
     return (
         stream.where(F.col("event_ts").isNotNull())
-        .withColumn("window_start", hour)
+        .withColumn("window_start", hour_start("event_ts"))
         .where(F.col("received_ts") <= F.col("window_start") + F.expr(f"INTERVAL {HOUR_CLOSES_AFTER}"))
-        .withColumn("_arrived", F.col("received_ts").cast("timestamp"))
-        .withWatermark("_arrived", DUPLICATE_HORIZON)
-        .dropDuplicatesWithinWatermark(["log_id"])
+        .select("log_id", "video_id", "window_start")
     )
 
 
 def start_hourly_views(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Count distinct records per (video_id, hour of event_ts) as they stream in.
 
-    A record counts only if received within 25 hours of its hour's start;
-    re-delivered copies (same log_id) count once.  Each micro-batch writes
-    its own counts; :func:`read_hourly_views` adds them up.
+    Counting records are stored once per log_id under ``out``;
+    :func:`read_hourly_views` counts them per video and hour.
     """
-    def counts(df: DataFrame, batch_id: int) -> None:
-        per_key = df.groupBy("video_id", "window_start").agg(F.count(F.lit(1)).alias("views"))
-        _write_once(per_key, batch_id, out)
-
     return (
         counted_hourly(stream)
-        .select("video_id", "window_start", "log_id")
         .writeStream.outputMode("append")
-        .foreachBatch(counts)
+        .foreachBatch(lambda df, batch_id: _append_new_records(df, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -145,12 +162,12 @@ def start_hourly_views(stream: DataFrame, out: str, checkpoint: str, trigger: di
 
 
 def read_hourly_views(spark: SparkSession, out: str) -> DataFrame:
-    """video_id, window_start and views summed over micro-batches."""
+    """video_id, window_start and views: the stored records counted per key."""
     try:
         rows = spark.read.parquet(out)
     except AnalysisException:
         return spark.createDataFrame([], "video_id STRING, window_start TIMESTAMP_NTZ, views BIGINT")
-    return rows.groupBy("video_id", "window_start").agg(F.sum("views").cast("bigint").alias("views"))
+    return rows.groupBy("video_id", "window_start").agg(F.count(F.lit(1)).alias("views"))
 
 
 # --- enrichment against a stored baseline --------------------------------------
@@ -182,30 +199,27 @@ def start_enriched_append(
     """Append each record once, with its replay score against the stored baseline.
 
     The baseline is a per-video table; it is broadcast when its measured row
-    count allows, otherwise joined by a shuffle.  The Parquet file sink
-    commits each micro-batch in its metadata log, so a replayed batch is
-    written once.
+    count allows, otherwise joined by a shuffle.  Records are stored under
+    ``out`` once per log_id, and a replayed micro-batch writes nothing.
     """
     fits = baseline.count() <= MAX_BROADCAST_ROWS
     side = F.broadcast(baseline) if fits else baseline
-    scored = (
-        stream.withColumn("_arrived", F.col("received_ts").cast("timestamp"))
-        .withWatermark("_arrived", DUPLICATE_HORIZON)
-        .dropDuplicatesWithinWatermark(["log_id"])
-        .join(side, "video_id", "left")
-        .select(
-            "log_id",
-            "video_id",
-            "watch_time_sec",
-            "baseline_avg_watch",
-            replay_score("watch_time_sec", "baseline_avg_watch").alias("replay_score"),
-        )
+    scored = stream.join(side, "video_id", "left").select(
+        "log_id",
+        "video_id",
+        "watch_time_sec",
+        "baseline_avg_watch",
+        replay_score("watch_time_sec", "baseline_avg_watch").alias("replay_score"),
     )
     return (
         scored.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
+        .foreachBatch(lambda df, batch_id: _append_new_records(df, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def read_enriched(spark: SparkSession, out: str) -> DataFrame:
+    """The appended records: log_id, video_id, watch_time_sec, baseline_avg_watch, replay_score."""
+    return spark.read.parquet(out).select("log_id", "video_id", "watch_time_sec", "baseline_avg_watch", "replay_score")
