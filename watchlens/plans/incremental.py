@@ -101,18 +101,21 @@ class _BatchTable:
         """Write ``rows`` as batch ``batch``: one job, committed at its end."""
         self.append_many(rows.withColumn("batch", F.lit(batch)), [batch])
 
-    def append_many(self, rows: DataFrame, batches: list[dt.date]) -> None:
+    def append_many(self, rows: DataFrame, batches: list[dt.date], laid_out: bool = False) -> None:
         """Write ``rows`` (with a ``batch`` column) for many batches in one job.
 
         A partitioned table rebalances rows by batch first, so each batch's
         folder gets a few files of a sensible size: adaptive execution splits
         a large batch over several tasks and packs small ones together.
+        ``laid_out`` rows are already partitioned by batch and are written as
+        they are.
         """
-        writer = (
-            rows.hint("rebalance", "batch").write.partitionBy("batch")
-            if self.partitioned
-            else rows.coalesce(1).write
-        )
+        if not self.partitioned:
+            writer = rows.coalesce(1).write
+        elif laid_out:
+            writer = rows.write.partitionBy("batch")
+        else:
+            writer = rows.hint("rebalance", "batch").write.partitionBy("batch")
         writer.mode("append").parquet(self.folder)
         self._done = sorted(set(self._done) | set(batches))
 
@@ -252,37 +255,43 @@ class LogIdStore:
         return self.table_.rows().select(*STORED_COLUMNS)
 
     def _new_ids(self, rows: DataFrame) -> DataFrame:
-        """``rows`` less the log_ids already stored, one row per log_id.
-
-        Copies of a record are identical, so which copy is kept does not
-        matter.  Stored ids are compared only within the rows' log_id range
-        (collector ids grow with arrival), which the Parquet reader narrows
-        with row-group statistics.
+        """``rows`` (with their ``batch``) less the log_ids already stored, one row per log_id.
+
+        Stored ids are compared only within the rows' log_id range (collector
+        ids grow with arrival), which the Parquet reader narrows with
+        row-group statistics.  The rows are then range-partitioned by (batch,
+        log_id): duplicates meet in one task without another shuffle, since
+        copies of a record share its received_ts and so its batch; each task
+        writes one or two batches; and every file is sorted by log_id, which
+        keeps later range lookups narrow.  Which of identical copies is kept
+        does not matter.
         """
-        fresh = rows.dropDuplicates(["log_id"])
-        if not self.table_.completed:
-            return fresh
-        lo, hi = rows.agg(F.min("log_id"), F.max("log_id")).first()
-        if lo is None:
-            return fresh
-        stored = self.table().select("log_id").where(F.col("log_id").between(lo, hi))
-        return fresh.join(stored, "log_id", "left_anti")
+        if self.table_.completed:
+            lo, hi = rows.agg(F.min("log_id"), F.max("log_id")).first()
+            if lo is not None:
+                stored = self.table().select("log_id").where(F.col("log_id").between(lo, hi))
+                rows = rows.join(stored, "log_id", "left_anti")
+        return rows.repartitionByRange("batch", "log_id").dropDuplicates(["batch", "log_id"])
 
     def merge(self, batch: dt.date, rows: DataFrame) -> None:
         """Insert one batch's records whose log_id is not stored yet."""
-        self.table_.append(batch, self._new_ids(rows.select(*STORED_COLUMNS)))
+        fresh = self._new_ids(rows.select(*STORED_COLUMNS).withColumn("batch", F.lit(batch)))
+        self.table_.append_many(fresh, [batch], laid_out=True)
 
     def catch_up(self, rows: DataFrame, batches: list[dt.date]) -> None:
         """Merge many received-day batches in one job, one partition each.
 
-        A record's copies share its received_ts and so its batch; keeping one
-        row per new log_id is what merging the batches in order would keep.
+        Keeping one row per new log_id is what merging the batches in order
+        would keep.
         """
         if not batches:
             return
-        pending = rows.select(*STORED_COLUMNS).where(F.to_date("received_ts").isin(batches))
-        fresh = self._new_ids(pending).withColumn("batch", F.to_date("received_ts"))
-        self.table_.append_many(fresh, batches)
+        pending = (
+            rows.select(*STORED_COLUMNS)
+            .withColumn("batch", F.to_date("received_ts"))
+            .where(F.col("batch").isin(batches))
+        )
+        self.table_.append_many(self._new_ids(pending), batches, laid_out=True)
 
 
 def run_merge_by_log_id(
