@@ -69,46 +69,57 @@ def video_summary_for_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def video_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video: mean watch time, skip rate and replay score over the whole log."""
     return agg.video_summary(_enriched(spark, base_dir))
 
 
 def video_watch_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video: mean, shortest and longest watch time."""
     return agg.video_watch_range(_log(spark, base_dir))
 
 
 def user_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per viewer: mean engagement score and mean skip rate."""
     return agg.user_engagement(with_features(_log(spark, base_dir)))
 
 
 def watch_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heatmap cells: mean watch time per video and watch segment."""
     return agg.watch_cells(with_features(_log(spark, base_dir)))
 
 
 def skip_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heatmap cells: mean skip rate per video and skip segment."""
     return agg.skip_cells(with_features(_log(spark, base_dir)))
 
 
 def replay_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heatmap cells: mean replay score per video and watch segment."""
     return agg.replay_cells(_enriched(spark, base_dir))
 
 
 def daily_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per viewing date, in date order: mean watch time, skip rate and engagement."""
     return agg.daily_trends(with_features(_log(spark, base_dir)))
 
 
 def video_daily_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video and viewing date: the standard metrics."""
     return agg.video_daily_trends(_enriched(spark, base_dir))
 
 
 def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per viewer: views and mean watch, skip, engagement and replay."""
     return agg.user_profile(_enriched(spark, base_dir))
 
 
 def user_daily_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per viewer and viewing date: the standard metrics."""
     return agg.user_daily_trends(_enriched(spark, base_dir))
 
 
 def user_video_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per viewer and video: the standard metrics."""
     return agg.user_video_engagement(_enriched(spark, base_dir))
 
 
@@ -129,18 +140,22 @@ def user_replay_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The viewers offered for drill-down, in numeric order."""
     return agg.distinct_users(_log(spark, base_dir))
 
 
 def calendar_profile_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard metrics per hour of day of the view."""
     return agg.calendar_profile(_enriched(spark, base_dir), "hour")
 
 
 def calendar_profile_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard metrics per ISO day of the week."""
     return agg.calendar_profile(_enriched(spark, base_dir), "weekday")
 
 
 def calendar_profile_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard metrics per calendar month."""
     return agg.calendar_profile(_enriched(spark, base_dir), "month")
 
 
@@ -170,6 +185,7 @@ def video_trends_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five enriched views by record id."""
     return report_plan.preview(_enriched(spark, base_dir), 5)
 
 
@@ -177,22 +193,27 @@ def preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five videos with the highest mean watch time, with shortest and longest watch."""
     return ranking.top_videos(_log(spark, base_dir), 5)
 
 
 def top_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five viewers with the highest mean engagement score."""
     return ranking.top_users(with_features(_log(spark, base_dir)), 5)
 
 
 def top_videos_by_skip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five videos with the highest mean skip rate."""
     return ranking.top_videos_by_skip(_enriched(spark, base_dir), 5)
 
 
 def top_videos_by_replays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five videos with the most views watched longer than the video's mean."""
     return ranking.top_videos_by_replays(_enriched(spark, base_dir), 5)
 
 
 def top_users_by_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five viewers with the highest mean replay score."""
     return ranking.top_users_by_replay(_enriched(spark, base_dir), 5)
 
 
@@ -205,22 +226,27 @@ def sort_videos_by_metric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video, the three most-watched watch segments."""
     return ranking.hot_zones(_enriched(spark, base_dir), "views", 3)
 
 
 def skip_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video, the three watch segments with the highest mean skip rate."""
     return ranking.hot_zones(_enriched(spark, base_dir), "avg_skip", 3)
 
 
 def replay_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video, the three watch segments with the highest mean replay score."""
     return ranking.hot_zones(_enriched(spark, base_dir), "avg_replay", 3)
 
 
 def trend_turning_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peaks and dips of daily mean engagement."""
     return patterns.daily_turning_points(with_features(_log(spark, base_dir)), "avg_engagement")
 
 
 def weekly_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Viewers by first viewing week, and how many were active in each later week."""
     return patterns.retention_cohorts(_log(spark, base_dir))
 
 
@@ -228,23 +254,28 @@ def weekly_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watch_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid of mean watch time: a row per watch segment, a column per listed video."""
     return reshape.watch_matrix(_log(spark, base_dir).transform(with_features), MATRIX_VIDEOS)
 
 
 def skip_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid of mean skip rate: a row per skip segment, a column per listed video."""
     return reshape.skip_matrix(_log(spark, base_dir).transform(with_features), MATRIX_VIDEOS)
 
 
 def replay_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid of mean replay score: a row per watch segment, a column per listed video."""
     return reshape.replay_matrix(_enriched(spark, base_dir), MATRIX_VIDEOS)
 
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily trends in long form, one series per metric."""
     trends = agg.daily_trends(with_features(_log(spark, base_dir)))
     return reshape.to_series(trends, "watch_date", ["avg_watch", "avg_skip", "avg_engagement"])
 
 
 def video_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The video summary in long form, one series per metric."""
     summary = agg.video_summary(_enriched(spark, base_dir))
     return reshape.to_series(summary, "video_id", ["avg_watch", "avg_skip", "replay_freq"])
 
@@ -264,6 +295,7 @@ def compare_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three videos side by side: a row per standard metric, a column per video."""
     return reshape.compare(_enriched(spark, base_dir), "video_id", COMPARED_VIDEOS)
 
 
@@ -271,27 +303,33 @@ def compare_videos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watch_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fifteen equal-width bins of watch time."""
     return distributions.histogram(_log(spark, base_dir), "watch_time_sec", 15)
 
 
 def skip_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten equal-width bins of skip rate."""
     return distributions.histogram(_log(spark, base_dir), "skip_rate_pct", 10)
 
 
 def engagement_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fifteen equal-width bins of engagement score."""
     log = _log(spark, base_dir).select(engagement_score().alias("engagement_score"))
     return distributions.histogram(log, "engagement_score", 15)
 
 
 def watch_density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoothed density of watch time, scaled to its 15-bin histogram."""
     return distributions.density_curve(_log(spark, base_dir), "watch_time_sec", 15)
 
 
 def skip_density_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Smoothed density of skip rate, scaled to its 10-bin histogram."""
     return distributions.density_curve(_log(spark, base_dir), "skip_rate_pct", 10)
 
 
 def watch_skip_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scatter points of watch time against skip rate per video, with counts."""
     return distributions.scatter_points(_log(spark, base_dir), "watch_time_sec", "skip_rate_pct", "video_id")
 
 
@@ -299,22 +337,27 @@ def watch_skip_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_duplicate_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log with one row per distinct view (lowest record id kept)."""
     return cleaning.drop_duplicate_views(_log(spark, base_dir))
 
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log without rows missing one of the five view columns."""
     return cleaning.drop_incomplete(_log(spark, base_dir))
 
 
 def drop_inconsistent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log without rows holding impossible values."""
     return cleaning.drop_inconsistent(_log(spark, base_dir))
 
 
 def clean_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log after all three cleaning steps."""
     return cleaning.clean_log(_log(spark, base_dir))
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rows each cleaning step removes."""
     return cleaning.cleaning_audit(_log(spark, base_dir))
 
 
@@ -322,6 +365,7 @@ def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_video_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged video ids missing from the catalogue, with views and whether tidying matches them."""
     return validation.unmatched_video_ids(_log(spark, base_dir), read_table(spark, base_dir, "videos"))
 
 
@@ -329,14 +373,17 @@ def unmatched_video_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_viewers_per_video(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct viewers of each video."""
     return sketches.approx_distinct(_log(spark, base_dir), ["video_id"], "user_id", "viewers")
 
 
 def approx_daily_distinct_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct viewers per viewing date."""
     return sketches.approx_distinct(_log(spark, base_dir), ["watch_date"], "user_id", "viewers")
 
 
 def approx_watch_median_per_video(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median watch time of each video."""
     return sketches.approx_median(_log(spark, base_dir), ["video_id"], "watch_time_sec", "approx_median")
 
 
@@ -352,14 +399,17 @@ def _ab_tables(spark: SparkSession, base_dir: str):
 
 
 def ab_variant_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per experiment and arm: viewers, counted views, mean watch time and engagement."""
     return variant_summary(*_ab_tables(spark, base_dir))
 
 
 def ab_test_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Welch's t test of treatment against control on engagement, per experiment."""
     return welch_t_test(*_ab_tables(spark, base_dir))
 
 
 def ab_assignment_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Viewers assigned to both arms of an experiment."""
     return assignment_conflicts(read_table(spark, base_dir, "ab_assignments"))
 
 
