@@ -16,12 +16,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings a cluster session should carry for these jobs.  Adaptive execution
 # re-plans joins and coalesces partitions from runtime sizes and splits skewed
-# join partitions; Arrow speeds up the few pandas-based steps.
+# join partitions; 256 MB input splits and shuffle partitions keep the task
+# count of a very large scan manageable while a task's data still fits in
+# executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
