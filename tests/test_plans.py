@@ -84,3 +84,20 @@ def test_histogram_range_is_a_scalar_subquery(spark, small_dir):
     plan = plan_of(queries.watch_histogram(spark, small_dir))
     assert "Subquery" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_over_the_broadcast_bound_the_join_is_left_to_spark(spark, small_dir):
+    from watchlens.operators.enrich import video_baseline
+    from watchlens.operators.joins import join_measured
+
+    log = read_view_log(spark, small_dir)
+    spark.conf.set("watchlens.broadcast.maxRows", "10")
+    try:
+        joined, fits = join_measured(log, video_baseline(log), ["video_id"], how="left", null_safe=True)
+        assert not fits
+        assert joined.count() == log.count()
+        assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString().lower()
+    finally:
+        spark.conf.unset("watchlens.broadcast.maxRows")
+    _, fits = join_measured(log, video_baseline(log), ["video_id"], how="left", null_safe=True)
+    assert fits

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlens.functions import engagement_score, replay_score, skip_segment, watch_segment
-from watchlens.operators.joins import MAX_BROADCAST_ROWS, join_measured
+from watchlens.operators.joins import join_measured
 
 
 def video_baseline(log: DataFrame) -> DataFrame:
@@ -25,9 +25,7 @@ def video_baseline(log: DataFrame) -> DataFrame:
     return log.groupBy("video_id").agg(F.avg("watch_time_sec").alias("video_avg_watch"))
 
 
-def attach_baseline(
-    log: DataFrame, baseline: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def attach_baseline(log: DataFrame, baseline: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """Many-to-one left join of ``log`` to ``baseline`` on video id, null matching null.
 
     Every row of ``log`` is kept.  ``baseline`` must hold ``video_id`` and

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 # Largest side, in rows, that is shipped to every executor.  A per-video or
-# per-file table of this size is a few tens of megabytes.
+# per-file table of this size is a few tens of megabytes.  A session can
+# change it with the setting below.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS_CONF = "watchlens.broadcast.maxRows"
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast bound in rows (``watchlens.broadcast.maxRows``)."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
 
 
 def join_measured(
@@ -18,18 +25,20 @@ def join_measured(
     keys: list[str],
     how: str = "left",
     null_safe: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> tuple[DataFrame, bool]:
     """Join ``big`` to ``small`` on ``keys``; return the join and whether it broadcasts.
 
     ``small`` is computed once and cached while its rows are counted.  Within
-    ``max_broadcast_rows`` it stays cached (a bounded amount of memory; a lost
+    ``max_broadcast_rows`` (default: the session's :func:`broadcast_limit`) it stays cached (a bounded amount of memory; a lost
     block is recomputed from its lineage) and is broadcast, so ``big`` is
     never shuffled.  Beyond that the cache is released and the join is left
     to a shuffle join, in which adaptive execution splits skewed keys of
     ``big``.  The columns of the result are those of ``big`` followed by the
     non-key columns of ``small``.
     """
+    if max_broadcast_rows is None:
+        max_broadcast_rows = broadcast_limit(big.sparkSession)
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     fits = small.count() <= max_broadcast_rows
     if not fits:

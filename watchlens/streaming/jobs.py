@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchlens.columns import STORED_SCHEMA
 from watchlens.functions import hour_start, replay_score
-from watchlens.operators.joins import MAX_BROADCAST_ROWS
+from watchlens.operators.joins import broadcast_limit
 from watchlens.plans.incremental import trend_sums, trends_from_sums
 
 # Allowed lateness of a record for hourly counts: the hour itself plus a day.
@@ -202,7 +202,7 @@ def start_enriched_append(
     count allows, otherwise joined by a shuffle.  Records are stored under
     ``out`` once per log_id, and a replayed micro-batch writes nothing.
     """
-    fits = baseline.count() <= MAX_BROADCAST_ROWS
+    fits = baseline.count() <= broadcast_limit(baseline.sparkSession)
     side = F.broadcast(baseline) if fits else baseline
     scored = stream.join(side, "video_id", "left").select(
         "log_id",
