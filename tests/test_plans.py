@@ -101,3 +101,12 @@ def test_over_the_broadcast_bound_the_join_is_left_to_spark(spark, small_dir):
         spark.conf.unset("watchlens.broadcast.maxRows")
     _, fits = join_measured(log, video_baseline(log), ["video_id"], how="left", null_safe=True)
     assert fits
+
+
+def test_released_small_sides_are_recomputed(spark, small_dir):
+    from watchlens.operators.joins import release_measured_sides
+
+    df = filter_user(enrich(read_view_log(spark, small_dir)), 7)
+    before = df.count()
+    assert release_measured_sides() >= 1
+    assert df.count() == before

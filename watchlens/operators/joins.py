@@ -14,6 +14,23 @@ MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_ROWS_CONF = "watchlens.broadcast.maxRows"
 
 
+# Small sides cached by measured joins, so that a long-running session can
+# release them once the results that read them are computed.
+_CACHED: list[DataFrame] = []
+
+
+def release_measured_sides() -> int:
+    """Unpersist every small side cached by :func:`join_measured`; return how many.
+
+    DataFrames built earlier stay correct: a released side is recomputed
+    when they are read again.
+    """
+    count = len(_CACHED)
+    while _CACHED:
+        _CACHED.pop().unpersist()
+    return count
+
+
 def broadcast_limit(spark) -> int:
     """The session's broadcast bound in rows (``watchlens.broadcast.maxRows``)."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
@@ -41,7 +58,9 @@ def join_measured(
         max_broadcast_rows = broadcast_limit(big.sparkSession)
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     fits = small.count() <= max_broadcast_rows
-    if not fits:
+    if fits:
+        _CACHED.append(small)
+    else:
         small.unpersist()
     right = F.broadcast(small) if fits else small
     if null_safe:
