@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Where a local session without that setting keeps its work folder; Spark does
+# not allow its own setting to change while a session runs.
+WORK_CONF = "watchlens.work.dir"
 
 # Settings a cluster session should carry for these jobs.  Adaptive execution
 # re-plans joins and coalesces partitions from runtime sizes and splits skewed
@@ -46,49 +49,38 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared work folder of this session.
 
     It is the value of ``spark.checkpoint.dir``.  When that is unset on a local
-    session, a new temporary folder is created and registered; on a cluster an
-    unset folder is an error, because a machine-local folder is not visible to
-    the executors.
+    session, a new temporary folder is made once and used from then on; on a
+    cluster an unset folder is an error, because a machine-local folder is not
+    visible to the executors.
     """
-    folder = spark.conf.get(CHECKPOINT_CONF, None)
-    if not folder:
-        try:
-            folder = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            folder = None
+    folder = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(WORK_CONF, None)
     if folder:
-        _register_checkpoint_dir(spark, folder)
         return folder.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a folder on shared storage for this session"
         )
     folder = tempfile.mkdtemp(prefix="watchlens-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    _register_checkpoint_dir(spark, folder)
+    spark.conf.set(WORK_CONF, folder)
     return folder
 
 
-def _register_checkpoint_dir(spark: SparkSession, folder: str) -> None:
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        return
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
-
-
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return f"{shared_dir(spark)}/watchlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into reliable storage and cut its lineage.
+def store(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
 
-    Used for small intermediate tables (a per-video baseline, a summary) that
-    several later steps read: a lost executor does not force a recomputation
-    from the raw log.
+    Used for intermediate tables that several later steps read: each reader
+    prunes columns and pushes filters into the stored files, Spark knows their
+    size in bytes when it chooses a join, and a lost executor does not force a
+    recomputation from the source tables.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+materialize = store
