@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlens.llm import language, lines, mixing, packing, quality, search, secrets
+from watchlens.llm import jaccard, language, lines, mixing, packing, quality, search, secrets
 from watchlens.llm.text import whole_text
 
 
@@ -76,3 +76,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.tokenize(_table(spark, tables_dir, "documents"), tokenizer)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
