@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlens.llm import jaccard, language, lines, mixing, packing, quality, search, secrets
+from watchlens.llm import jaccard, language, lines, mixing, packing, quality, scoring, search, secrets
 from watchlens.llm.text import whole_text
 
 
@@ -81,3 +81,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents, learned from six of seven folds."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    held_out = _fold(7) == 2
+    scored = scoring.score_texts(_table(spark, tables_dir, "documents"), ~held_out, ranks)
+    return scored.withColumn("held_out", held_out)

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from watchlens.llm.words import find_words, hash_words
+from watchlens.llm.words import Words, find_words, hash_words
 
 # Distinct words remembered by a worker process; beyond it, it starts afresh.
 MAX_WORDS = 500_000
@@ -42,24 +42,28 @@ class WordEncoder:
         self.slots.update(zip(hashes, range(first, first + len(hashes))))
         self.ends = np.concatenate([self.ends, ends])
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and where each text starts and ends in it."""
-        words = find_words(texts)
-        codes, distinct = pd.factorize(hash_words(words, fold=False))
+    def spell(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chosen words in one array, and the edges of each word in it."""
+        codes, distinct = pd.factorize(hash_words(words._replace(start=words.start[chosen], end=words.end[chosen]), fold=False))
         if len(self.slots) + len(distinct) > MAX_WORDS:
             self.clear()
         keys = distinct.tolist()
         new = np.array([i for i, key in enumerate(keys) if key not in self.slots], dtype=np.int64)
         if len(new):
             where = np.empty(len(distinct), dtype=np.int64)
-            where[codes[::-1]] = np.arange(len(codes))[::-1]  # a place where each distinct word occurs
+            where[codes[::-1]] = chosen[::-1]  # a place where each distinct word occurs
             data = words.data.tobytes()
             spans = zip(words.start[where[new]].tolist(), words.end[where[new]].tolist())
             self._learn([keys[i] for i in new], [data[a:b].decode() for a, b in spans])
         slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[codes]
         starts, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        return self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the edges of each text in it."""
+        words = find_words(texts)
+        ids, ends = self.spell(words, np.arange(len(words.start)))
         return ids, ends[words.first]
 
 
