@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlens.llm import jaccard, language, lines, mixing, packing, quality, scoring, search, secrets
+from watchlens.llm import jaccard, language, licenses, lines, mixing, packing, quality, scoring, search, secrets
 from watchlens.llm.text import whole_text
 
 
@@ -89,3 +89,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _fold(7) == 2
     scored = scoring.score_texts(_table(spark, tables_dir, "documents"), ~held_out, ranks)
     return scored.withColumn("held_out", held_out)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in all documents."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
