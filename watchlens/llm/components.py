@@ -13,23 +13,22 @@ def connect(members: DataFrame) -> DataFrame:
 
     ``members`` has ``node`` and ``group`` (both bigint).  Returns ``node`` and
     ``component``, the smallest node reachable.  In each round every group
-    takes its members' smallest label, every node its groups' smallest, and
-    labels are followed one step further, so long chains shorten fast.  All
-    steps are minimums that combine before the shuffle; a group of any size
-    costs one row for each of its members.
+    takes its members' smallest label and every node its groups' smallest.
+    From the third round on, nodes also take the label of the node that their
+    label names, so that long chains shorten fast.  All steps are minimums that
+    combine before the shuffle; a group of any size costs one row for each of
+    its members.
     """
-    members = store(members.select("node", "group").distinct(), "members")
-    labels = members.select("node", F.col("node").alias("component")).distinct()
+    members = store(members.select("node", "group").distinct().withColumn("component", F.col("node")), "members")
+    turn = 0
     while True:
-        of_groups = members.join(labels, "node").groupBy("group").agg(F.min("component").alias("least"))
-        reached = members.join(of_groups, "group").groupBy("node").agg(F.min("least").alias("near"))
-        # The smallest neighbour's own label may be smaller still.
-        near = store(labels.join(reached, "node"), "labels")
-        further = near.select(F.col("node").alias("near"), F.col("near").alias("far"))
-        moved = store(
-            near.join(further, "near").select("node", F.col("component").alias("old"), F.least("near", "far").alias("component")),
-            "labels",
-        )
-        labels = moved.select("node", "component")
-        if not moved.where(F.col("old") != F.col("component")).limit(1).count():
-            return labels
+        least = members.groupBy("group").agg(F.min("component").alias("least"))
+        near = members.join(least, "group").groupBy("node").agg(F.min("least").alias("near"))
+        if turn >= 2:
+            named = near.select(F.col("node").alias("near"), F.col("near").alias("far"))
+            near = near.join(named, "near").select("node", F.least("near", "far").alias("near"))
+        moved = store(members.join(near, "node").withColumn("moved", F.col("near") != F.col("component")), "members")
+        members = moved.select("node", "group", F.col("near").alias("component"))
+        turn += 1
+        if not moved.where("moved").limit(1).count():
+            return members.select("node", "component").distinct()

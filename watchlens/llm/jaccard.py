@@ -122,11 +122,12 @@ class _Groups:
         return self.up
 
 
-def search_links(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect what ``sets`` (sorted hashes) hold, found by T-occurrence.
+def search_links(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray) -> np.ndarray:
+    """Connect ``sets`` (sorted hashes) by their links, found by T-occurrence.
 
     ``labels`` say what is connected already, ``asks`` which sets look for
     links.  Links within what is connected meanwhile are not searched.
+    Returns for each set the position of one that stands for its component.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -135,7 +136,7 @@ def search_links(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray) -
     owner, tokens = owner[order], tokens[order]
     distinct, starts = np.unique(tokens, return_index=True)
     ends = np.append(starts[1:], len(tokens))
-    groups, links = _Groups(labels), []
+    groups = _Groups(labels)
     for i in np.flatnonzero(asks):
         known = groups.all()
         if (known == known[i]).all():
@@ -158,30 +159,34 @@ def search_links(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray) -
             at = np.minimum(np.searchsorted(sets[j], probes), sizes[j] - 1)
             overlap += int((sets[j][at] == probes).sum())
             if 100 * overlap >= PERCENT * (sizes[i] + sizes[j] - overlap):
-                links.append((i, j))
                 groups.up[groups.find(i)] = groups.find(j)
-    return links
+    return groups.all()
 
 
 def _search(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Links within each group of rows (``doc_id``, ``label``, ``asks``, ``shingles``)."""
+    """Search each group of rows (``doc_id``, ``label``, ``asks``, ``shingles``).
 
-    def links(table: pa.Table) -> pa.Table:
+    Returns ``node`` and ``group``: the documents and the smallest id that
+    each is connected with in its group of rows.
+    """
+
+    def connected(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         column = table.column("shingles").combine_chunks()
         flat, edges = column.flatten().to_numpy(), np.cumsum([0, *column.value_lengths().to_pylist()])
-        found = search_links(
+        parts = search_links(
             [flat[a:b] for a, b in zip(edges[:-1], edges[1:])],
             table.column("label").to_numpy(), np.asarray(table.column("asks").to_pylist(), dtype=bool),
         )
-        a, b = (np.array([ids[f[k]] for f in found], dtype=np.int64) for k in (0, 1))
-        return pa.table({"a": a, "b": b})
+        least = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(least, parts, ids)
+        return pa.table({"node": ids, "group": least[parts]})
 
-    return rows.groupBy(*keys).applyInArrow(links, "a bigint, b bigint")
+    return rows.groupBy(*keys).applyInArrow(connected, "node bigint, group bigint")
 
 
-def _links_of_cells(sets: DataFrame) -> DataFrame:
-    """Links that connect every cell's linked documents, from ``doc_id``, ``cell``, ``n`` and ``shingles``."""
+def _linked(sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all documents in cells, from ``doc_id``, ``cell``, ``n`` and ``shingles``."""
     sizes = sets.groupBy("cell").agg(F.sum("n").alias("total"), F.count("*").alias("docs")).where(F.col("docs") > 1)
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     placed = sets.join(sizes.select("cell", "docs", blocks.alias("blocks")), "cell").withColumn(
@@ -198,15 +203,11 @@ def _links_of_cells(sets: DataFrame) -> DataFrame:
         "links",
     )
     if not sizes.where(blocks > 1).limit(1).count():
-        return first
+        return first.withColumnRenamed("group", "component")
     # Of any two documents of a cell not connected yet, one is outside the cell's
     # largest component; those outside are searched for in every block.
-    large = placed.where(F.col("blocks") > 1)
-    labelled = store(
-        large.join(_components(first).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("label", F.coalesce("component", "doc_id")).drop("component"),
-        "labelled",
-    )
+    labels = connect(first).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
+    labelled = store(placed.where(F.col("blocks") > 1).join(labels, "doc_id"), "labelled")
     main = labelled.groupBy("cell", "label").count().groupBy("cell").agg(F.max_by("label", "count").alias("main"))
     labelled = labelled.join(main, "cell")
     outside = labelled.where(F.col("label") != F.col("main"))
@@ -219,13 +220,7 @@ def _links_of_cells(sets: DataFrame) -> DataFrame:
         "cell", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         "doc_id", "label", F.lit(False).alias("asks"), "shingles",
     )
-    return first.unionByName(store(_search(asking.unionByName(asked), ["cell", "block", "part"]), "links"))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """Components of links (a, b)."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("group"))
-    return connect(ends)
+    return connect(first.unionByName(_search(asking.unionByName(asked), ["cell", "block", "part"])))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -248,7 +243,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     whole = whole.join(_linkable(whole), "doc_id", "left_semi")
     cells = store(whole.join(_cells(whole), "doc_id").select("doc_id", "cell", "n", "shingles"), "cells")
-    linked = _components(_links_of_cells(cells)).select(F.col("node").alias("class"), "component")
+    linked = _linked(cells).select(F.col("node").alias("class"), "component")
     named = classes.join(linked, "class", "left").select(
         "signature", F.coalesce("component", "class").alias("component_id")
     )
