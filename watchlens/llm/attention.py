@@ -102,7 +102,7 @@ class Model:
 
 
 def train(
-    model: Model, windows: np.ndarray, used: np.ndarray, epochs: int = 5, rate: float = 0.05, batch: int = 128, seed: int = 5
+    model: Model, windows: np.ndarray, used: np.ndarray, steps: int = 640, rate: float = 0.05, batch: int = 128, seed: int = 5
 ) -> list[float]:
     """Adam on the network, while the distributions follow as running expected counts.
 
@@ -113,6 +113,7 @@ def train(
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
     second = {k: np.zeros_like(v) for k, v in model.weights.items()}
     expected, weight, step, losses = np.zeros_like(model.words), 1.0, 0, []
+    epochs = min(max(1, round(steps * batch / len(windows))), 10)
     steps = epochs * max(1, len(windows) // batch)
     for _ in range(epochs):
         total = []

@@ -18,9 +18,8 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from watchlens.llm.subwords import file_encoder
 from watchlens.llm.words import slices
@@ -43,7 +42,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = file_encoder(tokenizer_path)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 21):
                 ids, edges = encode(part.column(1))
                 rows = []
                 for doc, a, b in zip(part.column(0).to_pylist(), edges[:-1], edges[1:]):
@@ -61,28 +60,21 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id:
 
 
 def _bundled(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Number the rows' units: a piece, or a run of very short ones that stay together.
+    """Number the stored rows' units: a piece, or a run of very short ones that stay together.
 
+    ``_row`` counts up within each partition of the rows as they were stored.
     Runs keep the rounds few however short the documents are.
     """
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, size = TaskContext.get().partitionId() << 40, capacity
-        for batch in batches:
-            units, starts = [], []
-            for length in batch.column(batch.schema.get_field_index("length")).to_pylist():
-                joins = length <= capacity // 64 and size + length <= capacity // 32
-                unit, start = (unit, size) if joins else (unit + 1, 0)
-                size = start + length if length <= capacity // 64 else capacity
-                units.append(unit)
-                starts.append(start)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(units, pa.int64()), pa.array(starts, pa.int64())],
-                [*batch.schema.names, "_unit", "_within"],
-            )
-
-    schema = T.StructType([*pieces.schema, T.StructField("_unit", T.LongType()), T.StructField("_within", T.LongType())])
-    return pieces.mapInArrow(number, schema)
+    short, part = F.col("length") <= capacity // 64, F.shiftright("_row", 33)
+    before = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    sum_before = F.coalesce(F.sum(F.when(short, F.col("length")).otherwise(0)).over(before), F.lit(0))
+    run = F.floor(F.col("_sum") / (capacity // 32))
+    return (
+        pieces.withColumn("_part", part).withColumn("_sum", sum_before)
+        .withColumn("_unit", F.when(short, -1 - F.shiftleft("_part", 33) - run).otherwise(F.col("_row")))
+        .withColumn("_within", F.col("_sum") - F.min("_sum").over(Window.partitionBy("_part", "_unit")))
+        .drop("_row", "_part", "_sum")
+    )
 
 
 def sweep(rows: Iterator[tuple[int, int, int]], capacity: int) -> Iterator[tuple]:
@@ -186,7 +178,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     the capacity need; more are opened only when nothing fits any more.
     """
     spark = pieces.sparkSession
-    pieces = store(_bundled(pieces, capacity), "pieces")
+    pieces = store(_bundled(store(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces"), capacity), "units")
     units = store(
         pieces.groupBy("_unit").agg(F.sum("length").cast("int").alias("size"))
         .select(F.lit(UNIT).alias("kind"), F.col("_unit").alias("id"), "size"),

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 
 from watchlens.llm.words import Words, find_words, hash_words
 
@@ -67,10 +69,37 @@ class WordEncoder:
         return ids, ends[words.first]
 
 
+# What the tokenizer's words are split into before subwords are found.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+JOINED = 500
+
+
 @lru_cache(maxsize=2)
 def file_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, one for each worker process."""
+    """The encoder of a tokenizer file that marks word ends, one for each worker process.
+
+    Words are encoded many at a time.  Their ids are told apart by the marks:
+    each part of a word has one.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return WordEncoder(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    for token, i in tokenizer.get_vocab().items():
+        last[i] = token.endswith("</w>")
+
+    def encode(words: list[str]) -> list[list[int]]:
+        out: list[list[int]] = []
+        groups = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
+        for group, found in zip(groups, tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = found.ids
+            ends = np.flatnonzero(last[ids]) + 1
+            parts = np.cumsum([len(PARTS.findall(normalize("NFC", w).lower())) for w in group])
+            if len(ends) == parts[-1] and parts[0] and (np.diff(parts) > 0).all() and "<|" not in " ".join(group):
+                edges = [0, *ends[parts - 1].tolist()]
+                out += [ids[a:b] for a, b in zip(edges[:-1], edges[1:])]
+            else:  # a special token, or white space within a word
+                out += [e.ids for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+        return out
+
+    return WordEncoder(encode)
