@@ -7,6 +7,7 @@ import datetime as dt
 import duckdb
 
 from tests.compare import same_rows
+from pyspark.sql import functions as F
 from watchlens.columns import STORED_SCHEMA
 from watchlens.plans import incremental as inc
 
@@ -88,7 +89,7 @@ def test_merge_reruns_and_resume_leave_table_unchanged(spark, tmp_path):
     log = made_up_log(spark)
     folder = str(tmp_path / "store")
     inc.run_merge_by_log_id(spark, log, folder, stop_after=2, one_by_one=True)
-    assert inc.LogIdStore(spark, folder).last_batch() == D(2024, 1, 2)
+    assert inc.LogIdStore(spark, folder).completed[-1] == D(2024, 1, 2)
     inc.run_merge_by_log_id(spark, log, folder)
     first = sorted(tuple(r) for r in inc.LogIdStore(spark, folder).table().collect())
     rerun = inc.run_merge_by_log_id(spark, log, folder, rerun=[D(2024, 1, 1), D(2024, 1, 4)])
@@ -101,3 +102,15 @@ def test_merge_on_stored_log(spark, tmp_path, odd_dir):
     got = inc.run_merge_by_log_id(spark, log, str(tmp_path / "store"))
     assert got.count() == log.select("log_id").distinct().count()
     assert got.exceptAll(log.dropDuplicates()).count() == 0
+
+
+def test_merge_resumes_from_a_store_with_only_the_newest_day(spark, tmp_path, odd_dir):
+    from watchlens.plans.incremental import run_merge_by_log_id
+    from watchlens.sources.tables import read_view_log
+
+    log, folder = read_view_log(spark, odd_dir), str(tmp_path / "store")
+    newest = log.agg(F.max(F.to_date("received_ts"))).first()[0]
+    # What a run leaves that stopped while its files were being moved.
+    log.where(F.to_date("received_ts") == newest).limit(1).write.parquet(f"{folder}/rows/batch={newest}")
+    merged = run_merge_by_log_id(spark, log, folder)
+    assert merged.count() == log.select("log_id").distinct().count()

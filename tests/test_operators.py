@@ -107,3 +107,29 @@ def test_cleaning_rules(spark):
     assert sorted(r["log_id"] for r in cleaning.clean_log(log).collect()) == [1, 4]
     audit = cleaning.cleaning_audit(log).first()
     assert tuple(audit) == (10, 1, 5, 2, 2)
+
+
+def test_variants_compare_without_any_white_space_around(spark):
+    from watchlens.functions.expressions import normalized_variant
+
+    rows = spark.createDataFrame([("control\t",), (" CONTROL\r\n",)], "variant string")
+    assert {r[0] for r in rows.select(normalized_variant("variant")).collect()} == {"control"}
+
+
+def test_missing_watch_times_leave_a_viewers_median_and_mean(spark):
+    import datetime as dt
+
+    from watchlens.models.features import history_features
+
+    rows = [(1, dt.date(2024, 1, 1), w, 0) for w in (None, 100)]
+    log = spark.createDataFrame(rows, "user_id long, watch_date date, watch_time_sec long, skip_rate_pct long")
+    features = history_features(log, "2024-02-01").first()
+    assert features.median_watch == 100
+    assert abs(features.mean_watch - 5.298342) < 1e-5
+
+
+def test_distinct_counts_of_nulls_alone_are_zero(spark):
+    from watchlens.operators.sketches import approx_distinct
+
+    log = spark.createDataFrame([("a", None), ("b", 1), ("b", 1), ("b", 2)], "video_id string, user_id long")
+    assert {tuple(r) for r in approx_distinct(log, ["video_id"], "user_id", "n").collect()} == {("a", 0), ("b", 2)}

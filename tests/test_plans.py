@@ -86,27 +86,19 @@ def test_histogram_range_is_a_scalar_subquery(spark, small_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_over_the_broadcast_bound_the_join_is_left_to_spark(spark, small_dir):
+def test_the_size_of_the_stored_side_decides_the_join(spark, small_dir):
     from watchlens.operators.enrich import video_baseline
-    from watchlens.operators.joins import join_measured
+    from watchlens.operators.joins import join_stored
 
     log = read_view_log(spark, small_dir)
-    spark.conf.set("watchlens.broadcast.maxRows", "10")
+    joined = join_stored(log, video_baseline(log), ["video_id"], how="left", null_safe=True)
+    assert joined.count() == log.count()
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        joined, fits = join_measured(log, video_baseline(log), ["video_id"], how="left", null_safe=True)
-        assert not fits
-        assert joined.count() == log.count()
-        assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString().lower()
+        shuffled = join_stored(log, video_baseline(log), ["video_id"], how="left", null_safe=True)
+        assert "Broadcast" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+        assert shuffled.count() == log.count()
     finally:
-        spark.conf.unset("watchlens.broadcast.maxRows")
-    _, fits = join_measured(log, video_baseline(log), ["video_id"], how="left", null_safe=True)
-    assert fits
-
-
-def test_released_small_sides_are_recomputed(spark, small_dir):
-    from watchlens.operators.joins import release_measured_sides
-
-    df = filter_user(enrich(read_view_log(spark, small_dir)), 7)
-    before = df.count()
-    assert release_measured_sides() >= 1
-    assert df.count() == before
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -73,9 +73,9 @@ def test_enriched_append_writes_each_record_once(spark, tmp_path, odd_log, odd_d
 
 def test_replayed_micro_batch_is_not_written_twice(spark, tmp_path):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
-    jobs._write_once(df, 0, str(tmp_path / "sink"))
-    jobs._write_once(df, 0, str(tmp_path / "sink"))
-    jobs._write_once(df, 1, str(tmp_path / "sink"))
+    jobs._write_batch(df, 0, str(tmp_path / "sink"))
+    jobs._write_batch(df, 0, str(tmp_path / "sink"))
+    jobs._write_batch(df, 1, str(tmp_path / "sink"))
     assert spark.read.parquet(str(tmp_path / "sink")).count() == 2
 
 
@@ -86,6 +86,23 @@ def test_copies_are_recognised_in_any_order(spark, tmp_path):
     batches = [[(1, "a"), (2, "b"), (2, "b")], [(5, "c"), (6, "d")], [(1, "a"), (7, "e")], [(5, "c"), (6, "d")]]
     for batch_id, rows in enumerate(batches):
         df = spark.createDataFrame(rows, "log_id bigint, v string")
-        jobs._append_new_records(df, batch_id if batch_id < 3 else 1, sink)
+        jobs._write_new_records(df, batch_id if batch_id < 3 else 1, sink)
     stored = sorted(tuple(r)[:2] for r in spark.read.parquet(sink).collect())
     assert stored == [(1, "a"), (2, "b"), (5, "c"), (6, "d"), (7, "e")]
+
+
+def test_one_file_and_a_folder_of_files_stream_alike(spark, tmp_path, odd_dir):
+    folder = str(tmp_path / "tables")
+    read_view_log(spark, odd_dir).repartition(3).write.parquet(f"{folder}/view_log.parquet")
+    for query in (queries.streaming_daily_trends, queries.streaming_video_views_hourly, queries.streaming_enriched_append):
+        one, many = ([tuple(r) for r in query(spark, d).collect()] for d in (odd_dir, folder))
+        assert one and same_rows(one, many) is None
+
+
+def test_a_half_written_batch_is_repaired_on_replay(spark, tmp_path):
+    out = str(tmp_path / "out")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "log_id long, video_id string")
+    rows.where("log_id = 1").write.parquet(f"{out}/batch_id=0")
+    jobs._write_new_records(rows, 0, out)
+    jobs._write_new_records(rows.unionByName(spark.createDataFrame([(3, "c")], rows.schema)), 1, out)
+    assert sorted((r.log_id, r.batch_id) for r in spark.read.parquet(out).collect()) == [(1, 0), (2, 0), (3, 1)]

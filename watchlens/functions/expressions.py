@@ -55,7 +55,7 @@ def tidy_video_id(c: ColumnOrName = "video_id") -> Column:
 
 def normalized_variant(c: ColumnOrName = "variant") -> Column:
     """An A/B variant name compared without case and surrounding white space."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(F.btrim(_col(c), F.lit(" \t\r\n")))
 
 
 def week_start(d: ColumnOrName) -> Column:

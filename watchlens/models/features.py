@@ -38,17 +38,18 @@ def _day(d: str | dt.date) -> Column:
 def history_features(log: DataFrame, cutoff: str | dt.date) -> DataFrame:
     """One row per non-null viewer with a row dated before ``cutoff``: user_id and FEATURES.
 
-    Watch times are clipped to a day and engagement is measured on the
-    clipped time, so a player reporting watch times of days does not swamp a
-    viewer's means.  Medians are quantile-sketch estimates.
+    Missing measures take no part in means and medians.  Means of watch time
+    and engagement are on a logarithmic scale that keeps their sign, so a
+    player reporting watch times of days does not swamp a viewer's features.
+    Medians are quantile-sketch estimates.
     """
     cut = _day(cutoff)
     rows = log.where(F.col("user_id").isNotNull() & (F.col("watch_date") < cut)).select(
         "user_id",
         "watch_date",
-        F.least(F.col("watch_time_sec"), F.lit(86_400)).alias("watch"),
+        F.col("watch_time_sec").alias("watch"),
         "skip_rate_pct",
-        engagement_score(F.least(F.col("watch_time_sec"), F.lit(86_400)), F.col("skip_rate_pct")).alias("eng"),
+        engagement_score("watch_time_sec", "skip_rate_pct").alias("eng"),
         F.date_diff(cut, F.col("watch_date")).alias("age"),
     )
     recent = F.col("age") <= 28
@@ -76,12 +77,12 @@ def history_features(log: DataFrame, cutoff: str | dt.date) -> DataFrame:
         F.log1p("views_7d").alias("log_views_7d"),
         F.log1p("views_28d").alias("log_views_28d"),
         F.col("active_days_28d").cast("double"),
-        F.col("mean_watch").cast("double"),
+        F.asinh("mean_watch").alias("mean_watch"),
         F.col("median_watch").cast("double"),
         F.col("mean_skip").cast("double"),
-        F.col("mean_engagement").cast("double"),
+        F.asinh("mean_engagement").alias("mean_engagement"),
         F.col("median_engagement").cast("double"),
-        F.coalesce(F.col("mean_engagement_28d"), F.col("mean_engagement")).cast("double").alias(
+        F.asinh(F.coalesce(F.col("mean_engagement_28d"), F.col("mean_engagement"))).alias(
             "mean_engagement_28d"
         ),
     )

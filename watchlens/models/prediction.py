@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from watchlens.functions import engagement_score
 from watchlens.models.features import FEATURES, active_between, history_features
+from watchlens.session import store
 
 
 def _month_after(d: dt.date) -> dt.date:
@@ -37,7 +38,8 @@ def _as_date(d: str | dt.date) -> dt.date:
 
 
 def _features(log: DataFrame, cutoff: dt.date) -> DataFrame:
-    return history_features(log, cutoff).na.fill(0.0, subset=FEATURES)
+    """The features, one stored row per viewer: fitting and scoring reread them instead of the log."""
+    return store(history_features(log, cutoff).na.fill(0.0, subset=FEATURES), "viewer-features")
 
 
 def _assembler() -> list:
@@ -69,7 +71,7 @@ def return_probability(
         .join(came_back, "user_id", "left")
         .na.fill(0.0, subset=["label"])
     )
-    model = Pipeline(stages=[*_assembler(), LogisticRegression(regParam=0.01, maxIter=50)]).fit(train)
+    model = Pipeline(stages=[*_assembler(), LogisticRegression(regParam=0.01, maxIter=50)]).fit(store(train, "training"))
 
     score_start = (score_cutoff - dt.timedelta(days=1)).replace(day=1)
     scored_users = active_between(log, score_start, score_cutoff)
@@ -124,7 +126,7 @@ def predicted_engagement(
         .join(_next_month_engagement(log, train_cutoff), "user_id")
     )
     huber = LinearRegression(loss="huber", maxIter=100, regParam=0.0)
-    model = Pipeline(stages=[*_assembler(), huber]).fit(train)
+    model = Pipeline(stages=[*_assembler(), huber]).fit(store(train, "training"))
 
     targets = _next_month_engagement(log, score_cutoff).select("user_id")
     scored = (

@@ -17,7 +17,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlens.operators.joins import join_measured
+from watchlens.operators.joins import join_stored
 from watchlens.operators.ranking import with_position
 
 
@@ -50,8 +50,8 @@ def recommend_videos(
     )
     users = _numbered(pairs, "user_id", "u")
     items = _numbered(pairs, "video_id", "i")
-    with_u, _ = join_measured(pairs, users, ["user_id"], how="inner")
-    ratings, _ = join_measured(with_u, items, ["video_id"], how="inner")
+    with_u = join_stored(pairs, users, ["user_id"], how="inner")
+    ratings = join_stored(with_u, items, ["video_id"], how="inner")
     ratings = ratings.select("u", "i", "user_id", "video_id", F.log1p("views").alias("rating"))
 
     als = ALS(
@@ -81,6 +81,6 @@ def recommend_videos(
     unseen = candidates.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i").asc())
     top = unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    named_u, _ = join_measured(top, users, ["u"], how="inner")
-    named, _ = join_measured(named_u, items, ["i"], how="inner")
+    named_u = join_stored(top, users, ["u"], how="inner")
+    named = join_stored(named_u, items, ["i"], how="inner")
     return named.select("user_id", "video_id", "rank", F.col("score").cast("double"))

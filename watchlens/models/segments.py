@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlens.operators.aggregates import user_profile
+from watchlens.session import store
 
 PROFILE = ["views", "avg_watch", "avg_skip", "avg_engagement", "avg_replay"]
 SHAPED = ["f_views", "f_watch", "f_skip", "f_engagement", "f_replay"]
@@ -26,7 +27,7 @@ def viewer_segments(en: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 30
     their sign kept, all are standardised, and k-means (k-means|| start) groups
     them.  Output: user_id, segment and the profile columns.
     """
-    profile = user_profile(en.where(F.col("user_id").isNotNull()))
+    profile = store(user_profile(en.where(F.col("user_id").isNotNull())), "viewer-profile")
     shaped = profile.select(
         "*",
         F.log1p("views").alias("f_views"),

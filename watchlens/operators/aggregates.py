@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlens.functions import metric_aggs
-from watchlens.session import materialize
+from watchlens.session import store
 
 
 def group_metrics(en: DataFrame, keys: list[str], metrics: list[str] | None = None) -> DataFrame:
@@ -160,7 +160,7 @@ def grouped_by_sets(df: DataFrame, sets: dict[str, list[str]], aggs: list) -> di
     grouped = df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *[F.col(c) for c in keys]).agg(
         F.grouping_id(*[F.col(c) for c in keys]).alias("_gid"), *aggs
     )
-    grouped = materialize(grouped)
+    grouped = store(grouped)
     names = [c for c in grouped.columns if c not in keys and c != "_gid"]
 
     def gid(cols: list[str]) -> int:

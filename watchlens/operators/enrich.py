@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlens.functions import engagement_score, replay_score, skip_segment, watch_segment
-from watchlens.operators.joins import join_measured
+from watchlens.operators.joins import join_stored
 
 
 def video_baseline(log: DataFrame) -> DataFrame:
@@ -25,21 +25,14 @@ def video_baseline(log: DataFrame) -> DataFrame:
     return log.groupBy("video_id").agg(F.avg("watch_time_sec").alias("video_avg_watch"))
 
 
-def attach_baseline(log: DataFrame, baseline: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def attach_baseline(log: DataFrame, baseline: DataFrame) -> DataFrame:
     """Many-to-one left join of ``log`` to ``baseline`` on video id, null matching null.
 
     Every row of ``log`` is kept.  ``baseline`` must hold ``video_id`` and
     ``video_avg_watch`` with one row per id.
     """
-    joined, _ = join_measured(
-        log,
-        baseline.select("video_id", "video_avg_watch"),
-        ["video_id"],
-        how="left",
-        null_safe=True,
-        max_broadcast_rows=max_broadcast_rows,
-    )
-    return joined
+    side = baseline.select("video_id", "video_avg_watch")
+    return join_stored(log, side, ["video_id"], how="left", null_safe=True)
 
 
 def with_features(log: DataFrame) -> DataFrame:

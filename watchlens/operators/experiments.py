@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlens.functions import engagement_score, normalized_variant
-from watchlens.operators.joins import join_measured
+from watchlens.operators.joins import join_stored
 
 ARMS = ["control", "treatment"]
 
@@ -84,7 +84,7 @@ def counted_views(log: DataFrame, arms: DataFrame) -> DataFrame:
         "watch_time_sec",
         engagement_score("watch_time_sec", "skip_rate_pct").alias("engagement_score"),
     )
-    joined, _ = join_measured(views, arms, ["user_id"], how="inner")
+    joined = join_stored(views, arms, ["user_id"], how="inner")
     return joined.where(
         (F.col("watch_date") >= F.col("from_date")) & (F.col("watch_date") <= F.col("end_date"))
     )

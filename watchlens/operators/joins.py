@@ -1,76 +1,30 @@
-"""Joins against a side whose size is measured before it is broadcast."""
+"""Joins against a side that is usually small, stored before it is joined."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.storagelevel import StorageLevel
+from watchlens.session import store
 
-# Largest side, in rows, that is shipped to every executor.  A per-video or
-# per-file table of this size is a few tens of megabytes.  A session can
-# change it with the setting below.
-MAX_BROADCAST_ROWS = 2_000_000
-MAX_BROADCAST_ROWS_CONF = "watchlens.broadcast.maxRows"
 
+def join_stored(
+    big: DataFrame, small: DataFrame, keys: list[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``keys``, computing ``small`` once.
 
-# Small sides cached by measured joins, so that a long-running session can
-# release them once the results that read them are computed.
-_CACHED: list[DataFrame] = []
-
-
-def release_measured_sides() -> int:
-    """Unpersist every small side cached by :func:`join_measured`; return how many.
-
-    DataFrames built earlier stay correct: a released side is recomputed
-    when they are read again.
-    """
-    count = len(_CACHED)
-    while _CACHED:
-        _CACHED.pop().unpersist()
-    return count
-
-
-def broadcast_limit(spark) -> int:
-    """The session's broadcast bound in rows (``watchlens.broadcast.maxRows``)."""
-    return int(spark.conf.get(MAX_BROADCAST_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
-
-
-def join_measured(
-    big: DataFrame,
-    small: DataFrame,
-    keys: list[str],
-    how: str = "left",
-    null_safe: bool = False,
-    max_broadcast_rows: int | None = None,
-) -> tuple[DataFrame, bool]:
-    """Join ``big`` to ``small`` on ``keys``; return the join and whether it broadcasts.
-
-    ``small`` is computed once and cached while its rows are counted.  Within
-    ``max_broadcast_rows`` (default: the session's :func:`broadcast_limit`) it stays cached (a bounded amount of memory; a lost
-    block is recomputed from its lineage) and is broadcast, so ``big`` is
-    never shuffled.  Beyond that the cache is released and the join is left
-    to a shuffle join, in which adaptive execution splits skewed keys of
+    ``small`` is stored as Parquet, so Spark knows its size in bytes: it is
+    broadcast within the session's ``spark.sql.autoBroadcastJoinThreshold``, and
+    beyond that the join shuffles and adaptive execution splits skewed keys of
     ``big``.  The columns of the result are those of ``big`` followed by the
     non-key columns of ``small``.
     """
-    if max_broadcast_rows is None:
-        max_broadcast_rows = broadcast_limit(big.sparkSession)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    fits = small.count() <= max_broadcast_rows
-    if fits:
-        _CACHED.append(small)
-    else:
-        small.unpersist()
-    right = F.broadcast(small) if fits else small
-    if null_safe:
-        b, s = big.alias("_big"), right.alias("_small")
-        cond = None
-        for k in keys:
-            c = F.col(f"_big.{k}").eqNullSafe(F.col(f"_small.{k}"))
-            cond = c if cond is None else cond & c
-        extra = [F.col(f"_small.{c}") for c in small.columns if c not in keys]
-        joined = b.join(s, cond, how).select(*[F.col(f"_big.{c}") for c in big.columns], *extra)
-    else:
-        joined = big.join(right, keys, how).select(*big.columns, *[c for c in small.columns if c not in keys])
-    return joined, fits
+    side = store(small, "join-side")
+    if not null_safe:
+        return big.join(side, keys, how).select(*big.columns, *[c for c in side.columns if c not in keys and "semi" not in how and "anti" not in how])
+    b, s = big.alias("_big"), side.alias("_small")
+    condition = F.lit(True)
+    for k in keys:
+        condition = condition & F.col(f"_big.{k}").eqNullSafe(F.col(f"_small.{k}"))
+    extra = [] if "semi" in how or "anti" in how else [F.col(f"_small.{c}") for c in side.columns if c not in keys]
+    return b.join(s, condition, how).select(*[F.col(f"_big.{c}") for c in big.columns], *extra)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlens.operators.aggregates import group_metrics, user_engagement, user_profile, video_summary, video_watch_range
-from watchlens.session import materialize
+from watchlens.session import store
 
 
 def order_columns(metric: str, keys: list[str], descending: bool = True) -> list[Column]:
@@ -36,7 +36,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     offset (a running count over the partitions' sizes, one row per partition)
     plus its index within the partition.
     """
-    sorted_df = materialize(
+    sorted_df = store(
         df.orderBy(*order).select(
             "*",
             F.spark_partition_id().alias("_part"),

@@ -1,4 +1,4 @@
-"""Approximate aggregates: distinct counts (HyperLogLog++) and medians (quantile sketch).
+"""Approximate aggregates: distinct counts (HyperLogLog) and medians (quantile sketch).
 
 Both are mergeable sketches, so each map task summarises its rows in fixed
 memory and only the sketches are shuffled; a key holding a third of the log
@@ -10,46 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlens.operators.joins import join_measured
-from watchlens.session import materialize
-
-# Relative standard deviation of the distinct-count sketch; three deviations
-# stay well inside a 5 % error bound.
-DISTINCT_RSD = 0.01
+# Logarithm of the distinct-count sketch's registers: a standard error of 0.8 %.
+DISTINCT_LOG_REGISTERS = 14
 
 # Quantile sketch accuracy: the rank error is at most 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-# Below this estimate a sketch's error of one or two values can exceed a few
-# percent, so such groups are counted exactly.
-EXACT_BELOW = 1_000
-
+def approx_distinct(df: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+    """Estimated number of distinct non-null ``column`` values per group, from one pass.
 
-def approx_distinct(
-    df: DataFrame,
-    keys: list[str],
-    column: str,
-    name: str,
-    rsd: float = DISTINCT_RSD,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """Number of distinct non-null ``column`` values per group, estimated where it is large.
-
-    Every group gets a HyperLogLog++ estimate.  Groups estimated below
-    ``exact_below`` are then counted exactly from their distinct (key, value)
-    pairs: at most ``exact_below`` pairs per such group, found by a semi-join
-    with the (measured) list of small groups, so the relative error stays
-    small at every size.  The estimates, one row per group, are stored once
-    for both uses.  Null keys are groups of their own.
+    Small groups are held exactly by the sketch; a group of nulls alone has 0.
+    Null keys are groups of their own.
     """
-    est = materialize(df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("_est")))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    values = df.select(*keys, column).where(F.col(column).isNotNull())
-    picked, _ = join_measured(values, small, keys, how="left_semi", null_safe=True)
-    exact = picked.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
-    both, _ = join_measured(est, exact, keys, how="left", null_safe=True)
-    return both.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(name))
+    sketch = F.hll_sketch_agg(column, DISTINCT_LOG_REGISTERS)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("bigint").alias(name))
 
 
 def approx_median(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlens.functions import tidy_video_id
-from watchlens.operators.joins import join_measured
+from watchlens.operators.joins import join_stored
 
 
 def unmatched_video_ids(log: DataFrame, videos: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def unmatched_video_ids(log: DataFrame, videos: DataFrame) -> DataFrame:
     """
     ids = log.where(F.col("video_id").isNotNull()).groupBy("video_id").agg(F.count(F.lit(1)).alias("views"))
     catalogue = videos.select("video_id").distinct()
-    unmatched, _ = join_measured(ids, catalogue, ["video_id"], how="left_anti")
+    unmatched = join_stored(ids, catalogue, ["video_id"], how="left_anti")
     tidy = catalogue.select(F.col("video_id").alias("tidy_id"), F.lit(True).alias("tidy_match"))
-    flagged, _ = join_measured(
+    flagged = join_stored(
         unmatched.withColumn("tidy_id", tidy_video_id("video_id")), tidy, ["tidy_id"], how="left"
     )
     return flagged.select(

@@ -18,8 +18,8 @@ from watchlens.operators import distributions, ranking, reshape
 from watchlens.operators.cleaning import clean_log
 from watchlens.functions import engagement_score, replay_score, skip_segment, watch_segment
 from watchlens.operators.enrich import enrich, with_features
-from watchlens.operators.joins import join_measured
-from watchlens.session import materialize
+from watchlens.operators.joins import join_stored
+from watchlens.session import store
 from watchlens.sinks.files import export, read_export
 
 SUMMARY_SCHEMA = "video_id STRING, avg_watch DOUBLE, avg_skip DOUBLE, replay_freq DOUBLE"
@@ -52,7 +52,7 @@ def clean_enrich_export(log: DataFrame, csv_path: str, json_path: str) -> tuple[
     The cleaned and enriched rows are stored once (they are written twice),
     then both files are written from the stored copy.  Returns both read back.
     """
-    en = materialize(enrich(clean_log(log)))
+    en = store(enrich(clean_log(log)))
     return export_rows(en, csv_path, "csv", ENRICHED_SCHEMA), export_rows(en, json_path, "json", ENRICHED_SCHEMA)
 
 
@@ -116,8 +116,8 @@ def chart_tables(log: DataFrame, videos: list[str]) -> dict[str, DataFrame]:
     """
     points = log.groupBy("watch_time_sec", "skip_rate_pct", "video_id").agg(F.count(F.lit(1)).alias("n"))
     baseline = points.groupBy("video_id").agg(_weighted_mean("watch_time_sec").alias("video_avg_watch"))
-    scored, _ = join_measured(points, baseline, ["video_id"], how="left", null_safe=True)
-    scored = materialize(
+    scored = join_stored(points, baseline, ["video_id"], how="left", null_safe=True)
+    scored = store(
         scored.select(
             "*",
             watch_segment("watch_time_sec").alias("watch_segment"),
@@ -138,10 +138,10 @@ def chart_tables(log: DataFrame, videos: list[str]) -> dict[str, DataFrame]:
         _weighted_mean("replay_score").alias("replay_freq"),
     )
     summary = per_video.select("video_id", "avg_watch", "avg_skip", "replay_freq")
-    trends = materialize(agg.daily_trends(with_features(log)))
+    trends = store(agg.daily_trends(with_features(log)))
     # Each feeds a histogram and a density curve.
-    watch_counts = materialize(_value_counts(scored, F.col("watch_time_sec")))
-    skip_counts = materialize(_value_counts(scored, F.col("skip_rate_pct")))
+    watch_counts = store(_value_counts(scored, F.col("watch_time_sec")))
+    skip_counts = store(_value_counts(scored, F.col("skip_rate_pct")))
     scatter = scored.where(F.col("watch_time_sec").isNotNull() & F.col("skip_rate_pct").isNotNull())
     return {
         "watch_matrix": _matrix(watch_cells, "watch_segment", "avg_watch", videos),

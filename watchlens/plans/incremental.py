@@ -26,7 +26,6 @@ job's fixed cost for one day's data.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 
 from watchlens.columns import STORED_COLUMNS, STORED_SCHEMA
 from watchlens.functions import engagement_score
-from watchlens.session import materialize
+from watchlens.session import store
 
 
 def received_days(log: DataFrame) -> list[dt.date]:
@@ -55,29 +54,30 @@ def batch_of_day(log: DataFrame, day: dt.date) -> DataFrame:
 
 
 class _BatchTable:
-    """A Parquet table of batches; the batches present are the completed ones.
+    """A Parquet table of batches.
 
-    With ``partitioned`` each batch is a ``batch=<day>`` folder and the
-    completed batches are read from the file listing alone.  Otherwise
+    With ``partitioned`` each batch is a ``batch=<day>`` folder under ``rows``,
+    and ``done`` lists the completed batches.  It is written after their rows,
+    so a batch of which a stopped run left only some files is not listed, not
+    read, and written again by the next run.  Otherwise each commit is one
+    file, there in full or not at all, and the batches present are complete:
     ``batch`` is an ordinary column and each commit adds one file, which suits
     a small table (one row per calendar date) better than a folder per day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partitioned: bool):
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{folder}/rows" if partitioned else folder
+        self.done_folder = f"{folder}/done"
         self.schema = schema
         self.partitioned = partitioned
         self._done = self._completed()
 
     def _completed(self) -> list[dt.date]:
         try:
-            stored = self.spark.read.parquet(self.folder)
+            stored = self.spark.read.parquet(self.done_folder if self.partitioned else self.folder)
         except AnalysisException:
             return []
-        if self.partitioned:
-            found = {m.group(1) for m in (re.search(r"/batch=([0-9-]+)/", f) for f in stored.inputFiles()) if m}
-            return sorted(dt.date.fromisoformat(d) for d in found)
         return sorted(r["batch"] for r in stored.select("batch").distinct().collect())
 
     @property
@@ -93,9 +93,10 @@ class _BatchTable:
         if not self._done:
             return empty
         try:
-            return self.spark.read.parquet(self.folder)
+            rows = self.spark.read.schema(self.schema + ", batch DATE").parquet(self.folder)
         except AnalysisException:
             return empty
+        return rows.where(F.col("batch").isin(self._done)) if self.partitioned else rows
 
     def append(self, batch: dt.date, rows: DataFrame) -> None:
         """Write ``rows`` as batch ``batch``: one job, committed at its end."""
@@ -116,7 +117,13 @@ class _BatchTable:
             writer = rows.write.partitionBy("batch")
         else:
             writer = rows.hint("rebalance", "batch").write.partitionBy("batch")
-        writer.mode("append").parquet(self.folder)
+        if self.partitioned:
+            # Replaces what a stopped run left of these batches, and nothing else.
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+            done = self.spark.createDataFrame([(b,) for b in batches if b not in self._done], "batch DATE")
+            done.coalesce(1).write.mode("append").parquet(self.done_folder)
+        else:
+            writer.mode("append").parquet(self.folder)
         self._done = sorted(set(self._done) | set(batches))
 
 
@@ -224,19 +231,22 @@ def run_daily_trends(
     Pending batches are then applied together (or, with ``one_by_one``, each
     by its own job); the stored table is the same either way.
     """
-    store = DailyTrendsStore(spark, folder)
-    done = store.last_batch()
-    sums = materialize(
+    trends = DailyTrendsStore(spark, folder)
+    done = trends.last_batch()
+    if done is not None:
+        # Days received before are complete; the reader skips their row groups.
+        log = log.where(F.col("received_ts") >= F.lit(f"{done + dt.timedelta(days=1)} 00:00:00").cast("timestamp_ntz"))
+    sums = store(
         trend_sums(log.withColumn("batch", F.to_date("received_ts")), ["batch"]).where(F.col("batch").isNotNull())
     )
     days = [r["batch"] for r in sums.select("batch").distinct().orderBy("batch").collect()]
     pending = [d for d in days if done is None or d > done][:stop_after]
     if one_by_one:
         for day in pending:
-            store.upsert(day, sums.where(F.col("batch") == F.lit(day)).drop("batch"))
+            trends.upsert(day, sums.where(F.col("batch") == F.lit(day)).drop("batch"))
     else:
-        store.catch_up(sums, pending)
-    return store.table()
+        trends.catch_up(sums, pending)
+    return trends.table()
 
 
 # --- one row per record id ------------------------------------------------------
@@ -248,14 +258,15 @@ class LogIdStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.table_ = _BatchTable(spark, folder, STORED_SCHEMA, partitioned=True)
 
-    def last_batch(self) -> dt.date | None:
-        return self.table_.last()
+    @property
+    def completed(self) -> list[dt.date]:
+        return self.table_.completed
 
     def table(self) -> DataFrame:
         return self.table_.rows().select(*STORED_COLUMNS)
 
-    def _new_ids(self, rows: DataFrame) -> DataFrame:
-        """``rows`` (with their ``batch``) less the log_ids already stored, one row per log_id.
+    def _new_ids(self, rows: DataFrame, batches: list[dt.date]) -> DataFrame:
+        """``rows`` (with their ``batch``) less the log_ids stored in other batches, one row per log_id.
 
         Stored ids are compared only within the rows' log_id range (collector
         ids grow with arrival), which the Parquet reader narrows with
@@ -269,13 +280,13 @@ class LogIdStore:
         if self.table_.completed:
             lo, hi = rows.agg(F.min("log_id"), F.max("log_id")).first()
             if lo is not None:
-                stored = self.table().select("log_id").where(F.col("log_id").between(lo, hi))
+                stored = self.table_.rows().where(~F.col("batch").isin(batches) & F.col("log_id").between(lo, hi)).select("log_id")
                 rows = rows.join(stored, "log_id", "left_anti")
         return rows.repartitionByRange("batch", "log_id").dropDuplicates(["batch", "log_id"])
 
     def merge(self, batch: dt.date, rows: DataFrame) -> None:
         """Insert one batch's records whose log_id is not stored yet."""
-        fresh = self._new_ids(rows.select(*STORED_COLUMNS).withColumn("batch", F.lit(batch)))
+        fresh = self._new_ids(rows.select(*STORED_COLUMNS).withColumn("batch", F.lit(batch)), [batch])
         self.table_.append_many(fresh, [batch], laid_out=True)
 
     def catch_up(self, rows: DataFrame, batches: list[dt.date]) -> None:
@@ -286,12 +297,15 @@ class LogIdStore:
         """
         if not batches:
             return
+        first, last = F.lit(f"{min(batches)} 00:00:00"), F.lit(f"{max(batches) + dt.timedelta(days=1)} 00:00:00")
+        received = F.col("received_ts")
         pending = (
-            rows.select(*STORED_COLUMNS)
+            rows.where((received >= first.cast("timestamp_ntz")) & (received < last.cast("timestamp_ntz")))
+            .select(*STORED_COLUMNS)
             .withColumn("batch", F.to_date("received_ts"))
             .where(F.col("batch").isin(batches))
         )
-        self.table_.append_many(self._new_ids(pending), batches, laid_out=True)
+        self.table_.append_many(self._new_ids(pending, batches), batches, laid_out=True)
 
 
 def run_merge_by_log_id(
@@ -308,13 +322,13 @@ def run_merge_by_log_id(
     finds its ids stored and adds nothing.  Pending batches are merged
     together, or each by its own job with ``one_by_one``.
     """
-    store = LogIdStore(spark, folder)
-    done = store.last_batch()
+    merged = LogIdStore(spark, folder)
+    done = set(merged.completed)
     again = set(rerun or [])
-    pending = [d for d in received_days(log) if done is None or d > done or d in again][:stop_after]
+    pending = [d for d in received_days(log) if d not in done or d in again][:stop_after]
     if one_by_one:
         for day in pending:
-            store.merge(day, batch_of_day(log, day))
+            merged.merge(day, batch_of_day(log, day))
     else:
-        store.catch_up(log, pending)
-    return store.table()
+        merged.catch_up(log, pending)
+    return merged.table()

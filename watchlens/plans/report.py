@@ -22,6 +22,7 @@ from watchlens.operators import aggregates as agg
 from watchlens.operators import ranking
 from watchlens.operators.enrich import enrich
 from watchlens.operators.filters import filter_user
+from watchlens.session import store
 
 SECTIONS = [
     "preview",
@@ -133,11 +134,11 @@ def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True
 def report_sizes(report: Report) -> DataFrame:
     """One row per table: section and row_count.
 
-    A lazy union of one count per table, so all eight are computed by one job
-    when the result is read.
+    Every table is stored in full under the session's shared folder before its
+    rows are counted.
     """
     counts = [
-        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+        store(df, f"report-{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
             F.lit(name).alias("section"), "row_count"
         )
         for name, df in report.tables().items()

@@ -522,7 +522,8 @@ BASELINE_BEFORE = "2024-02-01 00:00:00"
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return streaming.view_stream(spark, base_dir, file_glob="view_log.parquet")
+    # As a pattern the path matches a table stored as one file or as a folder.
+    return streaming.view_stream(spark, f"{base_dir}/view_log.parque[t]", max_files=1000)
 
 
 def _run(query) -> None:

@@ -82,5 +82,3 @@ def store(df: DataFrame, name: str = "table") -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-materialize = store

@@ -74,17 +74,25 @@ def conform_log(
     return df.select(*[typed[c].alias(c) for c in INPUT_COLUMNS], *rest)
 
 
-def read_log(spark: SparkSession, path: str, fmt: str = "csv", **conform) -> DataFrame:
+def read_log(
+    spark: SparkSession, path: str, fmt: str = "csv", multi_line: bool = False, schema: str | None = None, **conform
+) -> DataFrame:
     """Read CSV files with a header, or JSON Lines, and conform them as a log.
 
     CSV fields are read as text and bound by header name.  Files whose
     headers differ from each other are an error rather than silently mixed.
     JSON values are read as text, so numbers and numeric strings type alike.
+
+    Large files are read by many tasks.  ``multi_line`` is for CSV files with
+    line breaks inside quoted fields, each of which one task must read.  With
+    ``schema`` (names and types of the JSON keys) the files are not read an
+    extra time to find their keys.
     """
     if fmt == "csv":
-        raw = spark.read.options(header="true", inferSchema="false", enforceSchema="false", multiLine="true").csv(path)
+        raw = spark.read.options(header="true", inferSchema="false", enforceSchema="false", multiLine=str(multi_line).lower()).csv(path)
     elif fmt == "json":
-        raw = spark.read.options(primitivesAsString="true").json(path)
+        reader = spark.read.options(primitivesAsString="true")
+        raw = (reader.schema(schema) if schema else reader).json(path)
     else:
         raise ValueError(f"unknown log format {fmt!r}; use csv or json")
     return conform_log(raw, **conform)

@@ -24,8 +24,6 @@ handled the same way and nothing is dropped for being late.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +31,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchlens.columns import STORED_SCHEMA
 from watchlens.functions import hour_start, replay_score
-from watchlens.operators.joins import broadcast_limit
 from watchlens.plans.incremental import trend_sums, trends_from_sums
 
 # Allowed lateness of a record for hourly counts: the hour itself plus a day.
@@ -54,44 +51,31 @@ def view_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _batch_ids(spark: SparkSession, folder: str) -> set[int]:
-    """Micro-batch ids already written under ``folder`` (from the file listing)."""
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except AnalysisException:
-        return set()
-    return {int(m.group(1)) for m in (re.search(r"/batch_id=(\d+)/", f) for f in files) if m}
-
-
-def _write_once(df: DataFrame, batch_id: int, folder: str) -> None:
-    """Append a micro-batch's rows as partition ``batch_id`` unless it is already there.
+def _write_batch(df: DataFrame, batch_id: int, folder: str) -> None:
+    """Write a micro-batch's rows as ``batch_id=N`` under ``folder``.
 
-    A micro-batch replayed after a failure finds its partition and writes
-    nothing, which makes the sink exactly-once together with the checkpoint.
+    A micro-batch replayed after a failure replaces whatever the first try
+    left, which makes the sink exactly-once together with the checkpoint.
     """
-    if batch_id in _batch_ids(df.sparkSession, folder):
-        return
-    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(folder)
+    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _append_new_records(df: DataFrame, batch_id: int, folder: str) -> None:
-    """Append the micro-batch's records whose log_id is not in ``folder`` yet, once.
+def _write_new_records(df: DataFrame, batch_id: int, folder: str) -> None:
+    """Write the micro-batch's records whose log_id no other batch in ``folder`` holds.
 
     Copies of a record are identical, so one row per log_id is kept.  The
     stored ids are read only within the batch's id range.
     """
-    if batch_id in _batch_ids(df.sparkSession, folder):
-        return
     fresh = df.dropDuplicates(["log_id"])
     try:
-        stored = df.sparkSession.read.parquet(folder).select("log_id")
+        stored = df.sparkSession.read.parquet(folder).where(F.col("batch_id") != batch_id).select("log_id")
     except AnalysisException:
         stored = None
     if stored is not None:
         lo, hi = df.agg(F.min("log_id"), F.max("log_id")).first()
         if lo is not None:
             fresh = fresh.join(stored.where(F.col("log_id").between(lo, hi)), "log_id", "left_anti")
-    fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(folder)
+    _write_batch(fresh, batch_id, folder)
 
 
 # --- daily trends ---------------------------------------------------------------
@@ -107,7 +91,7 @@ def start_daily_trends(stream: DataFrame, out: str, checkpoint: str, trigger: di
     sums = trend_sums(stream)
     return (
         sums.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_once(df, batch_id, out))
+        .foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -154,7 +138,7 @@ def start_hourly_views(stream: DataFrame, out: str, checkpoint: str, trigger: di
     return (
         counted_hourly(stream)
         .writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: _append_new_records(df, batch_id, out))
+        .foreachBatch(lambda df, batch_id: _write_new_records(df, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -198,13 +182,11 @@ def start_enriched_append(
 ) -> StreamingQuery:
     """Append each record once, with its replay score against the stored baseline.
 
-    The baseline is a per-video table; it is broadcast when its measured row
-    count allows, otherwise joined by a shuffle.  Records are stored under
-    ``out`` once per log_id, and a replayed micro-batch writes nothing.
+    The baseline is a stored per-video table; its size in bytes decides
+    between a broadcast and a shuffle.  Records are stored under ``out`` once
+    per log_id, and a replayed micro-batch replaces what it wrote.
     """
-    fits = baseline.count() <= broadcast_limit(baseline.sparkSession)
-    side = F.broadcast(baseline) if fits else baseline
-    scored = stream.join(side, "video_id", "left").select(
+    scored = stream.join(baseline, "video_id", "left").select(
         "log_id",
         "video_id",
         "watch_time_sec",
@@ -213,7 +195,7 @@ def start_enriched_append(
     )
     return (
         scored.writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: _append_new_records(df, batch_id, out))
+        .foreachBatch(lambda df, batch_id: _write_new_records(df, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
