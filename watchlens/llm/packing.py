@@ -1,12 +1,12 @@
 """Packing tokenized documents into training sequences by best fit.
 
 Every document, or piece of a long one, goes to the sequence with the smallest
-gap that holds it.  Documents and gaps are sorted together by size over all
-tasks.  A sweep from large to small keeps the gaps met so far, of which the
-latest is always the successor of the next document.  What a task cannot match
-itself is matched by rank with the gaps left over in tasks of larger sizes;
-then the gaps shrink and the next round begins, until every document has a
-place.
+gap that holds it.  Each round sorts the documents left and the open gaps by
+size over all tasks and deals them out by rank, so every task gets documents
+and gaps of all sizes and no gap is claimed twice.  A task sweeps its rows from
+large to small and keeps the gaps met so far, of which the latest is always the
+successor of the next document.  Then the gaps shrink and the next round
+begins, until every document has a place.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from watchlens.session import store
 # Documents and gaps swept by one task.
 ROWS_EACH_TASK = 50_000
 GAP, UNIT, PLACED = 0, 1, 2
-SWEPT = "part int, kind int, id bigint, size int, sequence bigint, start int, place bigint"
+SWEPT = "kind int, id bigint, size int, sequence bigint, start int"
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -80,13 +79,11 @@ def _bundled(pieces: DataFrame, capacity: int) -> DataFrame:
 def sweep(rows: Iterator[tuple[int, int, int]], capacity: int) -> Iterator[tuple]:
     """Best fit over rows (kind, id, size) from large to small, gaps before units of their size.
 
-    Yields placed units and what is left.  A left gap has a place, counted
-    from the smallest, if it holds every smaller unit; left units count from
-    the largest.
+    Yields (kind, id, size, sequence, start): units with their place, units
+    without one, and the gaps left.
     """
     gaps: list[tuple[int, int]] = []  # the last is the smallest, and holds all units to come
     shrunk: list[tuple[int, int]] = []  # a heap of gaps too small for now, by negative size
-    left = 0
     for kind, row, size in rows:
         while shrunk and -shrunk[0][0] >= size:
             gap, sequence = heapq.heappop(shrunk)
@@ -95,78 +92,31 @@ def sweep(rows: Iterator[tuple[int, int, int]], capacity: int) -> Iterator[tuple
             gaps.append((size, row))
         elif gaps:
             gap, sequence = gaps.pop()
-            yield PLACED, row, size, sequence, capacity - gap, None
+            yield PLACED, row, size, sequence, capacity - gap
             if gap > size:
                 heapq.heappush(shrunk, (size - gap, sequence))
         else:
-            yield UNIT, row, size, None, None, left
-            left += 1
-    for place, (gap, sequence) in enumerate(reversed(gaps)):
-        yield GAP, sequence, gap, None, None, place
-    for gap, sequence in shrunk:
-        yield GAP, sequence, -gap, None, None, None
+            yield UNIT, row, size, None, None
+    yield from ((GAP, sequence, gap, None, None) for gap, sequence in gaps)
+    yield from ((GAP, sequence, -gap, None, None) for gap, sequence in shrunk)
 
 
-def match_parts(left: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """Match units and gaps left over in parts, given (part, units, gaps) from large to small.
-
-    Returns runs (part, first unit, units, gap part, first gap): ranks decide,
-    so no gap is claimed twice.
-    """
-    gaps: list[list[int]] = []
-    runs = []
-    for part, n_units, n_gaps in left:
-        done = 0
-        while done < n_units and gaps:
-            top = gaps[-1]
-            n = min(n_units - done, top[2])
-            runs.append((part, done, n, top[0], top[1]))
-            done, top[1], top[2] = done + n, top[1] + n, top[2] - n
-            if not top[2]:
-                gaps.pop()
-        if n_gaps:
-            gaps.append([part, 0, n_gaps])
-    return runs
-
-
-def _round(rows: DataFrame, n: int, capacity: int) -> DataFrame:
-    """Sort rows (kind, id, size) over tasks and sweep each."""
+def _round(rows: DataFrame, tasks: int, turn: int, capacity: int) -> DataFrame:
+    """Rank rows (kind, id, size) by size, deal them to tasks by rank and sweep each task's."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        table = [b for b in batches if len(b)]
-        if not table:
-            return
-        found = sweep((r for b in table for r in zip(*(c.to_pylist() for c in b.columns))), capacity)
-        kind, ids, size, sequence, start, place = map(list, zip(*found))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([part] * len(kind), pa.int32()), pa.array(kind, pa.int32()), pa.array(ids, pa.int64()),
-                pa.array(size, pa.int32()), pa.array(sequence, pa.int64()), pa.array(start, pa.int32()),
-                pa.array(place, pa.int64()),
-            ],
-            ["part", "kind", "id", "size", "sequence", "start", "place"],
-        )
+        table = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+        found = list(sweep(table, capacity))
+        if found:
+            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32()]
+            names = ["kind", "id", "size", "sequence", "start"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
 
     order = [F.desc("size"), F.col("kind"), F.col("id")]
-    sorted_rows = rows.select("kind", "id", "size").repartitionByRange(ceil(n / ROWS_EACH_TASK), *order)
-    return store(sorted_rows.sortWithinPartitions(*order).mapInArrow(run, SWEPT), "packing-round")
-
-
-def _matched(swept: DataFrame, runs: list[tuple[int, int, int, int, int]]) -> DataFrame:
-    """Apply runs of matches between parts: units and gaps meet on (gap part, place)."""
-    spark = swept.sparkSession
-    # One row for each change of part: at most twice as many as tasks.
-    table = F.broadcast(spark.createDataFrame(runs, "part int, first bigint, n bigint, gap_part int, gap_first bigint"))
-    units = swept.where((F.col("kind") == UNIT)).join(table, "part").where(
-        (F.col("place") >= F.col("first")) & (F.col("place") < F.col("first") + F.col("n"))
-    )
-    units = units.select(
-        F.col("id").alias("unit"), F.col("size").alias("unit_size"),
-        F.col("gap_part").alias("part"), (F.col("gap_first") + F.col("place") - F.col("first")).alias("place"),
-    )
-    gaps = swept.where((F.col("kind") == GAP) & F.col("place").isNotNull()).select("part", "place", "id", "size")
-    return store(units.join(gaps, ["part", "place"]).select("unit", "unit_size", "id", "size"), "packing-matches")
+    ranked = rows.select("kind", "id", "size").repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    rank = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    dealt = ranked.withColumn("lane", (rank + turn) % tasks).repartition(tasks, "lane").drop("lane")
+    return store(dealt.sortWithinPartitions(*order).mapInArrow(run, SWEPT), "packing-round")
 
 
 def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
@@ -187,40 +137,28 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     n_units, tokens, large = units.select(
         F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.count_if(F.col("size") > capacity // 2)
     ).first()
-    rows, opened, n_gaps = units, 0, 0
+    rows, opened, n_gaps, turn = units, 0, 0, 0
     places = spark.createDataFrame([], "_unit bigint, _sequence bigint, _at int")
     fresh = max(large, ceil(tokens / capacity))
+    is_unit, is_gap = F.col("kind") == UNIT, F.col("kind") == GAP
     while n_units:
         if fresh:
             new = spark.range(opened, opened + fresh).select(F.lit(GAP).alias("kind"), "id", F.lit(capacity).alias("size"))
             rows, opened, n_gaps = rows.unionByName(new), opened + fresh, n_gaps + fresh
-        swept = _round(rows, n_units + n_gaps, capacity)
-        is_unit, is_gap = F.col("kind") == UNIT, F.col("kind") == GAP
-        left = swept.groupBy("part").agg(
-            F.count_if(is_unit), F.count_if(is_gap & F.col("place").isNotNull()), F.count_if(is_gap),
-            F.sum(F.when(is_unit, F.col("size"))), F.min(F.when(is_unit, F.col("size"))),
-        ).orderBy("part").collect()
+        tasks = ceil((n_units + n_gaps) / ROWS_EACH_TASK)
+        swept = _round(rows, tasks, turn, capacity)
         places = places.unionByName(
             swept.where(F.col("kind") == PLACED).select(F.col("id").alias("_unit"), F.col("sequence").alias("_sequence"), F.col("start").alias("_at"))
         )
+        n_left, tokens_left, smallest = swept.where(is_unit).agg(
+            F.count("*"), F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.min("size"), F.lit(0))
+        ).first()
         # Gaps smaller than every unit left are finished.
-        smallest = min((r[5] for r in left if r[5]), default=capacity + 1)
-        rows = swept.where(is_unit | is_gap).select("kind", "id", "size")
-        n_left, n_gaps = sum(r[1] for r in left), sum(r[3] for r in left)
-        runs = match_parts([tuple(r)[:3] for r in left])
-        if runs:
-            matched = _matched(swept, runs)
-            places = places.unionByName(
-                matched.select(F.col("unit").alias("_unit"), F.col("id").alias("_sequence"), (capacity - F.col("size")).alias("_at"))
-            )
-            changed = matched.select(F.lit(UNIT).alias("kind"), F.col("unit").alias("id"), F.lit(0).alias("rest")).unionByName(
-                matched.select(F.lit(GAP).alias("kind"), "id", (F.col("size") - F.col("unit_size")).alias("rest"))
-            )
-            rows = rows.join(changed, ["kind", "id"], "left").select("kind", "id", F.coalesce("rest", "size").alias("size"))
-            n_left -= sum(r[2] for r in runs)
-        rows = rows.where(F.col("size") >= smallest)
-        fresh = ceil(sum(r[4] or 0 for r in left) / capacity) if n_left == n_units else 0
-        n_units = n_left
+        rows = swept.where((is_unit | is_gap) & (F.col("size") >= smallest)).select("kind", "id", "size")
+        n_gaps = rows.where(is_gap).count() if n_left else 0
+        # With one task, or after a round without a match, nothing left fits a gap.
+        fresh = ceil(tokens_left / capacity) if tasks == 1 or n_left == n_units or not n_gaps else 0
+        n_units, turn = n_left, turn + 1
     return (
         pieces.join(places, "_unit")
         .withColumn("sequence_id", F.col("_sequence"))
