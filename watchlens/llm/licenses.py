@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -72,7 +73,6 @@ _SENTENCE = re.compile(r"[^\s](?:[^\n.]|\.(?!\s|$))*\.?", re.MULTILINE)
 class Notice(NamedTuple):
     license: str
     words: list[str]
-    sentences: int
     compressor: zstandard.ZstdCompressor
 
 
@@ -89,7 +89,7 @@ def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
 def _notices() -> tuple[Notice, ...]:
     joined = [(name, " ".join(text.split())) for name, text in NOTICES]
     return tuple(
-        Notice(name, _words(text), len(_SENTENCE.findall(text)), _compressor(text.lower().encode())) for name, text in joined
+        Notice(name, _words(text), _compressor(text.lower().encode())) for name, text in joined
     )
 
 
@@ -108,26 +108,35 @@ def _differences(notice: list[str], passage: list[str]) -> list[str]:
 def find_notices(text: str) -> list[tuple[str, int, int, float, list[str]]]:
     """Confirmed notices: licence, start and end in the text, share of size saved, wording differences.
 
-    A passage is a run of sentences or lines as long as the notice, around one
-    with a cue.  Where passages overlap, the one with fewer differences counts.
+    A passage is a run of sentences or lines with about as many words as the
+    notice, one of them with a cue.  Where passages overlap, the one with fewer differences counts.
     """
     parts = [m.span() for m in _SENTENCE.finditer(text)]
     cues = [i for i, (a, b) in enumerate(parts) if re.search(CUE, text[a:b])]
-    found = []
-    plain = _compressor()
-    for size in sorted({n.sentences for n in _notices()}):
-        own = [n for n in _notices() if n.sentences == size]
-        # Line breaks within a notice make more parts of it.
-        for first in sorted({i for c in cues for i in range(max(0, c - size + 1), c + 1)}):
-            for last in {min(first + size, len(parts)), min(first + 3 * size, len(parts)) if size > 1 else min(first + size, len(parts))}:
-                start, end = parts[first][0], parts[last - 1][1]
-                passage = " ".join(text[start:end].lower().split()).encode()
-                alone = len(plain.compress(passage))
-                saved = sorted(((1 - len(n.compressor.compress(passage)) / alone, i) for i, n in enumerate(own)), reverse=True)
-                for share, i in saved[:RANKED]:
-                    changes = _differences(own[i].words, _words(text[start:end]))
-                    if len(changes) <= MAX_DIFFERENT * len(own[i].words):
-                        found.append((len(changes), -len(own[i].words), own[i].license, start, end, share, changes))
+    total = [0, *accumulate(len(_words(text[a:b])) for a, b in parts)]
+    passages: dict[tuple[int, int], set[int]] = {}
+    for i, notice in enumerate(_notices()):
+        n = len(notice.words)
+        for cue in cues:
+            first = cue
+            while first >= 0 and total[cue] - total[first] < n:
+                last = first + 1
+                while last < len(parts) and total[last] - total[first] < (1 - MAX_DIFFERENT) * n:
+                    last += 1
+                if last > cue:
+                    passages.setdefault((first, last), set()).add(i)
+                first -= 1
+    found, plain = [], _compressor()
+    for (first, last), own in passages.items():
+        start, end = parts[first][0], parts[last - 1][1]
+        passage = " ".join(text[start:end].lower().split()).encode()
+        alone = len(plain.compress(passage))
+        saved = sorted(((1 - len(_notices()[i].compressor.compress(passage)) / alone, i) for i in own), reverse=True)
+        for share, i in saved[:RANKED]:
+            notice = _notices()[i]
+            changes = _differences(notice.words, _words(text[start:end]))
+            if len(changes) <= MAX_DIFFERENT * len(notice.words):
+                found.append((len(changes), -len(notice.words), notice.license, start, end, share, changes))
     chosen: list[tuple[str, int, int, float, list[str]]] = []
     for _, _, name, start, end, share, changes in sorted(found):
         if all(end <= c[1] or start >= c[2] for c in chosen):
