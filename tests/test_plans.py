@@ -102,3 +102,21 @@ def test_the_size_of_the_stored_side_decides_the_join(spark, small_dir):
         assert shuffled.count() == log.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_video_summary_reads_the_log_once(spark, small_dir):
+    for name in ("video_summary", "replay_cells", "hot_zones", "video_daily_trends", "channel_summary"):
+        plan = plan_of(getattr(queries, name)(spark, small_dir))
+        assert len(re.findall(r"FileScan parquet .*watch_time_sec", plan)) == 1, name
+
+
+def test_chosen_videos_are_filtered_before_their_baseline(spark, small_dir, monkeypatch):
+    from watchlens.operators import joins
+
+    sides = []
+    stored = joins.store
+    monkeypatch.setattr(joins, "store", lambda df, name: sides.append(plan_of(df)) or stored(df, name))
+    plan = plan_of(queries.video_profile(spark, small_dir))
+    for scan in (plan, *sides):
+        assert "EqualTo(video_id,V100007)" in scan
+    assert len(sides) == 1

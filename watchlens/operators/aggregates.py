@@ -9,7 +9,7 @@ ids compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlens.functions import metric_aggs
@@ -25,6 +25,32 @@ def group_metrics(en: DataFrame, keys: list[str], metrics: list[str] | None = No
     return en.groupBy(*keys).agg(*metric_aggs(metrics))
 
 
+def video_group_metrics(log: DataFrame, by: list[str], metrics: list[str] | None = None) -> DataFrame:
+    """Like :func:`group_metrics` per video and ``by``, replay scores included, from a log without baseline.
+
+    Within a video, the mean replay score of a group is its mean watch time
+    over the video's.  The latter follows from the groups themselves, so the
+    log is read once and nothing is joined to it.  ``log`` must hold all views
+    of its videos, with :func:`watchlens.operators.enrich.with_features` columns
+    where keys or metrics need them, and ``by`` few values for each video, such
+    as segments or dates.
+    """
+    keys = ["video_id", *by]
+    names = metrics or ["views", "avg_watch", "avg_skip", "avg_engagement", "avg_replay"]
+    replay = {"avg_replay", "replay_freq"}
+    plain = [n for n in dict.fromkeys(["avg_watch", *names]) if n not in replay]
+    groups = log.groupBy(*keys).agg(
+        *metric_aggs(plain), F.sum(F.col("watch_time_sec").cast("double")).alias("_total"), F.count("watch_time_sec").alias("_n")
+    )
+    mean = F.col("avg_watch")
+    if by:
+        video = Window.partitionBy("video_id")
+        groups = groups.withColumn("_all", F.sum("_n").over(video)).withColumn("_total", F.sum("_total").over(video))
+        mean = F.when(F.col("_all") > 0, F.col("_total") / F.col("_all"))
+    score = F.when(mean > 0, F.col("avg_watch") / mean).otherwise(F.lit(0.0))
+    return groups.select(*keys, *[score.alias(n) if n in replay else F.col(n) for n in names])
+
+
 def video_watch_range(en: DataFrame) -> DataFrame:
     """Per video: mean, shortest and longest watch time."""
     return group_metrics(en, ["video_id"], ["avg_watch", "min_watch", "max_watch"])
@@ -76,6 +102,11 @@ def video_summary(en: DataFrame) -> DataFrame:
     return group_metrics(en, ["video_id"], ["avg_watch", "avg_skip", "replay_freq"])
 
 
+def whole_video_summary(log: DataFrame) -> DataFrame:
+    """:func:`video_summary` of all viewers, from one read of a log that is not enriched."""
+    return video_group_metrics(log, [], ["avg_watch", "avg_skip", "replay_freq"])
+
+
 def user_profile(en: DataFrame, users: list[int] | None = None) -> DataFrame:
     """Per viewer (all, or the listed ones): the standard metrics."""
     if users is not None:

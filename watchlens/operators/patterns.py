@@ -1,11 +1,11 @@
-"""Patterns over time: trend turning points and weekly retention cohorts."""
+"""Patterns over time: trend turning points, weekly retention cohorts and viewing sessions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlens.functions import week_start
+from watchlens.functions import hour_start, week_start
 from watchlens.operators.aggregates import group_metrics
 
 
@@ -74,3 +74,44 @@ def retention_cohorts(log: DataFrame) -> DataFrame:
         F.col("cohort_users").cast("bigint"),
         F.col("active_users").cast("bigint"),
     )
+
+
+def _joined_sessions(parts: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Merge a group's sessions that no pause longer than the gap separates."""
+    order = Window.partitionBy(*keys).orderBy("session_start")
+    paused = F.col("session_start") - F.lag("session_end").over(order) > F.make_dt_interval(mins=F.lit(gap_minutes))
+    numbered = parts.withColumn("_new", F.when(paused, 1).otherwise(0)).withColumn("_session", F.sum("_new").over(order))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("views").alias("views"),
+        F.sum("watch_time_sec").alias("watch_time_sec"),
+    )
+
+
+def session_lengths(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Viewing sessions: a viewer's views without a pause of more than ``gap_minutes``.
+
+    Copies of a record count once; rows without a viewer or event time are left
+    out.  Output: user_id, session_start, session_end, views and watch_time_sec
+    (null if no view has a watch time).
+
+    Sessions are found within each hour of a viewer and then merged across
+    hours, so a very active viewer's views are spread over many groups and the
+    second step sees at most a few rows per viewer and hour.
+    """
+    views = (
+        log.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+        .groupBy("log_id", "user_id", "event_ts")
+        .agg(F.max("watch_time_sec").alias("watch_time_sec"))
+        .select(
+            "user_id",
+            hour_start("event_ts").alias("_hour"),
+            F.col("event_ts").alias("session_start"),
+            F.col("event_ts").alias("session_end"),
+            F.lit(1).cast("bigint").alias("views"),
+            "watch_time_sec",
+        )
+    )
+    hourly = _joined_sessions(views, ["user_id", "_hour"], gap_minutes)
+    return _joined_sessions(hourly.drop("_hour", "_session"), ["user_id"], gap_minutes).drop("_session")

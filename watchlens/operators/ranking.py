@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlens.operators.aggregates import group_metrics, user_engagement, user_profile, video_summary, video_watch_range
+from watchlens.operators.aggregates import user_engagement, user_profile, video_group_metrics, video_watch_range
 from watchlens.session import store
 
 
@@ -85,9 +85,9 @@ def top_users(en: DataFrame, k: int = 5) -> DataFrame:
     return top_k(user_engagement(en), "avg_engagement", ["user_id"], k)
 
 
-def top_videos_by_skip(en: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` videos with the highest mean skip rate."""
-    return top_k(video_summary(en), "avg_skip", ["video_id"], k)
+def top_videos_by_skip(summary: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` videos of a video summary with the highest mean skip rate."""
+    return top_k(summary, "avg_skip", ["video_id"], k)
 
 
 def top_videos_by_replays(en: DataFrame, k: int = 5) -> DataFrame:
@@ -104,17 +104,18 @@ def top_users_by_replay(en: DataFrame, k: int = 5) -> DataFrame:
     return top_k(user_profile(en), "avg_replay", ["user_id"], k)
 
 
-def hot_zones(en: DataFrame, metric: str = "views", k: int = 3) -> DataFrame:
+def hot_zones(log: DataFrame, metric: str = "views", k: int = 3) -> DataFrame:
     """Per video, the ``k`` watch segments highest in ``metric``, with ``zone_rank``.
 
     ``metric`` is ``views``, ``avg_skip`` or ``avg_replay``.  Cells with a null
     segment are left out; null metric values rank last and ties go to the
     smaller segment.  The segment is a duration bucket (whole minutes modulo
-    10), not a position in the video.
+    10), not a position in the video.  ``log`` holds all viewers' rows with
+    their segments; the baseline of replay scores follows from the cells.
     """
-    cells = group_metrics(
-        en.where(F.col("watch_segment").isNotNull()),
-        ["video_id", "watch_segment"],
+    cells = video_group_metrics(
+        log.where(F.col("watch_segment").isNotNull()),
+        ["watch_segment"],
         ["views", "avg_skip", "avg_replay"],
     )
     w = Window.partitionBy("video_id").orderBy(*order_columns(metric, ["watch_segment"]))

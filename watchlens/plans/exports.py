@@ -43,7 +43,7 @@ def export_filtered(log: DataFrame, path: str, user_id: int, fmt: str = "csv") -
 
 def export_video_summary(log: DataFrame, path: str, fmt: str = "json") -> DataFrame:
     """The per-video summary as JSON Lines (nulls written out) or CSV."""
-    return export_rows(agg.video_summary(enrich(log)), path, fmt, SUMMARY_SCHEMA)
+    return export_rows(agg.whole_video_summary(log), path, fmt, SUMMARY_SCHEMA)
 
 
 def clean_enrich_export(log: DataFrame, csv_path: str, json_path: str) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ row per group) and is stored once, and each table is a filter of it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from watchlens.operators import aggregates as agg
 from watchlens.operators import ranking
-from watchlens.operators.enrich import enrich
+from watchlens.operators.enrich import enrich, video_baseline
 from watchlens.operators.filters import filter_user
 from watchlens.session import store
 
@@ -41,6 +41,19 @@ def preview(en: DataFrame, n: int = 5) -> DataFrame:
     return en.orderBy("log_id").limit(n)
 
 
+def enriched_preview(log: DataFrame, n: int = 5, baseline: DataFrame | None = None) -> DataFrame:
+    """The first ``n`` rows of a log, enriched after they are chosen.
+
+    Without a given ``baseline`` only their own videos' means are computed.
+    """
+    rows = store(preview(log, n), "preview")
+    if baseline is None:
+        videos = rows.select(F.col("video_id").alias("_chosen")).distinct()
+        own = log.join(F.broadcast(videos), F.col("video_id").eqNullSafe(F.col("_chosen")), "left_semi")
+        baseline = video_baseline(own)
+    return enrich(rows, baseline).orderBy("log_id")
+
+
 @dataclass
 class Report:
     """The eight result tables of the dashboard, as lazy DataFrames."""
@@ -125,10 +138,12 @@ def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True
 
     Raises :class:`EmptySelection` when no row survives the filter.
     """
-    en = filter_user(enrich(log), user_id)
+    baseline = store(video_baseline(log), "baseline")
+    en = filter_user(enrich(log, baseline), user_id)
     if user_id is not None and en.select("log_id").isEmpty():
         raise EmptySelection(f"viewer {user_id} has no rows in the log")
-    return build_report_one_pass(en) if one_pass else build_report(en)
+    report = build_report_one_pass(en) if one_pass else build_report(en)
+    return replace(report, preview=enriched_preview(filter_user(log, user_id), baseline=baseline))
 
 
 def report_sizes(report: Report) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from watchlens.functions import engagement_score
 from watchlens.models import prediction, recommend, segments
 from watchlens.operators import aggregates as agg
-from watchlens.operators import cleaning, distributions, patterns, ranking, reshape, sketches
+from watchlens.operators import catalogue, cleaning, distributions, patterns, ranking, reshape, sketches
 from watchlens.operators import enrich as enrichment
 from watchlens.operators.enrich import enrich, with_features
 from watchlens.operators.experiments import assignment_conflicts, variant_summary, welch_t_test
@@ -46,8 +46,13 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_view_log(spark, base_dir)
 
 
-def _enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich(_log(spark, base_dir))
+def _enriched(spark: SparkSession, base_dir: str, videos: list[str] | None = None) -> DataFrame:
+    # A video's mean depends on its own views alone, so chosen videos are picked before it is taken.
+    return enrich(filters.filter_log(_log(spark, base_dir), videos=videos))
+
+
+def _with_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return with_features(_log(spark, base_dir))
 
 
 # --- enrichment and summaries -------------------------------------------------
@@ -70,7 +75,7 @@ def video_summary_for_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def video_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per video: mean watch time, skip rate and replay score over the whole log."""
-    return agg.video_summary(_enriched(spark, base_dir))
+    return agg.whole_video_summary(_log(spark, base_dir))
 
 
 def video_watch_range(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +100,7 @@ def skip_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replay_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heatmap cells: mean replay score per video and watch segment."""
-    return agg.replay_cells(_enriched(spark, base_dir))
+    return agg.video_group_metrics(_with_features(spark, base_dir), ["watch_segment"], ["avg_replay"])
 
 
 def daily_trends(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +110,7 @@ def daily_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def video_daily_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per video and viewing date: the standard metrics."""
-    return agg.video_daily_trends(_enriched(spark, base_dir))
+    return agg.video_group_metrics(_with_features(spark, base_dir), ["watch_date"])
 
 
 def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,12 +130,12 @@ def user_video_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def video_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Video V100007's standard metrics per watch segment."""
-    return agg.video_profile(_enriched(spark, base_dir), VIDEO)
+    return agg.video_profile(_enriched(spark, base_dir, [VIDEO]), VIDEO)
 
 
 def video_segment_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Video V100007 in February 2024 by watch segment and skip segment."""
-    en = filters.filter_log(_enriched(spark, base_dir), videos=[VIDEO], start=MONTH_START, end=MONTH_END)
+    en = filters.filter_log(_enriched(spark, base_dir, [VIDEO]), start=MONTH_START, end=MONTH_END)
     return agg.segment_drilldown(en)
 
 
@@ -165,8 +170,7 @@ def calendar_profile_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three videos, the first two weeks of February, watch and skip segments 0 to 4."""
     return filters.filter_log(
-        _enriched(spark, base_dir),
-        videos=["V100007", "V100002", "V100003"],
+        _enriched(spark, base_dir, ["V100007", "V100002", "V100003"]),
         start="2024-02-01",
         end="2024-02-14",
         watch_segments=range(0, 5),
@@ -186,7 +190,7 @@ def video_trends_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first five enriched views by record id."""
-    return report_plan.preview(_enriched(spark, base_dir), 5)
+    return report_plan.enriched_preview(_log(spark, base_dir), 5)
 
 
 # --- rankings -------------------------------------------------------------------
@@ -204,7 +208,7 @@ def top_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_videos_by_skip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five videos with the highest mean skip rate."""
-    return ranking.top_videos_by_skip(_enriched(spark, base_dir), 5)
+    return ranking.top_videos_by_skip(agg.whole_video_summary(_log(spark, base_dir)), 5)
 
 
 def top_videos_by_replays(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,7 +223,7 @@ def top_users_by_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sort_videos_by_metric(spark: SparkSession, base_dir: str) -> DataFrame:
     """The video summary by descending mean skip rate, each row with its position."""
-    summary = agg.video_summary(_enriched(spark, base_dir))
+    summary = agg.whole_video_summary(_log(spark, base_dir))
     return ranking.sort_by_metric(summary, "avg_skip", ["video_id"], descending=True).select(
         "position", "video_id", "avg_watch", "avg_skip", "replay_freq"
     )
@@ -227,17 +231,17 @@ def sort_videos_by_metric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per video, the three most-watched watch segments."""
-    return ranking.hot_zones(_enriched(spark, base_dir), "views", 3)
+    return ranking.hot_zones(_with_features(spark, base_dir), "views", 3)
 
 
 def skip_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per video, the three watch segments with the highest mean skip rate."""
-    return ranking.hot_zones(_enriched(spark, base_dir), "avg_skip", 3)
+    return ranking.hot_zones(_with_features(spark, base_dir), "avg_skip", 3)
 
 
 def replay_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per video, the three watch segments with the highest mean replay score."""
-    return ranking.hot_zones(_enriched(spark, base_dir), "avg_replay", 3)
+    return ranking.hot_zones(_with_features(spark, base_dir), "avg_replay", 3)
 
 
 def trend_turning_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,7 +269,7 @@ def skip_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replay_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid of mean replay score: a row per watch segment, a column per listed video."""
-    return reshape.replay_matrix(_enriched(spark, base_dir), MATRIX_VIDEOS)
+    return reshape.replay_matrix(_enriched(spark, base_dir, MATRIX_VIDEOS), MATRIX_VIDEOS)
 
 
 def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,7 +280,7 @@ def trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def video_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The video summary in long form, one series per metric."""
-    summary = agg.video_summary(_enriched(spark, base_dir))
+    summary = agg.whole_video_summary(_log(spark, base_dir))
     return reshape.to_series(summary, "video_id", ["avg_watch", "avg_skip", "replay_freq"])
 
 
@@ -296,7 +300,7 @@ def compare_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_videos(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three videos side by side: a row per standard metric, a column per video."""
-    return reshape.compare(_enriched(spark, base_dir), "video_id", COMPARED_VIDEOS)
+    return reshape.compare(_enriched(spark, base_dir, COMPARED_VIDEOS), "video_id", COMPARED_VIDEOS)
 
 
 # --- distributions --------------------------------------------------------------
@@ -369,6 +373,43 @@ def unmatched_video_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.unmatched_video_ids(_log(spark, base_dir), read_table(spark, base_dir, "videos"))
 
 
+# --- the catalogue --------------------------------------------------------------
+
+
+def _views_and_videos(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _log(spark, base_dir), read_table(spark, base_dir, "videos")
+
+
+def completion_by_video(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalogue video: how much of its length viewers watch on average."""
+    return catalogue.completion_by_video(*_views_and_videos(spark, base_dir))
+
+
+def audience_retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalogue video: the share of views still running at each tenth of its length."""
+    return catalogue.audience_retention_curve(*_views_and_videos(spark, base_dir))
+
+
+def channel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard metrics per publishing channel."""
+    return catalogue.channel_summary(*_views_and_videos(spark, base_dir))
+
+
+def catalogue_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published videos that nobody viewed in the first three days of February 2024."""
+    return catalogue.catalogue_coverage(*_views_and_videos(spark, base_dir), MONTH_START, "2024-02-03")
+
+
+def creator_weekly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel and week: audience, watch time, engagement, leading video and change in views."""
+    return catalogue.creator_weekly_report(*_views_and_videos(spark, base_dir))
+
+
+def session_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Viewing sessions per viewer, split at pauses of more than 30 minutes."""
+    return patterns.session_lengths(_log(spark, base_dir))
+
+
 # --- sketches -------------------------------------------------------------------
 
 
