@@ -23,6 +23,8 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SALT = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED = _SALT.copy()
 _FOLDED[ord("A"):ord("Z") + 1] = _SALT[ord("a"):ord("z") + 1]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A"):ord("Z") + 1] += 32
 # Bytes hashed in one step; bounds the memory of the arrays of 64-bit numbers.
 _STEP = 1 << 19
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -92,6 +94,11 @@ def find_words(texts: pa.Array) -> Words:
     return Words(data, offsets, np.searchsorted(start, offsets), start, end)
 
 
+def lower_words(words: Words) -> Words:
+    """The same words with A-Z as a-z."""
+    return words._replace(data=_LOWER[words.data])
+
+
 def hash_words(words: Words, fold: bool = True) -> np.ndarray:
     """A 64-bit hash of each word; with ``fold``, A-Z count as a-z."""
     salt = _FOLDED if fold else _SALT
