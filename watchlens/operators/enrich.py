@@ -9,6 +9,8 @@ after enrichment, so they never change a baseline.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +18,23 @@ from watchlens.functions import engagement_score, replay_score, skip_segment, wa
 from watchlens.operators.joins import join_stored
 
 
-def video_baseline(log: DataFrame) -> DataFrame:
-    """Mean watch time per video id over every row of ``log``.
+def video_baseline(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Mean watch time per video id over every row of ``log``, or over those alike in the columns ``within``.
 
     Ids compare exactly; rows with a null id form one group.  The mean skips
     null watch times and is null when none is left.
     """
-    return log.groupBy("video_id").agg(F.avg("watch_time_sec").alias("video_avg_watch"))
+    return log.groupBy(*within, "video_id").agg(F.avg("watch_time_sec").alias("video_avg_watch"))
 
 
-def attach_baseline(log: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Many-to-one left join of ``log`` to ``baseline`` on video id, null matching null.
+def attach_baseline(log: DataFrame, baseline: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Many-to-one left join of ``log`` to ``baseline`` on video id (and ``within``), null matching null.
 
     Every row of ``log`` is kept.  ``baseline`` must hold ``video_id`` and
     ``video_avg_watch`` with one row per id.
     """
-    side = baseline.select("video_id", "video_avg_watch")
-    return join_stored(log, side, ["video_id"], how="left", null_safe=True)
+    keys = [*within, "video_id"]
+    return join_stored(log, baseline.select(*keys, "video_avg_watch"), keys, how="left", null_safe=True)
 
 
 def with_features(log: DataFrame) -> DataFrame:
@@ -46,17 +48,18 @@ def with_features(log: DataFrame) -> DataFrame:
     )
 
 
-def enrich(log: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+def enrich(log: DataFrame, baseline: DataFrame | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Add the five derived columns to every row of ``log``.
 
     ``baseline`` defaults to :func:`video_baseline` of ``log`` itself; pass a
-    stored one to avoid a scan of the whole log.  The result has the columns
+    stored one to avoid a scan of the whole log.  Rows that differ in the
+    columns ``within`` are logs of their own, each with its own means.  The result has the columns
     of ``log`` followed by watch_segment, skip_segment, engagement_score,
     video_avg_watch and replay_score, and exactly as many rows as ``log``.
     """
     if baseline is None:
-        baseline = video_baseline(log)
-    joined = attach_baseline(log, baseline)
+        baseline = video_baseline(log, within)
+    joined = attach_baseline(log, baseline, within)
     cols = [c for c in log.columns]
     return joined.select(
         *cols,

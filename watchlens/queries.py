@@ -28,6 +28,7 @@ from watchlens.operators.filters import filter_user
 from watchlens.operators import validation
 from watchlens.plans import exports, incremental, ingest
 from watchlens.plans import report as report_plan
+from watchlens.plans.upload_reports import upload_reports
 from watchlens.session import new_work_path
 from watchlens.sources import uploads
 from watchlens.streaming import jobs as streaming
@@ -37,6 +38,8 @@ from watchlens.sources.tables import read_table, read_view_log
 USER = 7
 VIDEO = "V100007"
 MONTH_START, MONTH_END = "2024-02-01", "2024-02-29"
+# CSV header names that count as a required one.
+OTHER_HEADERS = {"userid": "UserID"}
 # The ten videos laid out as heatmap columns, and those compared side by side.
 MATRIX_VIDEOS = [f"V1000{n:02d}" for n in range(1, 11)]
 COMPARED_VIDEOS = ["V100007", "V100001", "V100002"]
@@ -512,6 +515,16 @@ def upload_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return uploads.validation_report(*_uploads(spark, base_dir))
 
 
+def upload_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every uploaded log's videos, scored within that upload alone, from the stored dashboard tables."""
+    tables = _uploads(spark, base_dir)
+    csv = ingest.ingest_uploads(spark, *tables, "csv", columns=OTHER_HEADERS)
+    log = csv.unionByName(ingest.ingest_uploads(spark, *tables, "json"))
+    return upload_reports(log)["video_summary"].select(
+        "upload_id", "video_id", "views", "avg_watch", "min_watch", "max_watch", "avg_skip", "avg_engagement", "replay_views"
+    )
+
+
 # --- exports --------------------------------------------------------------------
 
 

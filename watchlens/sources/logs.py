@@ -35,10 +35,12 @@ def conform_log(
     measure_type: str = "long",
     date_format: str = "yyyy-MM-dd",
     on_bad_value: str = "error",
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """Admit ``df`` as a watch log, or raise :class:`MissingColumns`.
 
-    The five columns are bound by name (the file names above, or ours) and
+    The five columns are bound by name (the file names above, or ours;
+    ``columns`` maps other names to these where they are missing) and
     cast: ids and measures to ``bigint`` (``double`` with
     ``measure_type="double"``), video ids to string, dates parsed with
     ``date_format``.  With ``on_bad_value="error"`` a value that does not parse
@@ -48,6 +50,9 @@ def conform_log(
     if on_bad_value not in ("error", "null"):
         raise ValueError("on_bad_value is 'error' or 'null'")
     strict = on_bad_value == "error"
+    for other, target in (columns or {}).items():
+        if target not in df.columns:
+            df = df.withColumnRenamed(other, target)
     present = set(df.columns)
     if set(INPUT_COLUMNS) <= present:
         source = {c: c for c in INPUT_COLUMNS}
