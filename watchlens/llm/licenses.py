@@ -4,7 +4,9 @@ A passage that repeats a notice compresses to almost nothing once the
 compressor has the notice as its dictionary.  Passages with a word that every
 notice uses are compressed alone and with each notice; the notices that save
 most are then compared word by word, and the best within a few words is
-confirmed.
+confirmed, unless one of these words tells licences or their versions apart.
+SPDX lines and one-line wordings such as "distributed under the MIT License" are
+too short for that and are read by their grammar.
 """
 
 from __future__ import annotations
@@ -43,6 +45,18 @@ later version."""
 MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
 
+LGPL = GPL.replace("General", "Lesser General")
+EPL = """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/"""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and
+transmit the Software, and to prepare derivative works of the Software"""
+UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions:"""
+
 # Licences and the wordings that name them.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -55,17 +69,50 @@ NOTICES = (
     ("BSD", BSD),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", GPL),
+    ("GPL-1.0", GPL.replace("version 3", "version 1")),
+    ("GPL-2.0", GPL.replace("version 3", "version 2")),
+    ("LGPL-2.0", GPL.replace("General", "Library General").replace("version 3", "version 2")),
+    ("LGPL-2.1", LGPL.replace("version 3", "version 2.1")),
+    ("LGPL-3.0", LGPL),
+    ("AGPL-3.0", GPL.replace("General", "Affero General")),
     ("MPL-2.0", MPL),
+    ("EPL-2.0", EPL),
+    ("BSL-1.0", BOOST),
+    ("Unlicense", UNLICENSE),
+    ("Zlib", ZLIB),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 # Every notice has one of these.
-CUE = r"(?i)licen[sc]e|permission|redistribut"
+CUE = r"(?i)licen[sc]e|permission|redistribut|unencumbered"
 # A passage is confirmed if at most this share of the notice's words differs.
 MAX_DIFFERENT = 0.1
-RANKED = 3
+# Notices compared word by word; more than the GNU licences' notices, which differ in one or two words.
+RANKED = 8
+# Differences that make another licence or version of a notice.
+TELLING = re.compile(r"[+-](?:v?\d{1,2}(?:\.\d+)*|.*-\d{1,2}\.\d+|affero|lesser|sharealike|noncommercial|noderiv\w*|by-.*)")
+# One-line wordings: what leads to a licence's name, and the names.
+LEAD = r"(?:licen[sc]ed|released|distributed|published|provided|available|covered)\s+(?:under|by)\s+"
+_TERMS = r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+)?"
+_VERSION = r"(?:[\s,(-]*(?:version\s+|v\.?\s*)?(?P<version>\d(?:\.\d)?)(?![\w-]))?"
+NAMES = {
+    "Apache": r"apache(?:\s+software)?(?:\s+public)?(?:\s+licen[sc]e)?" + _VERSION,
+    "GPL": r"(?:gnu\s+)?(?:(?P<family>affero|lesser|library)\s+)?general\s+public\s+licen[sc]e(?:\s+\(?[al]?gpl\)?)?" + _VERSION,
+    "GPL_": r"(?:gnu\s+)?(?P<letter>[al]?)gpl" + _VERSION,
+    "MPL": r"(?:mozilla\s+public\s+licen[sc]e|mpl)" + _VERSION,
+    "EPL": r"(?:eclipse\s+public\s+licen[sc]e|epl)" + _VERSION,
+    "BSL": r"boost\s+software\s+licen[sc]e" + _VERSION,
+    "CC-": r"(?:a\s+)?(?:creative\s+commons\s+|cc[\s-]+)(?P<terms>by(?:-(?:nc|nd|sa))*)" + _VERSION,
+    "CC0": r"(?:creative\s+commons\s+)?cc0" + _VERSION,
+    "MIT": r"mit\b", "ISC": r"isc\b", "Unlicense": r"unlicense\b", "Zlib": r"zlib\b",
+    "BSD": r"(?:(?:new|simplified|modified|revised|[234][\s-]clause)\s+)?bsd\b",
+}
+_SHORT = re.compile("(?i)" + r"\b" + LEAD + _TERMS + "(?:" + "|".join(
+    f"(?P<n{i}>{re.sub('[(][?]P<([^>]*)>', lambda m, i=i: f'(?P<{m[1]}{i}>', name)})" for i, name in enumerate(NAMES.values())
+) + ")")
+_SPDX = re.compile(r"(?i)SPDX-License-Identifier:[ \t]*([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*|\([^\n]*\))")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 _SENTENCE = re.compile(r"[^\s](?:[^\n.]|\.(?!\s|$))*\.?", re.MULTILINE)
 
@@ -105,11 +152,28 @@ def _differences(notice: list[str], passage: list[str]) -> list[str]:
     ]
 
 
-def find_notices(text: str) -> list[tuple[str, int, int, float, list[str]]]:
+def _short_notices(text: str) -> Iterator[tuple[str, int, int]]:
+    """Licences of SPDX lines, one by one, and of one-line wordings, with their start and end."""
+    for m in _SPDX.finditer(text):
+        # An exception after WITH is no licence.
+        for name in re.findall(r"[\w.+-]+", re.sub(r"(?i)\bWITH\s+[\w.+-]+", "", m[1])):
+            if name.upper() not in ("OR", "AND"):
+                yield re.sub(r"(?:-only|-or-later|\+)$", "", name), m.start(), m.end()
+    for m in _SHORT.finditer(text):
+        i, name = next((i, name) for i, name in enumerate(NAMES) if m[f"n{i}"])
+        part = {k[:-len(str(i))]: v for k, v in m.groupdict().items() if v and k.endswith(str(i)) and not k[-len(str(i)) - 1].isdigit()}
+        letter = {"affero": "A", "lesser": "L", "library": "L"}.get(part.get("family", "").lower(), part.get("letter", "").upper())
+        version = part.get("version", "")
+        version = f"-{version}{'' if '.' in version else '.0'}" if version else ""
+        yield letter + name.rstrip("_") + part.get("terms", "").upper() + version, m.start(), m.end()
+
+
+def find_notices(text: str) -> list[tuple[str, int, int, float | None, list[str]]]:
     """Confirmed notices: licence, start and end in the text, share of size saved, wording differences.
 
     A passage is a run of sentences or lines with about as many words as the
     notice, one of them with a cue.  Where passages overlap, the one with fewer differences counts.
+    SPDX lines and one-line wordings are compared with no notice, so nothing is saved or differs.
     """
     parts = [m.span() for m in _SENTENCE.finditer(text)]
     cues = [i for i, (a, b) in enumerate(parts) if re.search(CUE, text[a:b])]
@@ -135,20 +199,21 @@ def find_notices(text: str) -> list[tuple[str, int, int, float, list[str]]]:
         for share, i in saved[:RANKED]:
             notice = _notices()[i]
             changes = _differences(notice.words, _words(text[start:end]))
-            if len(changes) <= MAX_DIFFERENT * len(notice.words):
+            if len(changes) <= MAX_DIFFERENT * len(notice.words) and not any(map(TELLING.fullmatch, changes)):
                 found.append((len(changes), -len(notice.words), notice.license, start, end, share, changes))
-    chosen: list[tuple[str, int, int, float, list[str]]] = []
+    chosen: list[tuple[str, int, int, float | None, list[str]]] = []
     for _, _, name, start, end, share, changes in sorted(found):
         if all(end <= c[1] or start >= c[2] for c in chosen):
             chosen.append((name, start, end, share, changes))
-    return sorted(chosen, key=lambda c: c[1])
+    short = [(*s, None, []) for s in _short_notices(text) if all(s[2] <= c[1] or s[1] >= c[2] for c in chosen)]
+    return sorted(chosen + short, key=lambda c: c[1])
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence notices in ``docs`` (``doc_id``, ``text``), one row for each.
 
     Returns ``doc_id``, ``license``, ``start`` and ``end`` (code points),
-    ``saved`` (share of the compressed size that the notice saves) and
+    ``saved`` (share of the compressed size that the notice saves, null for one-line wordings) and
     ``differences`` (words missing or added).  Null and empty texts have none,
     and repeated rows give repeated findings.
     """
@@ -165,7 +230,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 kinds = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.float64(), pa.list_(pa.string())]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
-    candidates = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("text").rlike(CUE))
+    candidates = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("text").rlike(f"{CUE}|{LEAD}"))
     return candidates.mapInArrow(
         scan, "doc_id bigint, license string, start int, end int, saved double, differences array<string>"
     )
