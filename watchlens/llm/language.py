@@ -4,7 +4,8 @@ Two texts are as alike as the byte n-grams of one to four bytes present in
 both (a blended spectrum kernel on presence, normalized by both sizes).  Labelled
 texts give landmarks, whose kernel values describe any text (Nyström's
 approximation), and one ridge regression for each language on top.  Texts are
-scored in batches by matrix products.
+scored in batches by matrix products.  A long text holds nearly every n-gram of
+any language, so it is scored in pieces, whose mean by letters counts.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from watchlens.llm.words import text_bytes
 UNDETERMINED = "und"
 # n-grams are hashed to so many presence bits.
 BITS = 8192
-# The model learns from at most so many texts of each language, those with the
-# smallest hashed ids, of at most so many of the commonest languages.
-TEXTS_EACH = 300
-MAX_LANGUAGES = 200
-LANDMARKS_EACH = 32
+# Bytes of the longest piece of a text that has presence bits of its own.
+PIECE = 4096
+# The model learns from a piece of at most so many texts of each language, those
+# with the smallest hashed ids, and of about so many texts in all.
+TEXTS_EACH, TEXTS = 300, 60_000
+LANDMARKS_EACH, LANDMARKS = 32, 6_400
 RIDGE = 1e-3
-# Texts scored in one matrix product.
+# Pieces scored in one matrix product.
 ROWS = 256
 
 # Letters keep their bytes, A-Z as a-z; every other ASCII byte counts as a space.
@@ -40,11 +42,32 @@ _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 _PRIMES = np.array([2654435761, 2246822519, 3266489917, 668265263], dtype=np.uint32)
 
 
-def presence(texts: pa.Array) -> np.ndarray:
-    """A row of 0 and 1 for each text: which hashed n-grams it holds."""
+class Pieces(NamedTuple):
+    """Pieces of texts: byte positions in ``data``, the text of each, and its number of letters' bytes."""
+
+    data: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    text: np.ndarray
+    letters: np.ndarray
+
+
+def cut(texts: pa.Array) -> Pieces:
+    """Every text in the fewest even pieces of at most PIECE bytes."""
     data, offsets = text_bytes(texts)
-    out = np.zeros((len(texts), BITS), dtype=np.float32)
-    for row, start, end in zip(out, offsets[:-1], offsets[1:]):
+    sizes = np.diff(offsets)
+    n = np.maximum(-(-sizes // PIECE), 1)
+    text = np.repeat(np.arange(len(texts)), n)
+    turn = np.arange(len(text)) - (np.cumsum(n) - n)[text]
+    start, end = (offsets[text] + (turn + i) * sizes[text] // n[text] for i in (0, 1))
+    letters = np.append(0, np.cumsum(_FOLD[data] != 32))
+    return Pieces(data, start, end, text, letters[end] - letters[start])
+
+
+def presence(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row of 0 and 1 for each piece: which hashed n-grams it holds."""
+    out = np.zeros((len(starts), BITS), dtype=np.float32)
+    for row, start, end in zip(out, starts, ends):
         gram = folded = _FOLD[data[start:end]]
         row[(gram * _PRIMES[0]) >> np.uint32(19)] = 1
         for n in range(1, min(4, len(folded))):
@@ -64,15 +87,22 @@ class Model(NamedTuple):
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        return _kernel(rows, self.landmarks) @ self.weights
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """A row for each text: the mean of its pieces' scores, by their letters."""
+        pieces, out = cut(texts), np.zeros((len(texts), len(self.languages)))
+        for i in range(0, len(pieces.text), ROWS):
+            own = slice(i, i + ROWS)
+            rows = presence(pieces.data, pieces.start[own], pieces.end[own])
+            np.add.at(out, pieces.text[own], _kernel(rows, self.landmarks) @ self.weights * pieces.letters[own, None])
+        return out / np.maximum(np.bincount(pieces.text, pieces.letters, len(texts)), 1)[:, None]
 
 
 def fit(rows: np.ndarray, labels: list[str]) -> Model:
     """Kernel ridge regression, one language against the rest, on landmark features."""
     languages = sorted(set(labels))
     labels_at = np.array([languages.index(x) for x in labels])
-    chosen = np.concatenate([np.flatnonzero(labels_at == i)[:LANDMARKS_EACH] for i in range(len(languages))])
+    each = min(LANDMARKS_EACH, max(1, LANDMARKS // len(languages)))
+    chosen = np.concatenate([np.flatnonzero(labels_at == i)[:each] for i in range(len(languages))])
     landmarks = rows[chosen]
     # Among landmarks the kernel's inverse square root makes features whose
     # inner products approximate the kernel.
@@ -87,10 +117,14 @@ def fit(rows: np.ndarray, labels: list[str]) -> Model:
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The presence bits of each text's piece with the most letters."""
     for batch in batches:
         for i in range(0, len(batch), ROWS):
             part = batch.slice(i, ROWS)
-            bits = np.packbits(presence(part.column(1)).astype(bool), axis=1)
+            pieces = cut(part.column(1))
+            order = np.lexsort((-pieces.letters, pieces.text))
+            best = order[np.unique(pieces.text, return_index=True)[1]]
+            bits = np.packbits(presence(pieces.data, pieces.start[best], pieces.end[best]).astype(bool), axis=1)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array([b.tobytes() for b in bits])], ["lang", "bits"])
 
 
@@ -100,16 +134,15 @@ def train(labelled: DataFrame) -> Model | None:
     Only the chosen texts' presence bits, 1 kB each, reach the driver.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+    each = min(TEXTS_EACH, max(1, TEXTS // max(usable.select("lang").distinct().count(), 1)))
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("doc_id")), "doc_id")
     ids = (
         usable.select("doc_id", "lang")
-        .join(F.broadcast(languages.select("lang")), "lang")
         .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= TEXTS_EACH)
+        .where(F.col("_rank") <= each)
         .select("doc_id", "lang")
     )
-    # At most MAX_LANGUAGES * TEXTS_EACH ids: small enough for every executor.
+    # About TEXTS ids at most: small enough for every executor.
     chosen = usable.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"], "left_semi")
     rows = sorted(
         (r["lang"], bytes(r["bits"])) for r in chosen.select("lang", "text").mapInArrow(_packed, "lang string, bits binary").collect()
@@ -136,7 +169,7 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
                 known = np.array(letters.to_pylist(), dtype=bool) & (model is not None)
                 names, best = np.full(len(part), UNDETERMINED, dtype=object), np.zeros(len(part))
                 if known.any():
-                    scores = model.scores(presence(part.column(at).filter(pa.array(known))))
+                    scores = model.scores(part.column(at).filter(pa.array(known)))
                     names[known] = np.array(model.languages, dtype=object)[scores.argmax(1)]
                     best[known] = np.clip(scores.max(1), 0, 1)
                 columns = [*part.columns, pa.array(names, pa.string()), pa.array(best)]
