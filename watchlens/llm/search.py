@@ -86,7 +86,10 @@ class Best:
     def _merge(self, row: int, ids: np.ndarray, scores: np.ndarray) -> None:
         old = self.filled[row]
         ids, scores = np.concatenate([self.found[row][old], ids]), np.concatenate([self.scores[row][old], scores])
-        order = np.lexsort((ids, -scores))[:self.k]
+        order = np.lexsort((ids, -scores))
+        # A repeated row takes one place.
+        new = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(scores[order]) != 0))
+        order = order[new][:self.k]
         n = len(order)
         self.found[row, :n], self.scores[row, :n], self.filled[row, :n] = ids[order], scores[order], True
 
