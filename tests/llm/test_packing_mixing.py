@@ -71,6 +71,18 @@ def test_mixed_documents_hold_the_words_taken(table_docs):
     assert sum(len(r.text.split()) for r in got.collect()) == mixed.agg({"n_words": "sum"}).first()[0]
 
 
+def test_repeated_rows_are_taken_each_within_its_own_limit(spark):
+    rows = [(i // 3, " ".join(f"w{i // 3}" for _ in range(100 + i // 3)), "a") for i in range(90)]
+    rows += [(None, "no id " * 50, "a"), (None, "nor has this " * 50, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes, mixed = mixing.mix(docs)
+    taken = mixing.taken_words(sizes, mixed).collect()
+    assert len(taken) == len(rows) and all(r.taken <= 2 * r.size for r in taken)
+    total = mixed.agg({"n_words": "sum"}).first()[0]
+    assert sum(r.taken for r in taken) == total
+    assert sum(len(r.text.split()) for r in mixing.mixed_documents(docs, mixed).collect()) == total
+
+
 def test_targets_reshare_what_small_sources_cannot_give():
     assert mixing.targets([100, 100, 100]) == pytest.approx([200, 500 / 3, 250 / 3])
     assert mixing.targets([]) == [] and mixing.targets([0, 10]) == pytest.approx([0, 15])

@@ -15,7 +15,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,11 @@ def source_sizes(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     })
 
 
+def _content(docs: DataFrame) -> Column:
+    """A hash of a whole row, nulls included; rows with the same one are copies of each other."""
+    return F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns))
+
+
 def mix(
     docs: DataFrame,
     block_words: int = BLOCK_WORDS,
@@ -128,44 +133,51 @@ def mix(
 ) -> tuple[DataFrame, DataFrame]:
     """A mix of ``docs`` (``doc_id``, ``text``, ``source``).
 
-    Returns the documents' sizes (``doc_id``, ``size``, ``source_size``,
-    ``target``) and the mix: for each slot of each ``shard`` the runs of words
-    that its block holds (``doc_id``, ``first_word``, ``n_words``) and ``turn``,
+    Every row is a document of its own, also where ids repeat or are null, and
+    has a number ``row``.  Returns the documents' sizes (``row``, ``doc_id``,
+    ``size``, ``source_size``, ``target``) and the mix: for each slot of each
+    ``shard`` the runs of words that its block holds (``row``, ``doc_id``,
+    ``content``, a hash of the row, ``first_word``, ``n_words``) and ``turn``,
     the pass over the source.  A null source is a source of its own; null and
     empty texts have no words.  The same rows and seed give the same mix,
     however they are partitioned.
     """
     spark = docs.sparkSession
-    sized = store(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size")), "word-counts")
+    sized = store(
+        docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"), _content(docs).alias("content"))
+        .withColumn("row", F.monotonically_increasing_id()),
+        "word-counts",
+    )
     table = source_sizes(sized, weights, share)
     sources = F.broadcast(spark.createDataFrame(
         list(table.itertuples(index=False, name=None)), "source_no int, source string, source_size bigint, target double"
     ))
     sized = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
-    sizes = sized.select("doc_id", "size", "source_size", "target")
+    sizes = sized.select("row", "doc_id", "size", "source_size", "target")
 
     # Where each document begins in its source's stream: running sums within
     # ranges of ids, on top of the sums of the ranges before.
+    order = ["doc_id", "size", "content", "row"]
     ranges = store(
-        sized.where(F.col("size") > 0).select("doc_id", "source_no", "size")
-        .repartitionByRange("doc_id", "size").withColumn("part", F.spark_partition_id()),
+        sized.where(F.col("size") > 0).select("source_no", *order)
+        .repartitionByRange(*order).withColumn("part", F.spark_partition_id()),
         "source-streams",
     )
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = ranges.groupBy("source_no", "part").agg(F.sum("size").alias("n")).select(
         "source_no", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")
     )
-    own = Window.partitionBy("source_no", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    own = Window.partitionBy("source_no", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("base") + F.col("upto") - F.col("size")
     runs = (
         ranges.withColumn("upto", F.sum("size").over(own)).join(bases, ["source_no", "part"])
-        .select("doc_id", "source_no", start.alias("start"), (start + F.col("size")).alias("end"))
+        .select("row", "doc_id", "content", "source_no", start.alias("start"), (start + F.col("size")).alias("end"))
         .withColumn("block", F.explode(F.sequence(
             F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)
         )))
         .withColumn("from", F.greatest("start", F.col("block") * block_words))
         .select(
-            "source_no", "block", "doc_id", (F.col("from") - F.col("start")).alias("first_word"),
+            "source_no", "block", "row", "doc_id", "content", (F.col("from") - F.col("start")).alias("first_word"),
             (F.least("end", (F.col("block") + 1) * block_words) - F.col("from")).alias("n_words"),
         )
     )
@@ -180,13 +192,13 @@ def mix(
         first = first + counts
     plan = pd.concat(plan) if plan else pd.DataFrame({c: [] for c in ("shard", "source_no", "first", "n", "blocks")}, dtype="int64")
     mixed = _slots(plan, spark, seed).join(runs, ["source_no", "block"])
-    return sizes, mixed.select("shard", "turn", "block", "doc_id", "first_word", "n_words")
+    return sizes, mixed.select("shard", "turn", "block", "row", "doc_id", "content", "first_word", "n_words")
 
 
 def taken_words(sizes: DataFrame, mixed: DataFrame) -> DataFrame:
-    """``sizes`` with ``taken``: how many words of each document the mix holds, repeats counted."""
-    taken = mixed.groupBy(F.col("doc_id").alias("_doc")).agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, sizes["doc_id"] == taken["_doc"], "left").drop("_doc").withColumn(
+    """``sizes`` without ``row``, but with ``taken``: how many words of each document the mix holds, repeats counted."""
+    taken = mixed.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return sizes.join(taken, "row", "left").drop("row").withColumn(
         "taken", F.coalesce("taken", F.lit(0)).cast("bigint")
     )
 
@@ -196,12 +208,15 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
     All columns of ``docs`` stay; ``text`` holds the taken runs, joined by a
     line feed where words between them are missing.  A document whose words
-    are all taken keeps its text as it is.
+    are all taken keeps its text as it is.  ``docs`` are the rows that were mixed.
     """
-    runs = mixed.groupBy(F.col("doc_id").alias("_doc"), "turn").agg(
+    runs = mixed.groupBy("row", F.col("doc_id").alias("_doc"), F.col("content").alias("_content"), "turn").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_runs")
-    ).drop("turn")
-    joined = docs.join(runs, docs["doc_id"] == runs["_doc"]).drop("_doc")
+    ).drop("row", "turn")
+    # Each copy of a row has runs of its own, so one of the copies gives the text for all.
+    texts = docs.withColumn("_own", _content(docs)).dropDuplicates(["doc_id", "_own"])
+    same = texts["doc_id"].eqNullSafe(runs["_doc"]) & (texts["_own"] == runs["_content"])
+    joined = texts.join(runs, same).select(*(texts[c] for c in docs.columns), "_runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
