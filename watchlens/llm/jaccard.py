@@ -230,6 +230,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     included.  A-Z count as a-z.  A text of one to four words has its whole
     sequence as one shingle; a null, empty or blank text has none and no link.
     Exact repeats of a row give equal results, once each.
+    Documents already connected are not compared again, so the number of a
+    document's links is not known.
     """
     ids = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     sets = store(shingle_sets(ids, below=SCREENED), "shingle-sets")
