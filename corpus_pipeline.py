@@ -36,10 +36,17 @@ def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = jaccard.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows that share an id one stays.  A document without an id is compared
+    under a number made from its text, which comes after all usual ids.
+    """
+    made = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), made))
+    groups = jaccard.near_duplicates(named.select(F.col("_id").alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct()
+    row = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns))
+    return named.join(first, "_id", "left_semi").groupBy("_id").agg(row.alias("_row")).select("_row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
