@@ -56,9 +56,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of a document in sequences of 4096 tokens."""
+    """Every piece of a document: its token ids and their place in sequences of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.tokenize(docs, tokenizer).drop("ids"))
+    return packing.pack(packing.tokenize(docs, tokenizer))
 
 
 STAGES = [
