@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlens.llm import jaccard, language, licenses, lines, mixing, packing, quality, scoring, search, secrets
+from watchlens.llm import jaccard, language, licenses, lines, mixing, packing, quality, scoring, search, secrets, simhash
 from watchlens.llm.text import whole_text
 
 
@@ -83,6 +83,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_duplicates(_table(spark, tables_dir, "documents"))
 
 
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of each document and the group of documents with close ones."""
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of all documents, learned from six of seven folds."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
