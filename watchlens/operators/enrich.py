@@ -27,14 +27,14 @@ def video_baseline(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return log.groupBy(*within, "video_id").agg(F.avg("watch_time_sec").alias("video_avg_watch"))
 
 
-def attach_baseline(log: DataFrame, baseline: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def attach_baseline(log: DataFrame, baseline: DataFrame, within: Sequence[str] = (), stored: bool = False) -> DataFrame:
     """Many-to-one left join of ``log`` to ``baseline`` on video id (and ``within``), null matching null.
 
     Every row of ``log`` is kept.  ``baseline`` must hold ``video_id`` and
-    ``video_avg_watch`` with one row per id.
+    ``video_avg_watch`` with one row per id; it is stored first, unless it is ``stored``.
     """
     keys = [*within, "video_id"]
-    return join_stored(log, baseline.select(*keys, "video_avg_watch"), keys, how="left", null_safe=True)
+    return join_stored(log, baseline.select(*keys, "video_avg_watch"), keys, how="left", null_safe=True, stored=stored)
 
 
 def with_features(log: DataFrame) -> DataFrame:
@@ -51,15 +51,16 @@ def with_features(log: DataFrame) -> DataFrame:
 def enrich(log: DataFrame, baseline: DataFrame | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Add the five derived columns to every row of ``log``.
 
-    ``baseline`` defaults to :func:`video_baseline` of ``log`` itself; pass a
-    stored one to avoid a scan of the whole log.  Rows that differ in the
+    ``baseline`` defaults to :func:`video_baseline` of ``log`` itself; a given
+    one is joined as it is, so it should be small or stored.  Rows that differ in the
     columns ``within`` are logs of their own, each with its own means.  The result has the columns
     of ``log`` followed by watch_segment, skip_segment, engagement_score,
     video_avg_watch and replay_score, and exactly as many rows as ``log``.
     """
     if baseline is None:
-        baseline = video_baseline(log, within)
-    joined = attach_baseline(log, baseline, within)
+        joined = attach_baseline(log, video_baseline(log, within), within)
+    else:
+        joined = attach_baseline(log, baseline, within, stored=True)
     cols = [c for c in log.columns]
     return joined.select(
         *cols,

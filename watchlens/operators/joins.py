@@ -9,17 +9,17 @@ from watchlens.session import store
 
 
 def join_stored(
-    big: DataFrame, small: DataFrame, keys: list[str], how: str = "left", null_safe: bool = False
+    big: DataFrame, small: DataFrame, keys: list[str], how: str = "left", null_safe: bool = False, stored: bool = False
 ) -> DataFrame:
     """Join ``big`` to ``small`` on ``keys``, computing ``small`` once.
 
-    ``small`` is stored as Parquet, so Spark knows its size in bytes: it is
+    ``small`` is stored as Parquet, unless it is ``stored`` already, so Spark knows its size in bytes: it is
     broadcast within the session's ``spark.sql.autoBroadcastJoinThreshold``, and
     beyond that the join shuffles and adaptive execution splits skewed keys of
     ``big``.  The columns of the result are those of ``big`` followed by the
     non-key columns of ``small``.
     """
-    side = store(small, "join-side")
+    side = small if stored else store(small, "join-side")
     if not null_safe:
         return big.join(side, keys, how).select(*big.columns, *[c for c in side.columns if c not in keys and "semi" not in how and "anti" not in how])
     b, s = big.alias("_big"), side.alias("_small")

@@ -7,8 +7,6 @@ wrote, read back with the declared types.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from watchlens.operators.cleaning import clean_log
 from watchlens.functions import engagement_score, replay_score, skip_segment, watch_segment
 from watchlens.operators.enrich import enrich, with_features
 from watchlens.operators.joins import join_stored
-from watchlens.session import store
+from watchlens.session import store, write_counted
 from watchlens.sinks.files import export, read_export
 
 SUMMARY_SCHEMA = "video_id STRING, avg_watch DOUBLE, avg_skip DOUBLE, replay_freq DOUBLE"
@@ -170,17 +168,7 @@ def chart_tables(log: DataFrame, videos: list[str]) -> dict[str, DataFrame]:
 def chart_tables_export(spark: SparkSession, log: DataFrame, folder: str, videos: list[str]) -> DataFrame:
     """Write each chart table as CSV with a header into ``folder/<chart>``.
 
-    Returns one row per chart: chart and row_count, counted from the files
-    written (all counts are one job when the result is read).
+    Returns one row per chart: chart and row_count, the rows written.
     """
-    counts = []
-    for name, df in chart_tables(log, videos).items():
-        path = f"{folder}/{name}"
-        export(df, path, "csv")
-        written = read_export(spark, path, _schema_of(df), "csv")
-        counts.append(
-            written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-                F.lit(name).alias("chart"), "row_count"
-            )
-        )
-    return reduce(DataFrame.unionByName, counts)
+    counts = write_counted(chart_tables(log, videos), lambda name, df: export(df, f"{folder}/{name}", "csv"))
+    return spark.createDataFrame(list(counts.items()), "chart string, row_count bigint")

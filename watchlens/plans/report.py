@@ -13,7 +13,6 @@ row per group) and is stored once, and each table is a filter of it.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from watchlens.operators import aggregates as agg
 from watchlens.operators import ranking
 from watchlens.operators.enrich import enrich, video_baseline
 from watchlens.operators.filters import filter_user
-from watchlens.session import store
+from watchlens.session import new_work_path, store, write_counted
 
 SECTIONS = [
     "preview",
@@ -149,13 +148,10 @@ def report_for(log: DataFrame, user_id: int | None = None, one_pass: bool = True
 def report_sizes(report: Report) -> DataFrame:
     """One row per table: section and row_count.
 
-    Every table is stored in full under the session's shared folder before its
-    rows are counted.
+    Every table is stored in full under the session's shared folder, and its
+    rows are counted as they are written.
     """
-    counts = [
-        store(df, f"report-{name}").agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(name).alias("section"), "row_count"
-        )
-        for name, df in report.tables().items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    spark = report.preview.sparkSession
+    folder = new_work_path(spark, "report")
+    counts = write_counted(report.tables(), lambda name, df: df.write.parquet(f"{folder}/{name}"))
+    return spark.createDataFrame(list(counts.items()), "section string, row_count bigint")

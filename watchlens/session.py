@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Where a local session without that setting keeps its work folder; Spark does
@@ -82,3 +86,20 @@ def store(df: DataFrame, name: str = "table") -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
+
+def write_counted(tables: dict[str, DataFrame], write: Callable[[str, DataFrame], None], at_once: int = 4) -> dict[str, int]:
+    """Write each table with ``write(name, df)``, a few at a time, and return their numbers of rows.
+
+    Rows are counted while they are written, so nothing is read back.  Small
+    tables leave most of a cluster idle, which is why several are written at once.
+    """
+
+    def counted(name: str, df: DataFrame) -> int:
+        seen = Observation()
+        write(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        return seen.get["rows"]
+
+    spark = next(iter(tables.values())).sparkSession
+    with ThreadPoolExecutor(at_once) as pool:
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(counted), name, df) for name, df in tables.items()}
+        return {name: job.result() for name, job in jobs.items()}
