@@ -204,7 +204,9 @@ def repair_conversations(turns: DataFrame) -> Repair:
         "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"
     )
     steps = solved.select("conv_id", "audit", "parts").mapInArrow(_steps, "conv_id bigint, step bigint, place bigint, new_role string")
-    stayed = steps.where(F.col("place").isNotNull()).join(placed.select("place", "role", "text"), "place").select(
+    # Both sides grow with the input, and Spark takes the steps for smaller than they are.
+    texts = placed.select("place", "role", "text").hint("shuffle_merge")
+    stayed = steps.where(F.col("place").isNotNull()).join(texts, "place").select(
         "conv_id", "step", F.coalesce("new_role", "role").alias("role"), "text"
     )
     inserted = steps.where(F.col("place").isNull()).select("conv_id", "step", F.col("new_role").alias("role"), F.lit("").alias("text"))
