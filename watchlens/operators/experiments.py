@@ -1,4 +1,4 @@
-"""A/B experiments: assignment conflicts, per-arm summaries and Welch's t test.
+"""A/B experiments: assignment conflicts, per-arm summaries, Welch's t test and early stopping.
 
 Assignments are first reduced to one row per (experiment, viewer), carrying
 the viewer's arm and first assignment date; viewers assigned to both arms are
@@ -10,10 +10,11 @@ aggregate (count, avg, var_samp) with a map-side partial step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlens.functions import engagement_score, normalized_variant
+from watchlens.functions.statistics import student_p_value
 from watchlens.operators.joins import join_stored
 
 ARMS = ["control", "treatment"]
@@ -127,6 +128,17 @@ def variant_summary(log: DataFrame, assignments: DataFrame, experiments: DataFra
     )
 
 
+def _welch() -> tuple[Column, Column]:
+    """Welch's t and its degrees of freedom from n, mean and s2 of both arms; null where undefined."""
+    nc, nt = F.col("n_control"), F.col("n_treatment")
+    qc = F.col("s2_control") / nc
+    qt = F.col("s2_treatment") / nt
+    valid = (nc >= 2) & (nt >= 2) & ~((F.col("s2_control") == 0) & (F.col("s2_treatment") == 0))
+    t = (F.col("mean_treatment") - F.col("mean_control")) / F.sqrt(qc + qt)
+    dof = F.pow(qc + qt, 2) / (F.pow(qc, 2) / (nc - 1) + F.pow(qt, 2) / (nt - 1))
+    return tuple(F.when(F.coalesce(valid, F.lit(False)), x).cast("double") for x in (t, dof))
+
+
 def welch_t_test(log: DataFrame, assignments: DataFrame, experiments: DataFrame) -> DataFrame:
     """Welch's t test of treatment against control on per-view engagement score.
 
@@ -145,18 +157,52 @@ def welch_t_test(log: DataFrame, assignments: DataFrame, experiments: DataFrame)
         *[F.var_samp(F.when(F.col("variant") == arm, F.col("engagement_score"))).alias(f"s2_{arm}") for arm in ARMS],
     )
     stats = experiments.select("experiment_id").join(stats, "experiment_id", "left")
-    nc, nt = F.col("n_control"), F.col("n_treatment")
-    qc = F.col("s2_control") / nc
-    qt = F.col("s2_treatment") / nt
-    valid = (nc >= 2) & (nt >= 2) & ~((F.col("s2_control") == 0) & (F.col("s2_treatment") == 0))
-    t = (F.col("mean_treatment") - F.col("mean_control")) / F.sqrt(qc + qt)
-    dof = F.pow(qc + qt, 2) / (F.pow(qc, 2) / (nc - 1) + F.pow(qt, 2) / (nt - 1))
+    t, dof = _welch()
     return stats.select(
         "experiment_id",
-        F.coalesce(nc, F.lit(0)).cast("bigint").alias("n_control"),
-        F.coalesce(nt, F.lit(0)).cast("bigint").alias("n_treatment"),
+        F.coalesce("n_control", F.lit(0)).cast("bigint").alias("n_control"),
+        F.coalesce("n_treatment", F.lit(0)).cast("bigint").alias("n_treatment"),
         F.col("mean_control").cast("double"),
         F.col("mean_treatment").cast("double"),
-        F.when(F.coalesce(valid, F.lit(False)), t).cast("double").alias("t_stat"),
-        F.when(F.coalesce(valid, F.lit(False)), dof).cast("double").alias("dof"),
+        t.alias("t_stat"),
+        dof.alias("dof"),
+    )
+
+
+def early_stopping(log: DataFrame, assignments: DataFrame, experiments: DataFrame, error: float = 0.05) -> DataFrame:
+    """A look at every experiment on each of its dates, and whether it may have stopped by then.
+
+    A look takes the views counted so far and compares the arms' viewers by
+    their mean engagement.  Each look may err with an equal part of ``error``, so
+    all of them together find a difference that isn't there no more often than
+    that.  Output: experiment_id, look_date, viewers and difference of the arms,
+    p_value and may_stop.
+
+    Views are first reduced to sums per viewer and date.  A viewer's mean holds
+    until their next date with views; it is repeated for the looks between, and
+    counted before anything is shuffled.
+    """
+    daily = counted_views(log, clean_assignments(assignments, experiments)).where(F.col("engagement_score").isNotNull()).groupBy(
+        "experiment_id", "variant", "user_id", "watch_date", "end_date"
+    ).agg(F.sum("engagement_score").alias("sum"), F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("experiment_id", "user_id").orderBy("watch_date")
+    value = F.sum("sum").over(order) / F.sum("n").over(order)
+    until = F.coalesce(F.date_sub(F.lead("watch_date").over(order), 1), "end_date")
+    values = daily.select("experiment_id", "variant", value.alias("value"), F.sequence("watch_date", until).alias("looks"))
+    looks = experiments.select("experiment_id", F.explode(F.sequence("start_date", "end_date")).alias("look_date")).distinct()
+    of = lambda arm: F.when(F.col("variant") == arm, F.col("value"))
+    stats = values.select("experiment_id", "variant", "value", F.explode("looks").alias("look_date")).groupBy("experiment_id", "look_date").agg(
+        *[f(of(arm)).alias(f"{name}_{arm}") for arm in ARMS for name, f in (("n", F.count), ("mean", F.avg), ("s2", F.var_samp))]
+    )
+    t, dof = _welch()
+    tested = looks.join(stats, ["experiment_id", "look_date"], "left").withColumn("p_value", student_p_value(t, dof))
+    whole = Window.partitionBy("experiment_id")
+    found = F.coalesce(F.col("p_value") <= F.lit(error) / F.count(F.lit(1)).over(whole), F.lit(False))
+    return tested.withColumn("found", found).select(
+        "experiment_id",
+        "look_date",
+        *[F.coalesce(f"n_{arm}", F.lit(0)).cast("bigint").alias(f"viewers_{arm}") for arm in ARMS],
+        (F.col("mean_treatment") - F.col("mean_control")).alias("difference"),
+        "p_value",
+        F.max("found").over(whole.orderBy("look_date")).alias("may_stop"),
     )

@@ -1,12 +1,15 @@
-"""Patterns over time: trend turning points, weekly retention cohorts and viewing sessions."""
+"""Patterns over time: trend turning points, weekly retention cohorts, viewing sessions, returns and paths."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlens.functions import hour_start, week_start
 from watchlens.operators.aggregates import group_metrics
+from watchlens.operators.catalogue import catalogue_views
+from watchlens.operators.cleaning import clean_log
+from watchlens.session import store
 
 
 def turning_points(trends: DataFrame, metric: str, by: list[str] | None = None) -> DataFrame:
@@ -115,3 +118,120 @@ def session_lengths(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
     hourly = _joined_sessions(views, ["user_id", "_hour"], gap_minutes)
     return _joined_sessions(hourly.drop("_hour", "_session"), ["user_id"], gap_minutes).drop("_session")
+
+
+def _medians(values: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``median``, the exact median of each key's ``seconds``, of which each row holds ``n``.
+
+    Values are first counted by the hour.  Only the hours that hold the middle
+    values are put in order, so a very large group is never sorted whole.
+    """
+    hour = F.floor(F.col("seconds") / 3600)
+    counted = store(values.groupBy(key, "seconds", hour.alias("hour")).agg(F.sum("n").alias("n")), "counted-gaps")
+    upto = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(key)
+    hours = counted.groupBy(key, "hour").agg(F.sum("n").alias("n")).select(
+        key, "hour", (F.sum("n").over(upto(key).orderBy("hour")) - F.col("n")).alias("before"), F.sum("n").over(whole).alias("total"), "n"
+    )
+    # With an even number, the two middle values stand at total / 2 and the next place.
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = hours.where((F.col("before") < high) & (F.col("before") + F.col("n") >= low)).drop("n")
+    place = F.col("before") + F.sum("n").over(upto(key, "hour").orderBy("seconds"))
+    placed = counted.join(middle, [key, "hour"]).withColumn("place", place)
+    at = lambda wanted: F.min(F.when(F.col("place") >= wanted, F.col("seconds")))
+    return placed.groupBy(key).agg(((at(low) + at(high)) / 2).alias("median"))
+
+
+def returns_to_a_video(log: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per catalogue video: how often viewers came back to it, and after how long.
+
+    Counts the cleaned log's views with an ``event_ts``.  A view is a return if
+    its viewer has an earlier one of the same video; its gap runs from the latest
+    of those.  Output: video_id, views, returns, returning_viewers and
+    median_gap_sec (null without returns).
+    """
+    views = catalogue_views(clean_log(log).where(F.col("event_ts").isNotNull()), videos)
+    moments = views.groupBy("catalogue_id", "user_id", "event_ts").agg(F.count(F.lit(1)).alias("n"))
+    before = F.lag("event_ts").over(Window.partitionBy("catalogue_id", "user_id").orderBy("event_ts"))
+    micros = lambda ts: F.unix_micros(ts.cast("timestamp"))
+    with_gaps = store(
+        moments.select("catalogue_id", "user_id", "n", ((micros(F.col("event_ts")) - micros(before)) / 1_000_000).alias("seconds")), "returns"
+    )
+    back = F.col("seconds").isNotNull()
+    per_viewer = with_gaps.groupBy("catalogue_id", "user_id").agg(F.sum("n").alias("views"), F.sum(F.when(back, F.col("n")).otherwise(0)).alias("returns"))
+    counts = per_viewer.groupBy("catalogue_id").agg(
+        F.sum("views").alias("views"), F.sum("returns").alias("returns"), F.count_if(F.col("returns") > 0).alias("returning_viewers")
+    )
+    return counts.join(_medians(with_gaps.where(back), "catalogue_id"), "catalogue_id", "left").select(
+        F.col("catalogue_id").alias("video_id"), "views", "returns", "returning_viewers", F.col("median").alias("median_gap_sec")
+    )
+
+
+def _before(rows: DataFrame, value: Column) -> DataFrame:
+    """``rows`` with ``before``: the value of the viewer's row before, by time and record.
+
+    Rows look back within their hour.  Its first one takes the last of the
+    viewer's hour before, so a very active viewer is spread over many groups.
+    """
+    order = ["event_ts", "log_id"]
+    hours = rows.groupBy("user_id", "hour").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    earlier = hours.select("user_id", "hour", F.lag("_last").over(Window.partitionBy("user_id").orderBy("hour")).alias("_earlier"))
+    within = F.lag(value).over(Window.partitionBy("user_id", "hour").orderBy(*order))
+    return rows.withColumn("_within", within).join(earlier, ["user_id", "hour"]).withColumn(
+        "before", F.coalesce("_within", "_earlier")
+    ).drop("_within", "_earlier")
+
+
+def _video_changes(views: DataFrame, gap_minutes: int) -> DataFrame:
+    """Views that start a session or go on to another video, with their session and the view before.
+
+    Output: log_id, user_id, session (its first moment), video, and ``came_from``
+    (log_id and video), null at a session's start.
+    """
+    rows = views.select("log_id", "user_id", "event_ts", hour_start("event_ts").alias("hour"), F.col("catalogue_id").alias("video"))
+    seen = _before(rows, F.struct("event_ts", "video"))
+    starts = F.col("before").isNull() | (F.col("event_ts") - F.col("before.event_ts") > F.make_dt_interval(mins=F.lit(gap_minutes)))
+    changes = store(
+        seen.withColumn("start", F.when(starts, F.col("event_ts"))).where(F.col("start").isNotNull() | (F.col("video") != F.col("before.video"))).drop("before"),
+        "video-changes",
+    )
+    # A session's start is the latest one up to the view; first within the hour, then from earlier hours.
+    hours = changes.groupBy("user_id", "hour").agg(F.max("start").alias("_start"))
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("user_id", "hour", F.max("_start").over(earlier).alias("_carried"))
+    so_far = F.max("start").over(Window.partitionBy("user_id", "hour").orderBy("event_ts", "log_id").rowsBetween(Window.unboundedPreceding, 0))
+    in_session = changes.withColumn("_session", so_far).join(carried, ["user_id", "hour"]).withColumn("session", F.coalesce("_session", "_carried"))
+    linked = _before(in_session, F.struct("log_id", "video"))
+    return linked.select("log_id", "user_id", "session", "video", F.when(F.col("start").isNull(), F.col("before")).alias("came_from"))
+
+
+def viewing_paths(log: DataFrame, videos: DataFrame, gap_minutes: int = 30, least_share: float = 0.0001, least_sessions: int = 2) -> DataFrame:
+    """Paths from video to video that viewers often take within a session.
+
+    Counts the cleaned log's views of catalogue videos with an ``event_ts``; a
+    pause of more than ``gap_minutes`` ends a session, and neighbouring views of
+    one video count as one.  Output: path (catalogue ids), sessions that hold it,
+    and share, their part of all sessions with a path.
+
+    A path can only be frequent if its beginning and its end are, so paths grow
+    by one video at a time from the places where both were found.
+    """
+    views = catalogue_views(clean_log(log).where(F.col("event_ts").isNotNull()), videos)
+    steps = store(_video_changes(views, gap_minutes).where(F.col("came_from").isNotNull()), "video-steps")
+    session = ["user_id", "session"]
+    total = steps.select(*session).distinct().count()
+    needed = max(least_sessions, least_share * total)
+    places = steps.select("log_id", F.col("came_from.log_id").alias("from_id"), *session, F.array("came_from.video", "video").alias("path"))
+    found = None
+    while True:
+        counts = places.select("path", *session).distinct().groupBy("path").agg(F.count(F.lit(1)).alias("sessions"))
+        frequent = store(counts.where(F.col("sessions") >= needed), "frequent-paths")
+        found = frequent if found is None else found.unionByName(frequent)
+        if frequent.isEmpty():
+            return found.withColumn("share", F.col("sessions") / F.lit(total))
+        kept = store(places.join(frequent, "path", "left_semi"), "path-places")
+        # A path that ends at a view follows on the one that ends at the view before.
+        first = kept.select(F.col("log_id").alias("from_id"), F.col("path").alias("_first"))
+        places = kept.join(first, "from_id").select(
+            "log_id", "from_id", *session, F.concat("_first", F.array(F.element_at("path", -1))).alias("path")
+        )

@@ -19,17 +19,17 @@ from pyspark.sql import functions as F
 from watchlens.functions import engagement_score
 from watchlens.models import prediction, recommend, segments
 from watchlens.operators import aggregates as agg
-from watchlens.operators import catalogue, cleaning, distributions, patterns, ranking, reshape, sketches
+from watchlens.operators import audience, catalogue, cleaning, distributions, patterns, ranking, reshape, shifts, sketches
 from watchlens.operators import enrich as enrichment
 from watchlens.operators.enrich import enrich, with_features
-from watchlens.operators.experiments import assignment_conflicts, variant_summary, welch_t_test
+from watchlens.operators.experiments import assignment_conflicts, early_stopping, variant_summary, welch_t_test
 from watchlens.operators import filters
 from watchlens.operators.filters import filter_user
 from watchlens.operators import validation
 from watchlens.plans import exports, incremental, ingest
 from watchlens.plans import report as report_plan
 from watchlens.plans.upload_reports import upload_reports
-from watchlens.session import new_work_path
+from watchlens.session import new_work_path, store
 from watchlens.sources import uploads
 from watchlens.streaming import jobs as streaming
 from watchlens.sources.tables import read_table, read_view_log
@@ -413,6 +413,44 @@ def session_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     return patterns.session_lengths(_log(spark, base_dir))
 
 
+def returns_to_a_video(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalogue video: how often viewers come back to it and after how long."""
+    return patterns.returns_to_a_video(*_views_and_videos(spark, base_dir))
+
+
+def viewing_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paths from video to video that viewers often take within a session."""
+    return patterns.viewing_paths(*_views_and_videos(spark, base_dir))
+
+
+def engagement_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dates on which a catalogue video's engagement moved to another level and stayed there."""
+    return shifts.engagement_shifts(*_views_and_videos(spark, base_dir))
+
+
+# --- audiences ------------------------------------------------------------------
+
+
+def related_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalogue video: the five others whose audiences overlap most with its own."""
+    return audience.related_videos(*_views_and_videos(spark, base_dir))
+
+
+def peak_concurrent_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date: the most viewers watching at the same moment, and when."""
+    return audience.peak_concurrent_viewers(_log(spark, base_dir))
+
+
+def rolling_active_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Viewers active in the last 7 and 28 days of every date, from stored daily summaries."""
+    return audience.rolling_active_viewers(store(audience.daily_audiences(_log(spark, base_dir)), "daily-audiences"))
+
+
+def viewer_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long viewers of the first quarter of 2024 stay before they leave for good."""
+    return audience.viewer_survival(_log(spark, base_dir), "2024-01-01", "2024-03-31")
+
+
 # --- sketches -------------------------------------------------------------------
 
 
@@ -457,6 +495,11 @@ def ab_assignment_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return assignment_conflicts(read_table(spark, base_dir, "ab_assignments"))
 
 
+def experiment_early_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every experiment's state on each of its dates, and whether it may stop early."""
+    return early_stopping(*_ab_tables(spark, base_dir))
+
+
 # --- the dashboard report -------------------------------------------------------
 
 
