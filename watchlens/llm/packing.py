@@ -59,7 +59,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id:
 
 
 def _bundled(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Number the stored rows' units: a piece, or a run of very short ones that stay together.
+    """Number the units of stored rows (``_row`` and ``length``): a piece, or a run of very short ones that stay together.
 
     ``_row`` counts up within each partition of the rows as they were stored.
     Runs keep the rounds few however short the documents are.
@@ -72,7 +72,7 @@ def _bundled(pieces: DataFrame, capacity: int) -> DataFrame:
         pieces.withColumn("_part", part).withColumn("_sum", sum_before)
         .withColumn("_unit", F.when(short, -1 - F.shiftleft("_part", 33) - run).otherwise(F.col("_row")))
         .withColumn("_within", F.col("_sum") - F.min("_sum").over(Window.partitionBy("_part", "_unit")))
-        .drop("_row", "_part", "_sum")
+        .select("_row", "length", "_unit", "_within")
     )
 
 
@@ -128,9 +128,10 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     the capacity need; more are opened only when nothing fits any more.
     """
     spark = pieces.sparkSession
-    pieces = store(_bundled(store(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces"), capacity), "units")
+    pieces = store(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    bundled = store(_bundled(pieces.select("_row", "length"), capacity), "units")
     units = store(
-        pieces.groupBy("_unit").agg(F.sum("length").cast("int").alias("size"))
+        bundled.groupBy("_unit").agg(F.sum("length").cast("int").alias("size"))
         .select(F.lit(UNIT).alias("kind"), F.col("_unit").alias("id"), "size"),
         "units",
     )
@@ -159,9 +160,8 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         # With one task, or after a round without a match, nothing left fits a gap.
         fresh = ceil(tokens_left / capacity) if tasks == 1 or n_left == n_units or not n_gaps else 0
         n_units, turn = n_left, turn + 1
-    return (
-        pieces.join(places, "_unit")
-        .withColumn("sequence_id", F.col("_sequence"))
-        .withColumn("offset", F.col("_at") + F.col("_within"))
-        .drop("_unit", "_within", "_sequence", "_at")
+    # Token ids move once, to meet their places.
+    placed = bundled.join(places, "_unit").select(
+        "_row", F.col("_sequence").alias("sequence_id"), (F.col("_at") + F.col("_within")).alias("offset")
     )
+    return pieces.join(placed, "_row").drop("_row")
