@@ -83,6 +83,12 @@ def test_repeated_rows_are_taken_each_within_its_own_limit(spark):
     assert sum(len(r.text.split()) for r in mixing.mixed_documents(docs, mixed).collect()) == total
 
 
+def test_slots_and_blocks_are_not_broadcast(table_docs):
+    _, mixed = mixing.mix(table_docs)
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=merge)" in plan or "leftHint=(strategy=merge)" in plan
+
+
 def test_targets_reshare_what_small_sources_cannot_give():
     assert mixing.targets([100, 100, 100]) == pytest.approx([200, 500 / 3, 250 / 3])
     assert mixing.targets([]) == [] and mixing.targets([0, 10]) == pytest.approx([0, 15])

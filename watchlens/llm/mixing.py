@@ -191,7 +191,8 @@ def mix(
         plan.append(pd.DataFrame({"shard": shard, "source_no": at, "first": first[at], "n": counts[at], "blocks": blocks[at]}))
         first = first + counts
     plan = pd.concat(plan) if plan else pd.DataFrame({c: [] for c in ("shard", "source_no", "first", "n", "blocks")}, dtype="int64")
-    mixed = _slots(plan, spark, seed).join(runs, ["source_no", "block"])
+    # Slots and runs both grow with the documents, and Spark takes either for smaller than it is.
+    mixed = _slots(plan, spark, seed).join(runs.hint("shuffle_merge"), ["source_no", "block"])
     return sizes, mixed.select("shard", "turn", "block", "row", "doc_id", "content", "first_word", "n_words")
 
 
