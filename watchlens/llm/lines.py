@@ -30,9 +30,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
 
     Adds ``n_lines`` (lines before the removal) and ``n_dropped``.  Every
     other column passes through.  A null text is one empty line and stays
-    null; a text that loses all its lines becomes empty.  ``doc_id`` names a
-    document: exact repeats of a row count once and are treated alike, and
-    rows without an id keep all their lines.
+    null; a text that loses all its lines becomes empty.  Rows with one
+    ``doc_id`` count as one document, but each loses its own lines only; rows
+    without an id keep all their lines.
 
     Only line hashes and positions are shuffled, counts are combined before
     the shuffle, and each text moves once, to meet the positions it loses.
@@ -40,6 +40,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     hashed = store(
         docs.select(
             F.col("doc_id").alias("_doc"),
+            F.xxhash64("text").alias("_text"),
             F.transform(_lines(F.col("text")), lambda x: _key_hash(x, min_chars)).alias("_keys"),
         )
         .where(F.col("_doc").isNotNull() & F.exists("_keys", lambda k: k.isNotNull())),
@@ -54,17 +55,17 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         .select("_key", "_keeper")
     )
     lost = (
-        hashed.select("_doc", F.posexplode("_keys").alias("_pos", "_key"))
+        hashed.select("_doc", "_text", F.posexplode("_keys").alias("_pos", "_key"))
         .where(F.col("_key").isNotNull())
         .join(shared, "_key")
         .where(F.col("_doc") != F.col("_keeper"))
-        .groupBy("_doc")
+        .groupBy("_doc", "_text")
         .agg(F.collect_set("_pos").alias("_lost"))
     )
     lines = _lines(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lost"))
     return (
-        docs.join(lost, docs["doc_id"] == lost["_doc"], "left")
+        docs.join(lost, (docs["doc_id"] == lost["_doc"]) & (F.xxhash64(docs["text"]) == lost["_text"]), "left")
         .withColumn("n_lines", F.size(lines).cast("bigint"))
         .withColumn("n_dropped", F.coalesce(F.size("_lost"), F.lit(0)).cast("bigint"))
         .withColumn(
@@ -73,5 +74,5 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
                 F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
             ),
         )
-        .drop("_doc", "_lost")
+        .drop("_doc", "_text", "_lost")
     )
