@@ -65,3 +65,9 @@ def test_cells_cut_into_blocks_lose_no_link(chained, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 600)
     monkeypatch.setattr(jaccard, "PIVOTS", 2)
     assert _found(chained) == expected
+
+
+def test_rows_without_an_id_stay(spark):
+    rows = [(1, "one two three four five six"), (None, "one two three four five six"), (None, None)]
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 2, 1), (None, 0, None), (None, 2, None)]

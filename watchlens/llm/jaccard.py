@@ -229,7 +229,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     The component is the smallest id reachable by links, the document's own
     included.  A-Z count as a-z.  A text of one to four words has its whole
     sequence as one shingle; a null, empty or blank text has none and no link.
-    Exact repeats of a row give equal results, once each.
+    Exact repeats of a row give equal results, once each.  A row without
+    ``doc_id`` links with nothing and has no component.
     Documents already connected are not compared again, so the number of a
     document's links is not known.
     """
@@ -249,6 +250,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = classes.join(linked, "class", "left").select(
         "signature", F.coalesce("component", "class").alias("component_id")
     )
+    nameless = shingle_sets(docs.where(F.col("doc_id").isNull()), below=0).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")
+    )
     return sets.select("doc_id", F.col("n").alias("n_shingles"), "signature").join(named, "signature", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    ).unionByName(nameless)
