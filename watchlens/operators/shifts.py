@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from watchlens.functions import engagement_score
 from watchlens.operators.catalogue import catalogue_views
 from watchlens.operators.cleaning import clean_log
+from watchlens.session import spread
 
 LEAST_DATES = 7
 
@@ -30,16 +31,22 @@ def best_periods(n: np.ndarray, total: np.ndarray, squares: np.ndarray, least: i
     if len(n) < 2 * least or spread <= 0:
         return [0]
     penalty = 2 * spread / (count - 1) * log(count)
+    # The cost of a period from each date (row) up to another (column).
+    own = sums[:, None, :] - sums[:, :, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        costs = own[2] - own[1] ** 2 / own[0] + penalty
     # The least cost up to each date, its number of periods and the last one's start.
-    best = [(-penalty, 0, 0)] + [(np.inf, 0, 0)] * len(n)
+    best, periods, last = np.full(len(n) + 1, np.inf), np.zeros(len(n) + 1, int), np.zeros(len(n) + 1, int)
+    best[0] = -penalty
     for end in range(least, len(n) + 1):
-        starts = np.array([0, *range(least, end - least + 1)])
-        own = sums[:, end, None] - sums[:, starts]
-        costs = own[2] - own[1] ** 2 / own[0] + penalty + np.array([best[s][0] for s in starts])
-        best[end] = min((cost, best[s][1] + 1, s) for cost, s in zip(costs.tolist(), starts.tolist()))
+        totals = best[:end - least + 1] + costs[:end - least + 1, end]
+        best[end] = totals.min()
+        ties = np.flatnonzero(totals == best[end])
+        last[end] = ties[periods[ties].argmin()]
+        periods[end] = periods[last[end]] + 1
     found, at = [], len(n)
     while at:
-        at = best[at][2]
+        at = int(last[at])
         found.append(at)
     return found[::-1]
 
@@ -79,4 +86,4 @@ def engagement_shifts(log: DataFrame, videos: DataFrame, longest_sec: int = 8640
         ).alias("day"),
     )
     days = moved.groupBy("catalogue_id").agg(F.min("middle").alias("middle"), F.array_sort(F.collect_list("day")).alias("days"))
-    return days.mapInArrow(_shifts, "video_id string, shift_date date, avg_before double, avg_after double")
+    return spread(days).mapInArrow(_shifts, "video_id string, shift_date date, avg_before double, avg_after double")

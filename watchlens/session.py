@@ -87,6 +87,15 @@ def store(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly to as many tasks as the session gives a shuffle.
+
+    For few small rows that each stand for much work, which adaptive execution
+    would put into one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_counted(tables: dict[str, DataFrame], write: Callable[[str, DataFrame], None], at_once: int = 4) -> dict[str, int]:
     """Write each table with ``write(name, df)``, a few at a time, and return their numbers of rows.
 
