@@ -11,10 +11,10 @@ from __future__ import annotations
 import numpy as np
 
 WIDTH = 16  # of the attention layer
-MIXTURES = 64  # distributions over the vocabulary
+MIXTURES = 32  # distributions over the vocabulary
 CONTEXT = 8  # tokens that a window repeats from the one before
 WINDOW = 32  # tokens scored with one window, after its context
-SUMS = 5 * MIXTURES  # numbers that each type's learning from all texts needs
+SUMS = 3 * MIXTURES  # numbers that each type's learning from all texts needs
 MASKED = np.float32(-1e9)
 TABLES = ("embed", "direct", "before")  # parameters with a row for each token type
 
@@ -106,18 +106,17 @@ class Model:
 
         ``finer`` has the rows of the same tokens where these tell more types apart than the model does.
         A row holds the type's expected counts in the distributions, then, for
-        the tokens that follow it and those one further, how much of each
-        distribution they turned out to need and how much was foreseen.
+        the tokens that follow it, how much of each distribution they turned out
+        to need and how much was foreseen.
         """
         mixture = self.forward(windows[:, :-1])[-1][:, CONTEXT:][real]
         if not len(mixture):
             return
         share = mixture * self.words[windows[:, CONTEXT + 1:][real]]
         finer = windows if finer is None else finer
-        token, last, before = (finer[:, CONTEXT + 1 - i:finer.shape[1] - i][real] for i in range(3))
+        token, last = (finer[:, CONTEXT + 1 - i:finer.shape[1] - i][real] for i in range(2))
         share /= share.sum(-1, keepdims=True)
-        both = np.hstack([share, mixture])
-        for ids, values, first in ((token, share, 0), (last, both, MIXTURES), (before, both, 3 * MIXTURES)):
+        for ids, values, first in ((token, share, 0), (last, np.hstack([share, mixture]), MIXTURES)):
             rows, total = _row_sums(ids, values)
             sums[rows, first:first + total.shape[1]] += total
 
@@ -130,13 +129,11 @@ class Model:
     def learn(self, sums: np.ndarray) -> None:
         """One step of expectation maximization from the ``sums`` of all texts.
 
-        Distributions become the expected counts.  The two latest tokens'
-        weights move by iterative scaling, half of the log ratio each, so the
-        texts do not get less likely but for the smoothing.
+        Distributions become the expected counts.  The latest token's weights
+        move by half of the log ratio of what was needed to what was foreseen.
         """
-        counts, *ratios = np.split(sums, [MIXTURES, 2 * MIXTURES, 3 * MIXTURES, 4 * MIXTURES], axis=1)
-        for name, needed, foreseen in (("direct", *ratios[:2]), ("before", *ratios[2:])):
-            self.weights[name] += np.log((needed + 1) / (foreseen + 1)) / 2
+        counts, needed, foreseen = np.split(sums, 3, axis=1)
+        self.weights["direct"] += np.log((needed + 1) / (foreseen + 1)) / 2
         total = counts.sum(1) + 0.5
         self.unigram = (total / total.sum()).astype(np.float32)
         self.set_words(counts + 200 * self.unigram[:, None])

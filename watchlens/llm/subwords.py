@@ -18,7 +18,7 @@ import regex
 from watchlens.llm.words import Words, find_words, hash_words
 
 # Distinct words remembered by a worker process; beyond it, it starts afresh.
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 
 
 class WordEncoder:
