@@ -80,10 +80,10 @@ def store(df: DataFrame, name: str = "table") -> DataFrame:
     Used for intermediate tables that several later steps read: each reader
     prunes columns and pushes filters into the stored files, Spark knows their
     size in bytes when it chooses a join, and a lost executor does not force a
-    recomputation from the source tables.
+    recomputation from the source tables.  Zstandard keeps the shared folder small.
     """
     path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
