@@ -2,9 +2,9 @@
 
 A passage that repeats a notice compresses to almost nothing once the
 compressor has the notice as its dictionary.  Passages with a word that every
-notice uses are compressed alone and with each notice; the notices that save
-most are then compared word by word, and the best within a few words is
-confirmed, unless one of these words tells licences or their versions apart.
+notice uses are compressed alone and with each notice whose words they have;
+the notices are then compared word by word, those that save most first, and the
+best within a few words is confirmed, unless one of these words tells licences or their versions apart.
 SPDX lines and one-line wordings such as "distributed under the MIT License" are
 too short for that and are read by their grammar.
 """
@@ -54,6 +54,8 @@ transmit the Software, and to prepare derivative works of the Software"""
 UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
+ONLY_2 = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+Public License version 2 as published by the Free Software Foundation."""
 ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
 alter it and redistribute it freely, subject to the following restrictions:"""
 
@@ -71,6 +73,8 @@ NOTICES = (
     ("GPL-3.0", GPL),
     ("GPL-1.0", GPL.replace("version 3", "version 1")),
     ("GPL-2.0", GPL.replace("version 3", "version 2")),
+    ("GPL-2.0", ONLY_2),
+    ("GPL-3.0", ONLY_2.replace("version 2", "version 3")),
     ("LGPL-2.0", GPL.replace("General", "Library General").replace("version 3", "version 2")),
     ("LGPL-2.1", LGPL.replace("version 3", "version 2.1")),
     ("LGPL-3.0", LGPL),
@@ -80,6 +84,13 @@ NOTICES = (
     ("BSL-1.0", BOOST),
     ("Unlicense", UNLICENSE),
     ("Zlib", ZLIB),
+    # Titles of the licences' own texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -89,12 +100,10 @@ NOTICES = (
 CUE = r"(?i)licen[sc]e|permission|redistribut|unencumbered"
 # A passage is confirmed if at most this share of the notice's words differs.
 MAX_DIFFERENT = 0.1
-# Notices compared word by word; more than the GNU licences' notices, which differ in one or two words.
-RANKED = 8
-# Differences that make another licence or version of a notice.
-TELLING = re.compile(r"[+-](?:v?\d{1,2}(?:\.\d+)*|.*-\d{1,2}\.\d+|affero|lesser|sharealike|noncommercial|noderiv\w*|by-.*)")
+# Differences that make another licence or version of a notice, or deny it.
+TELLING = re.compile(r"[+](?:not|never)|[+-](?:v?\d{1,2}(?:\.\d+)*|.*-\d{1,2}\.\d+|affero|lesser|sharealike|noncommercial|noderiv\w*|by-.*)")
 # One-line wordings: what leads to a licence's name, and the names.
-LEAD = r"(?:licen[sc]ed|released|distributed|published|provided|available|covered)\s+(?:under|by)\s+"
+LEAD = r"(?<!not )(?<!never )(?:licen[sc]ed|released|distributed|published|available|covered)\s+under\s+"
 _TERMS = r"(?:the\s+)?(?:terms\s+(?:and\s+conditions\s+)?of\s+)?(?:the\s+)?"
 _VERSION = r"(?:[\s,(-]*(?:version\s+|v\.?\s*)?(?P<version>\d(?:\.\d)?)(?![\w-]))?"
 NAMES = {
@@ -106,8 +115,9 @@ NAMES = {
     "BSL": r"boost\s+software\s+licen[sc]e" + _VERSION,
     "CC-": r"(?:a\s+)?(?:creative\s+commons\s+|cc[\s-]+)(?P<terms>by(?:-(?:nc|nd|sa))*)" + _VERSION,
     "CC0": r"(?:creative\s+commons\s+)?cc0" + _VERSION,
-    "MIT": r"mit\b", "ISC": r"isc\b", "Unlicense": r"unlicense\b", "Zlib": r"zlib\b",
-    "BSD": r"(?:(?:new|simplified|modified|revised|[234][\s-]clause)\s+)?bsd\b",
+    # These names mean other things too.
+    **{name: name.lower() + r"\s+licen[sc]e" for name in ("MIT", "ISC", "Zlib")}, "Unlicense": r"unlicense\b",
+    "BSD": r"(?:(?:new|simplified|modified|revised|[234][\s-]clause)\s+)?bsd(?:[\s-]+[234][\s-]clause)?\s+licen[sc]e",
 }
 _SHORT = re.compile("(?i)" + r"\b" + LEAD + _TERMS + "(?:" + "|".join(
     f"(?P<n{i}>{re.sub('[(][?]P<([^>]*)>', lambda m, i=i: f'(?P<{m[1]}{i}>', name)})" for i, name in enumerate(NAMES.values())
@@ -141,14 +151,15 @@ def _notices() -> tuple[Notice, ...]:
 
 
 def _differences(notice: list[str], passage: list[str]) -> list[str]:
-    """Words missing from the notice (-) or put into it (+); words around it do not count."""
+    """Words missing from the notice (-) or put into it (+); of words around it, only a "not" before it counts."""
     blocks = [b for b in SequenceMatcher(None, notice, passage, autojunk=False).get_matching_blocks() if b.size]
     if not blocks:
         return [f"-{w}" for w in notice]
     kept = {i for b in blocks for i in range(b.a, b.a + b.size)}
     used = {i for b in blocks for i in range(b.b, b.b + b.size)}
+    first = blocks[0].b - (passage[max(blocks[0].b - 1, 0)] in ("not", "never"))
     return [f"-{w}" for i, w in enumerate(notice) if i not in kept] + [
-        f"+{passage[i]}" for i in range(blocks[0].b, blocks[-1].b + blocks[-1].size) if i not in used
+        f"+{passage[i]}" for i in range(max(first, 0), blocks[-1].b + blocks[-1].size) if i not in used
     ]
 
 
@@ -177,11 +188,15 @@ def find_notices(text: str) -> list[tuple[str, int, int, float | None, list[str]
     """
     parts = [m.span() for m in _SENTENCE.finditer(text)]
     cues = [i for i, (a, b) in enumerate(parts) if re.search(CUE, text[a:b])]
-    total = [0, *accumulate(len(_words(text[a:b])) for a, b in parts)]
+    spoken = [_words(text[a:b]) for a, b in parts] if cues else []
+    total, flat = [0, *accumulate(map(len, spoken))], [w for words in spoken for w in words]
     passages: dict[tuple[int, int], set[int]] = {}
     for i, notice in enumerate(_notices()):
-        n = len(notice.words)
+        n, needed = len(notice.words), set(notice.words)
         for cue in cues:
+            # Around the cue must be nearly all words of the notice.
+            if len(needed.difference(flat[max(total[cue] - n, 0):total[cue + 1] + n])) > MAX_DIFFERENT * n:
+                continue
             first = cue
             while first >= 0 and total[cue] - total[first] < n:
                 last = first + 1
@@ -196,7 +211,7 @@ def find_notices(text: str) -> list[tuple[str, int, int, float | None, list[str]
         passage = " ".join(text[start:end].lower().split()).encode()
         alone = len(plain.compress(passage))
         saved = sorted(((1 - len(_notices()[i].compressor.compress(passage)) / alone, i) for i in own), reverse=True)
-        for share, i in saved[:RANKED]:
+        for share, i in saved:
             notice = _notices()[i]
             changes = _differences(notice.words, _words(text[start:end]))
             if len(changes) <= MAX_DIFFERENT * len(notice.words) and not any(map(TELLING.fullmatch, changes)):
