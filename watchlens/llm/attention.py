@@ -20,9 +20,8 @@ TABLES = ("embed", "direct", "before")  # parameters with a row for each token t
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
+    np.exp(np.clip(x, -80, 80, out=x), out=x)
+    x /= (x @ np.ones(x.shape[-1], x.dtype))[..., None]  # faster than sums of short rows
     return x
 
 
@@ -55,24 +54,24 @@ class Model:
     def set_words(self, soft_counts: np.ndarray) -> None:
         self.words = (soft_counts / soft_counts.sum(0)).astype(np.float32)
 
-    def forward(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``ids`` has a window in each row; each position looks at itself and those before it."""
+    def forward(self, ids: np.ndarray, start: int = 0) -> tuple[np.ndarray, ...]:
+        """``ids`` has a window in each row; each position from ``start`` on looks at itself and those before it."""
         w, n = self.weights, ids.shape[1]
         x = w["embed"][ids] + w["place"][:n]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+        q, k, v = x[:, start:] @ w["query"], x @ w["key"], x @ w["value"]
         scores = q @ k.transpose(0, 2, 1)
         scores *= np.float32(WIDTH**-0.5)
-        scores += np.triu(np.full((n, n), MASKED), 1)
+        scores += np.triu(np.full((n, n), MASKED), 1)[start:]
         attention = _softmax(scores)
         read = attention @ v
         logits = read @ w["out"]
-        logits += w["direct"][ids]
-        logits[:, 1:] += w["before"][ids[:, :-1]]
+        logits += w["direct"][ids[:, start:]]
+        logits[:, start == 0:] += w["before"][ids[:, max(start - 1, 0):-1]]
         return x, q, k, v, attention, read, _softmax(logits)
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """log10 of the probability of each row's tokens after the context, given those before them."""
-        mixture = self.forward(windows[:, :-1])[-1][:, CONTEXT:]
+        mixture = self.forward(windows[:, :-1], CONTEXT)[-1]
         return np.log10(np.einsum("blk,blk->bl", mixture, self.words[windows[:, CONTEXT + 1:]]))
 
     def gradients(self, windows: np.ndarray, used: np.ndarray) -> tuple[dict, tuple[np.ndarray, np.ndarray], float]:
@@ -109,7 +108,7 @@ class Model:
         the tokens that follow it, how much of each distribution they turned out
         to need and how much was foreseen.
         """
-        mixture = self.forward(windows[:, :-1])[-1][:, CONTEXT:][real]
+        mixture = self.forward(windows[:, :-1], CONTEXT)[-1][real]
         if not len(mixture):
             return
         share = mixture * self.words[windows[:, CONTEXT + 1:][real]]
