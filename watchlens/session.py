@@ -7,20 +7,26 @@ such folder gets a fresh temporary one, which is what tests run on.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import is_remote
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Where a local session without that setting keeps its work folder; Spark does
 # not allow its own setting to change while a session runs.
 WORK_CONF = "watchlens.work.dir"
 
+# The tables that ``store`` wrote so far within the innermost ``settled`` function.
+_tables_made: ContextVar[list[str] | None] = ContextVar("tables_made", default=None)
+
 # Settings a cluster session should carry for these jobs.  Adaptive execution
 # re-plans joins and coalesces partitions from runtime sizes and splits skewed
 # join partitions; 256 MB input splits and shuffle partitions keep the task
@@ -83,10 +89,50 @@ def store(df: DataFrame, name: str = "table") -> DataFrame:
     recomputation from the source tables.  Zstandard keeps the shared folder small.
     """
     path = new_work_path(df.sparkSession, name)
+    if (made := _tables_made.get()) is not None:
+        made.append(path)
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _delete_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete tables of this run by Hadoop's file system, which knows every kind of shared folder.
+
+    A Spark Connect client cannot reach that file system, so there they stay.
+    """
+    if is_remote():
+        return
+    context = spark.sparkContext
+    for path in paths:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def settled(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``build`` return a stored table, and delete the tables that it stored on the way.
+
+    For functions whose result is small beside their intermediate tables.  These
+    are deleted also when ``build`` fails.  Only tables that ``store`` wrote during the call go.
+    """
+
+    @functools.wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        around, made = _tables_made.get(), []
+        inner = _tables_made.set(made)
+        try:
+            result = store(build(*args, **kwargs), build.__name__.strip("_").replace("_", "-"))
+            kept = made.pop()
+            if around is not None:
+                around.append(kept)
+            return result
+        finally:
+            _tables_made.reset(inner)
+            if made:
+                _delete_tables(SparkSession.active(), made)
+
+    return run
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal rows out evenly to as many tasks as the session gives a shuffle.
 
