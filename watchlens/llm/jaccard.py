@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from watchlens.llm.components import connect
 from watchlens.llm.words import find_words, hash_shingles, hash_words, slices
-from watchlens.session import store
+from watchlens.session import settled, store
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -223,6 +223,7 @@ def _linked(sets: DataFrame) -> DataFrame:
     return connect(first.unionByName(_search(asking.unionByName(asked), ["cell", "block", "part"])))
 
 
+@settled
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
