@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import duck_rows, same_rows
 from watchlens import queries
 from watchlens.sources.tables import read_view_log
-from watchlens.streaming import jobs
+from watchlens.streaming import jobs, trending
 
 SPLIT = [dt.datetime(2024, 1, 20), dt.datetime(2024, 2, 20)]
 
@@ -73,9 +73,9 @@ def test_enriched_append_writes_each_record_once(spark, tmp_path, odd_log, odd_d
 
 def test_replayed_micro_batch_is_not_written_twice(spark, tmp_path):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
-    jobs._write_batch(df, 0, str(tmp_path / "sink"))
-    jobs._write_batch(df, 0, str(tmp_path / "sink"))
-    jobs._write_batch(df, 1, str(tmp_path / "sink"))
+    jobs.write_batch(df, 0, str(tmp_path / "sink"))
+    jobs.write_batch(df, 0, str(tmp_path / "sink"))
+    jobs.write_batch(df, 1, str(tmp_path / "sink"))
     assert spark.read.parquet(str(tmp_path / "sink")).count() == 2
 
 
@@ -106,3 +106,33 @@ def test_a_half_written_batch_is_repaired_on_replay(spark, tmp_path):
     jobs._write_new_records(rows, 0, out)
     jobs._write_new_records(rows.unionByName(spark.createDataFrame([(3, "c")], rows.schema)), 1, out)
     assert sorted((r.log_id, r.batch_id) for r in spark.read.parquet(out).collect()) == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_trending_lists_survive_restart_and_late_records(spark, tmp_path, odd_log, odd_dir):
+    videos = spark.read.parquet(f"{odd_dir}/videos.parquet")
+    out = run_in_two_goes(spark, odd_log, tmp_path, lambda stream, out, ckpt: trending.start_trending(stream, videos, out, ckpt))
+    got = [tuple(r) for r in trending.read_trending(spark, out, "2024-01-08", "2024-03-31").collect()]
+    _, want = duck_rows(odd_dir, queries.reference_sql()["streaming_trending_videos"])
+    assert want and same_rows(got, want) is None
+
+
+def test_late_viewers_can_empty_a_list(spark, tmp_path):
+    # Made-up viewers: one on the 9th, then seven who turn out to have come on the 8th, and a replay.
+    out, day = str(tmp_path / "trending"), lambda d: dt.date(2024, 1, d)
+    batches = [[(day(9), "A", 1)], [(day(8), "A", u) for u in range(7)], [(day(9), "A", 1)]]
+    read = lambda: [tuple(r) for r in trending.read_trending(spark, out, day(1), day(31)).orderBy("watch_date").collect()]
+    seen = []
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):
+            trending._revise(spark.createDataFrame(rows, "watch_date date, video_id string, user_id bigint"), batch_id, out, 10)
+        seen.append(read())
+    assert seen[0] == [(day(9), 1, "A", 1, 0.0)]
+    assert seen[1] == seen[2] == [(day(8), 1, "A", 7, 0.0)]
+
+
+def test_an_unreadable_sink_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "sink" / "batch_id=0").mkdir(parents=True)
+    (tmp_path / "sink" / "batch_id=0" / "part.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception, match="part.parquet"):
+        jobs.stored_batches(spark, str(tmp_path / "sink"), "log_id bigint").collect()
+    assert jobs.stored_batches(spark, str(tmp_path / "none"), "log_id bigint").collect() == []

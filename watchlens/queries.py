@@ -32,6 +32,7 @@ from watchlens.plans.upload_reports import upload_reports
 from watchlens.session import new_work_path, store
 from watchlens.sources import uploads
 from watchlens.streaming import jobs as streaming
+from watchlens.streaming import trending
 from watchlens.sources.tables import read_table, read_view_log
 
 # Parameters of the drill-down views.
@@ -651,6 +652,14 @@ def streaming_enriched_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming.read_enriched(spark, out)
 
 
+def streaming_trending_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten trending videos a day from 8 January to the end of March 2024, kept current from the record stream."""
+    folder = new_work_path(spark, "stream-trending")
+    videos = read_table(spark, base_dir, "videos")
+    _run(trending.start_trending(_stream(spark, base_dir), videos, f"{folder}/out", f"{folder}/checkpoint"))
+    return trending.read_trending(spark, f"{folder}/out", "2024-01-08", "2024-03-31")
+
+
 # --- models ---------------------------------------------------------------------
 
 

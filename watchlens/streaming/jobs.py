@@ -51,7 +51,7 @@ def view_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _write_batch(df: DataFrame, batch_id: int, folder: str) -> None:
+def write_batch(df: DataFrame, batch_id: int, folder: str) -> None:
     """Write a micro-batch's rows as ``batch_id=N`` under ``folder``.
 
     A micro-batch replayed after a failure replaces whatever the first try
@@ -60,6 +60,21 @@ def _write_batch(df: DataFrame, batch_id: int, folder: str) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
+def stored_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What all micro-batches wrote under ``folder``, with their ``batch_id``; no rows before the first one.
+
+    Any other failure to read the table is raised: taken for an empty table, it
+    would let records in again.
+    """
+    columns = f"{schema}, batch_id bigint"
+    try:
+        return spark.read.schema(columns).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)
+
+
 def _write_new_records(df: DataFrame, batch_id: int, folder: str) -> None:
     """Write the micro-batch's records whose log_id no other batch in ``folder`` holds.
 
@@ -67,15 +82,12 @@ def _write_new_records(df: DataFrame, batch_id: int, folder: str) -> None:
     stored ids are read only within the batch's id range.
     """
     fresh = df.dropDuplicates(["log_id"])
-    try:
-        stored = df.sparkSession.read.parquet(folder).where(F.col("batch_id") != batch_id).select("log_id")
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        lo, hi = df.agg(F.min("log_id"), F.max("log_id")).first()
-        if lo is not None:
-            fresh = fresh.join(stored.where(F.col("log_id").between(lo, hi)), "log_id", "left_anti")
-    _write_batch(fresh, batch_id, folder)
+    lo, hi = df.agg(F.min("log_id"), F.max("log_id")).first()
+    if lo is not None:
+        stored = stored_batches(df.sparkSession, folder, "log_id bigint")
+        others = stored.where((F.col("batch_id") != batch_id) & F.col("log_id").between(lo, hi))
+        fresh = fresh.join(others.select("log_id"), "log_id", "left_anti")
+    write_batch(fresh, batch_id, folder)
 
 
 # --- daily trends ---------------------------------------------------------------
@@ -91,7 +103,7 @@ def start_daily_trends(stream: DataFrame, out: str, checkpoint: str, trigger: di
     sums = trend_sums(stream)
     return (
         sums.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, out))
+        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -100,13 +112,8 @@ def start_daily_trends(stream: DataFrame, out: str, checkpoint: str, trigger: di
 
 def read_daily_trends(spark: SparkSession, out: str) -> DataFrame:
     """watch_date, views and the three means from the latest totals per date."""
-    try:
-        rows = spark.read.parquet(out)
-    except AnalysisException:
-        return trends_from_sums(spark.createDataFrame([], "watch_date DATE, views BIGINT, sum_watch BIGINT, "
-                                                      "n_watch BIGINT, sum_skip BIGINT, n_skip BIGINT, "
-                                                      "sum_eng BIGINT, n_eng BIGINT"))
     cols = ["views", "sum_watch", "n_watch", "sum_skip", "n_skip", "sum_eng", "n_eng"]
+    rows = stored_batches(spark, out, "watch_date date, " + ", ".join(f"{c} bigint" for c in cols))
     latest = rows.groupBy("watch_date").agg(*[F.max_by(c, "batch_id").alias(c) for c in cols])
     return trends_from_sums(latest)
 
@@ -147,10 +154,7 @@ def start_hourly_views(stream: DataFrame, out: str, checkpoint: str, trigger: di
 
 def read_hourly_views(spark: SparkSession, out: str) -> DataFrame:
     """video_id, window_start and views: the stored records counted per key."""
-    try:
-        rows = spark.read.parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], "video_id STRING, window_start TIMESTAMP_NTZ, views BIGINT")
+    rows = stored_batches(spark, out, "log_id bigint, video_id string, window_start timestamp_ntz")
     return rows.groupBy("video_id", "window_start").agg(F.count(F.lit(1)).alias("views"))
 
 
