@@ -113,9 +113,14 @@ def build_report_one_pass(en: DataFrame, k: int = 5, n: int = 5) -> Report:
             F.avg("replay_score").alias("avg_replay"),
         ],
     )
+    return report_of_groups(parts, preview(en, n), k)
+
+
+def report_of_groups(parts: dict[str, DataFrame], first_rows: DataFrame, k: int = 5) -> Report:
+    """The eight tables from the means by video, user, watch cell, skip cell and date, and the preview's rows."""
     videos, users, watch = parts["video"], parts["user"], parts["watch_cell"]
     return Report(
-        preview=preview(en, n),
+        preview=first_rows,
         top_videos=ranking.top_k(
             videos.select("video_id", "avg_watch", "min_watch", "max_watch"), "avg_watch", ["video_id"], k
         ),

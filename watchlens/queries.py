@@ -26,7 +26,7 @@ from watchlens.operators.experiments import assignment_conflicts, early_stopping
 from watchlens.operators import filters
 from watchlens.operators.filters import filter_user
 from watchlens.operators import validation
-from watchlens.plans import exports, incremental, ingest
+from watchlens.plans import dashboard, exports, incremental, ingest
 from watchlens.plans import report as report_plan
 from watchlens.plans.upload_reports import upload_reports
 from watchlens.session import new_work_path, store
@@ -612,6 +612,12 @@ def merge_views_by_log_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.run_merge_by_log_id(spark, _log(spark, base_dir), folder)
 
 
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The heatmap cells of a dashboard that takes in records as they arrive, each view once."""
+    folder = new_work_path(spark, "dashboard")
+    return dashboard.refresh_dashboard(spark, _log(spark, base_dir), folder).cells()
+
+
 # --- streams --------------------------------------------------------------------
 
 # Records received before this instant form the stored baseline of the
