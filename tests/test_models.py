@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from watchlens import queries
@@ -35,6 +36,13 @@ def test_return_prediction_auc(spark, base):
     assert auc >= 0.70
 
 
+def test_return_prediction_after_an_observation(spark, tiny_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    assert queries.retention_prediction(spark, tiny_dir).where("p_return BETWEEN 0 AND 1").count() > 0
+
+
 def test_engagement_prediction_beats_the_constant(spark, base):
     log = read_view_log(spark, base)
     eng = engagement_score()

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from watchlens.functions import engagement_score
 from watchlens.models.features import FEATURES, active_between, history_features
-from watchlens.session import store
+from watchlens.session import new_work_path, store
 
 
 def _month_after(d: dt.date) -> dt.date:
@@ -49,6 +49,17 @@ def _assembler() -> list:
     ]
 
 
+def _without_summary(model: PipelineModel, df: DataFrame) -> PipelineModel:
+    """The fitted ``model`` saved and loaded again, which leaves out its training summary.
+
+    A logistic model's summary holds the session, which cannot be sent to tasks
+    once the session has observed a metric.
+    """
+    path = new_work_path(df.sparkSession, "return-model")
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def return_probability(
     log: DataFrame,
     score_cutoff: str | dt.date = "2024-03-01",
@@ -76,7 +87,7 @@ def return_probability(
     score_start = (score_cutoff - dt.timedelta(days=1)).replace(day=1)
     scored_users = active_between(log, score_start, score_cutoff)
     scored = _features(log, score_cutoff).join(scored_users, "user_id", "left_semi")
-    return model.transform(scored).select(
+    return _without_summary(model, scored).transform(scored).select(
         "user_id", vector_to_array("probability")[1].alias("p_return")
     )
 
