@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Observation
@@ -119,3 +120,21 @@ def test_recommendation_top_k_is_exact_for_light_and_heavy_viewers(spark, tiny_d
         return sorted((r["user_id"], r["rank"], r["video_id"], round(r["score"], 5)) for r in rows)
 
     assert table(everyone_heavy) == table(bounded)
+
+
+def test_best_unwatched_equals_scoring_everything(monkeypatch):
+    from watchlens.models import recommend
+
+    monkeypatch.setattr(recommend, "SCORED_USERS", 7)
+    monkeypatch.setattr(recommend, "SCORED_VIDEOS", 16)
+    random = np.random.default_rng(3)
+    # Made-up factors of small whole numbers, so that many scores are equal.
+    users, videos = (random.integers(-2, 3, (n, 4)).astype(np.float32) for n in (30, 90))
+    ids = np.arange(1, 91)
+    watched = random.random((30, 90)) < 0.3
+    watched[0] = True
+    watched[1, 2:] = True
+    scores, found = recommend.best_unwatched(users, videos, ids, (np.nonzero(watched)[0], ids[np.nonzero(watched)[1]]), 5)
+    for u in range(30):
+        expected = sorted((-float(users[u] @ videos[i]), int(ids[i])) for i in np.flatnonzero(~watched[u]))[:5]
+        assert sorted((-float(x), int(i)) for x, i in zip(scores[u], found[u]) if x > -np.inf) == expected
