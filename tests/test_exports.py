@@ -4,12 +4,14 @@ and the chart-table run."""
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from tests.compare import same_rows
 from watchlens import queries
 from watchlens.plans import exports
+from watchlens.session import new_work_path
 from watchlens.sinks.files import export, read_export
 from watchlens.sources.tables import read_view_log
 
@@ -49,6 +51,14 @@ def test_round_trip_of_stored_log(spark, tmp_path, odd_dir):
     assert csv_back.count() == json_back.count()
 
 
+def test_whole_log_export_keeps_only_compressed_files(spark, tmp_path, tiny_dir):
+    tables = Path(new_work_path(spark, "any")).parent
+    before = set(tables.glob("*"))
+    exports.clean_enrich_export(read_view_log(spark, tiny_dir), str(tmp_path / "c"), str(tmp_path / "j"))
+    assert set(tables.glob("*")) == before
+    assert list(tmp_path.glob("c/*.csv.gz")) and list(tmp_path.glob("j/*.json.gz"))
+
+
 def test_filtered_export_keeps_repeated_rows(spark, tmp_path, odd_dir):
     log = read_view_log(spark, odd_dir)
     back = exports.export_filtered(log, str(tmp_path / "u7"), 7)

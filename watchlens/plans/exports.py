@@ -17,7 +17,7 @@ from watchlens.operators.cleaning import clean_log
 from watchlens.functions import engagement_score, replay_score, skip_segment, watch_segment
 from watchlens.operators.enrich import enrich, with_features
 from watchlens.operators.joins import join_stored
-from watchlens.session import store, write_counted
+from watchlens.session import passing_tables, store, write_counted
 from watchlens.sinks.files import export, read_export
 
 SUMMARY_SCHEMA = "video_id STRING, avg_watch DOUBLE, avg_skip DOUBLE, replay_freq DOUBLE"
@@ -27,9 +27,9 @@ def _schema_of(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def export_rows(df: DataFrame, path: str, fmt: str, schema: str | None = None) -> DataFrame:
+def export_rows(df: DataFrame, path: str, fmt: str, schema: str | None = None, compression: str = "none") -> DataFrame:
     """Write ``df`` to the new folder ``path`` and return it read back."""
-    export(df, path, fmt)
+    export(df, path, fmt, compression=compression)
     return read_export(df.sparkSession, path, schema or _schema_of(df), fmt)
 
 
@@ -47,11 +47,16 @@ def export_video_summary(log: DataFrame, path: str, fmt: str = "json") -> DataFr
 def clean_enrich_export(log: DataFrame, csv_path: str, json_path: str) -> tuple[DataFrame, DataFrame]:
     """Clean the log, enrich it with means over the cleaned rows, write CSV and JSON Lines.
 
-    The cleaned and enriched rows are stored once (they are written twice),
-    then both files are written from the stored copy.  Returns both read back.
+    The cleaned and enriched rows are stored once (they are written twice), then
+    both files are written from the stored copy, which is deleted afterwards.
+    The files are compressed with gzip, since as plain text the whole log would
+    take many times its stored size.  Returns both read back.
     """
-    en = store(enrich(clean_log(log)))
-    return export_rows(en, csv_path, "csv", ENRICHED_SCHEMA), export_rows(en, json_path, "json", ENRICHED_SCHEMA)
+    with passing_tables(log.sparkSession):
+        en = store(enrich(clean_log(log)))
+        return tuple(
+            export_rows(en, path, fmt, ENRICHED_SCHEMA, compression="gzip") for path, fmt in ((csv_path, "csv"), (json_path, "json"))
+        )
 
 
 CHARTS = [

@@ -38,12 +38,16 @@ JSON_OPTIONS = {
 }
 
 
-def export(df: DataFrame, path: str, fmt: str = "csv", mode: str = "error") -> None:
-    """Write ``df`` to a new folder ``path`` as CSV with a header or as JSON Lines."""
+def export(df: DataFrame, path: str, fmt: str = "csv", mode: str = "error", compression: str = "none") -> None:
+    """Write ``df`` to a new folder ``path`` as CSV with a header or as JSON Lines.
+
+    ``compression`` is a codec of Spark's text files, such as gzip; readers
+    recognise it by the files' names.
+    """
     if fmt == "csv":
-        df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+        df.write.mode(mode).options(**CSV_OPTIONS, compression=compression).csv(path)
     elif fmt == "json":
-        df.write.mode(mode).options(**JSON_OPTIONS).json(path)
+        df.write.mode(mode).options(**JSON_OPTIONS, compression=compression).json(path)
     else:
         raise ValueError(f"unknown export format {fmt!r}; use csv or json")
 
