@@ -10,6 +10,7 @@ from statistics import fmean, variance
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from watchlens import queries
 from watchlens.columns import STORED_SCHEMA
@@ -128,3 +129,26 @@ def test_looks_equal_tests_of_the_views_so_far(spark, small_dir, which):
             if p <= 0.05 / spans[r["experiment_id"]]:
                 stopped.add(r["experiment_id"])
         assert r["may_stop"] == (r["experiment_id"] in stopped)
+
+
+def test_looking_back_shuffles_the_views_once(spark, capsys):
+    from watchlens.operators.patterns import _before
+
+    at = lambda hour, minute: dt.datetime(2024, 1, 1, hour, minute)
+    # Made-up views: two in one hour, one in a later hour, and another viewer's.
+    rows = spark.createDataFrame(
+        [(1, 7, at(1, 0), at(1, 5), "A"), (2, 7, at(1, 0), at(1, 9), "B"), (3, 7, at(4, 0), at(4, 1), "C"), (4, 8, at(4, 0), at(4, 2), "D")],
+        "log_id bigint, user_id bigint, hour timestamp_ntz, event_ts timestamp_ntz, video string",
+    )
+    adaptive, broadcast = "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"
+    kept = {key: spark.conf.get(key) for key in (adaptive, broadcast)}
+    spark.conf.set(adaptive, "false")
+    spark.conf.set(broadcast, "-1")
+    try:
+        seen = _before(rows, F.col("video"))
+        seen.explain()
+        assert "ReusedExchange" in capsys.readouterr().out
+        assert {r["log_id"]: r["before"] for r in seen.collect()} == {1: None, 2: "A", 3: "B", 4: None}
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)

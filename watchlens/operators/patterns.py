@@ -167,6 +167,14 @@ def returns_to_a_video(log: DataFrame, videos: DataFrame) -> DataFrame:
     )
 
 
+def _by_hour(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by viewer and hour, alike for all who read them, so that they are shuffled once.
+
+    Without the filter, joins would add a different one for each reader.
+    """
+    return rows.where(F.col("user_id").isNotNull() & F.col("hour").isNotNull()).repartition("user_id", "hour")
+
+
 def _before(rows: DataFrame, value: Column) -> DataFrame:
     """``rows`` with ``before``: the value of the viewer's row before, by time and record.
 
@@ -174,6 +182,7 @@ def _before(rows: DataFrame, value: Column) -> DataFrame:
     viewer's hour before, so a very active viewer is spread over many groups.
     """
     order = ["event_ts", "log_id"]
+    rows = _by_hour(rows)
     hours = rows.groupBy("user_id", "hour").agg(F.max_by(value, F.struct(*order)).alias("_last"))
     earlier = hours.select("user_id", "hour", F.lag("_last").over(Window.partitionBy("user_id").orderBy("hour")).alias("_earlier"))
     within = F.lag(value).over(Window.partitionBy("user_id", "hour").orderBy(*order))
@@ -195,14 +204,24 @@ def _video_changes(views: DataFrame, gap_minutes: int) -> DataFrame:
         seen.withColumn("start", F.when(starts, F.col("event_ts"))).where(F.col("start").isNotNull() | (F.col("video") != F.col("before.video"))).drop("before"),
         "video-changes",
     )
-    # A session's start is the latest one up to the view; first within the hour, then from earlier hours.
-    hours = changes.groupBy("user_id", "hour").agg(F.max("start").alias("_start"))
-    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select("user_id", "hour", F.max("_start").over(earlier).alias("_carried"))
-    so_far = F.max("start").over(Window.partitionBy("user_id", "hour").orderBy("event_ts", "log_id").rowsBetween(Window.unboundedPreceding, 0))
-    in_session = changes.withColumn("_session", so_far).join(carried, ["user_id", "hour"]).withColumn("session", F.coalesce("_session", "_carried"))
-    linked = _before(in_session, F.struct("log_id", "video"))
-    return linked.select("log_id", "user_id", "session", "video", F.when(F.col("start").isNull(), F.col("before")).alias("came_from"))
+    # A session's start is the latest one up to the view.  It and the view before are
+    # looked for within the hour first, then in earlier hours.
+    changes = _by_hour(changes)
+    view = F.struct("log_id", "video")
+    hours = changes.groupBy("user_id", "hour").agg(F.max("start").alias("_start"), F.max_by(view, F.struct("event_ts", "log_id")).alias("_last"))
+    by_hour = Window.partitionBy("user_id").orderBy("hour")
+    earlier = hours.select(
+        "user_id", "hour",
+        F.max("_start").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+        F.lag("_last").over(by_hour).alias("_earlier"),
+    )
+    within = Window.partitionBy("user_id", "hour").orderBy("event_ts", "log_id")
+    so_far = F.max("start").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    linked = changes.select("*", so_far.alias("_session"), F.lag(view).over(within).alias("_within")).join(earlier, ["user_id", "hour"])
+    return linked.select(
+        "log_id", "user_id", F.coalesce("_session", "_carried").alias("session"), "video",
+        F.when(F.col("start").isNull(), F.coalesce("_within", "_earlier")).alias("came_from"),
+    )
 
 
 def viewing_paths(log: DataFrame, videos: DataFrame, gap_minutes: int = 30, least_share: float = 0.0001, least_sessions: int = 2) -> DataFrame:
