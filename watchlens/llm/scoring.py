@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from watchlens.llm import attention
 from watchlens.llm.attention import CONTEXT, WINDOW, Model
-from watchlens.llm.subwords import WordEncoder
+from watchlens.llm.subwords import WordEncoder, flatten
 from watchlens.llm.words import find_words, hash_words, lower_words, slices
 from watchlens.session import store
 
@@ -59,7 +59,7 @@ def ranks_encoder(path: str) -> WordEncoder:
     with open(path, "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return WordEncoder(lambda words: [encoding.encode_ordinary(" " + w) for w in words])
+    return WordEncoder(lambda words: flatten([encoding.encode_ordinary(" " + w) for w in words]))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
