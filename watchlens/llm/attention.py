@@ -115,9 +115,10 @@ class Model:
         finer = windows if finer is None else finer
         token, last = (finer[:, CONTEXT + 1 - i:finer.shape[1] - i][real] for i in range(2))
         share /= share.sum(-1, keepdims=True)
-        for ids, values, first in ((token, share, 0), (last, np.hstack([share, mixture]), MIXTURES)):
-            rows, total = _row_sums(ids, values)
-            sums[rows, first:first + total.shape[1]] += total
+        flat, columns = sums.reshape(-1), np.arange(MIXTURES)
+        for k, (ids, values) in enumerate(((token, share), (last, share), (last, mixture))):
+            places = ids[:, None] * SUMS + (columns + k * MIXTURES)
+            np.add.at(flat, places.ravel(), values.ravel())  # faster on single numbers than on rows
 
     def split_types(self, old: np.ndarray) -> None:
         """New types, each of which starts as the old type named in ``old``."""
