@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from watchlens.llm import jaccard
@@ -71,3 +73,23 @@ def test_rows_without_an_id_stay(spark):
     rows = [(1, "one two three four five six"), (None, "one two three four five six"), (None, None)]
     found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, found), key=str) == [(1, 2, 1), (None, 0, None), (None, 2, None)]
+
+
+def test_hashing_a_large_batch_takes_little_memory(spark):
+    class Batches:
+        """Stands for a table of one batch and runs a function on it at once."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, build, schema):
+            text = " ".join(f"word{i}" for i in range(1_000))
+            batch = pa.record_batch({"doc_id": pa.array(range(1_000)), "text": [text] * 1_000})
+            tracemalloc.start()
+            rows = sum(len(part) for part in build(iter([batch])))
+            peak = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            return rows, peak
+
+    rows, peak = jaccard.shingle_sets(Batches(), below=0.3)
+    assert rows == 1_000 and peak < 30_000_000

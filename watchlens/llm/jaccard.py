@@ -32,6 +32,8 @@ from watchlens.session import settled, store
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+# Text hashed at a time; a worker process keeps the memory that its largest step took.
+HASHED_BYTES = 1 << 20
 # The part of the hash range in which unshared shingles are counted first.
 SCREENED = 0.3
 # Shingles searched in one task; larger cells are cut into blocks.
@@ -45,7 +47,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE_WORDS, below: float = 1.0)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASHED_BYTES):
                 words = find_words(part.column(1))
                 hashes, owner = hash_shingles(words, hash_words(words), size)
                 edges = np.searchsorted(owner, np.arange(len(part) + 1))
