@@ -49,3 +49,10 @@ def test_sessions_break_after_more_than_the_gap(spark):
     late = START + dt.timedelta(minutes=90.1)
     assert [tuple(r) for r in rows] == [(1, START, START + hour, 3, 12), (1, late, late, 1, None)]
     assert session_lengths(spark.createDataFrame([], STORED_SCHEMA)).collect() == []
+
+
+def test_sessions_of_a_longer_log_use_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("watchlens.session.ROWS_EACH_TASK", 2, raising=False)
+    log = spark.createDataFrame([view(i, i, "V1", 5) for i in range(40)], STORED_SCHEMA)
+    sessions = session_lengths(log)
+    assert sessions.count() == 40 and sessions.rdd.getNumPartitions() == 20

@@ -9,7 +9,7 @@ from watchlens.functions import hour_start, week_start
 from watchlens.operators.aggregates import group_metrics
 from watchlens.operators.catalogue import catalogue_views
 from watchlens.operators.cleaning import clean_log
-from watchlens.session import store
+from watchlens.session import deal_by, store
 
 
 def turning_points(trends: DataFrame, metric: str, by: list[str] | None = None) -> DataFrame:
@@ -102,22 +102,28 @@ def session_lengths(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     Sessions are found within each hour of a viewer and then merged across
     hours, so a very active viewer's views are spread over many groups and the
     second step sees at most a few rows per viewer and hour.
+
+    Views are dealt out once by viewer and hour, to more tasks the longer the
+    log is.  Copies are dropped and sessions found where the views then are, so
+    the memory of a task stays the same.
     """
+    rows = log.count()
+    known = log.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
     views = (
-        log.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-        .groupBy("log_id", "user_id", "event_ts")
+        deal_by(known.select("log_id", "user_id", "event_ts", "watch_time_sec", hour_start("event_ts").alias("_hour")), rows, "user_id", "_hour")
+        .groupBy("user_id", "_hour", "log_id", "event_ts")
         .agg(F.max("watch_time_sec").alias("watch_time_sec"))
         .select(
             "user_id",
-            hour_start("event_ts").alias("_hour"),
+            "_hour",
             F.col("event_ts").alias("session_start"),
             F.col("event_ts").alias("session_end"),
             F.lit(1).cast("bigint").alias("views"),
             "watch_time_sec",
         )
     )
-    hourly = _joined_sessions(views, ["user_id", "_hour"], gap_minutes)
-    return _joined_sessions(hourly.drop("_hour", "_session"), ["user_id"], gap_minutes).drop("_session")
+    hourly = _joined_sessions(views, ["user_id", "_hour"], gap_minutes).drop("_hour", "_session")
+    return _joined_sessions(deal_by(hourly, rows, "user_id"), ["user_id"], gap_minutes).drop("_session")
 
 
 def _medians(values: DataFrame, key: str) -> DataFrame:
