@@ -66,6 +66,28 @@ def test_a_viewer_of_many_videos_is_paired_in_blocks(spark, monkeypatch):
     assert {(r["video_id"], r["related_video_id"]): r["common_viewers"] for r in rows} == want
 
 
+def test_related_videos_equal_brute_force_with_viewers_of_almost_everything(spark, monkeypatch):
+    monkeypatch.setattr(audience, "PAIR_BLOCK", 6)
+    monkeypatch.setattr(audience, "DEVOTED_VIEWERS", 3)
+    random = np.random.default_rng(8)
+    seen = {u: set(random.choice(60, 45 - 4 * u if u < 5 else random.integers(1, 6), replace=False).tolist()) for u in range(40)}
+    log = [(100 * u + v, u, f"V{v:02}", 5, 10, DAY, None, None) for u, own in seen.items() for v in own]
+    videos = spark.createDataFrame([(f"V{v:02}",) for v in range(60)], "video_id string")
+    viewers = {v: {u for u, own in seen.items() if v in own} for v in range(60)}
+    want = set()
+    for a in range(60):
+        shared = {b: len(viewers[a] & viewers[b]) for b in range(60) if b != a and viewers[a] & viewers[b]}
+        ranked = sorted((-n / len(viewers[a] | viewers[b]), b, n) for b, n in shared.items())[:5]
+        want |= {(f"V{a:02}", f"V{b:02}", n, -s, rank + 1) for rank, (s, b, n) in enumerate(ranked)}
+    rows = audience.related_videos(spark.createDataFrame(log, STORED_SCHEMA), videos)
+    assert {tuple(r) for r in rows.collect()} == want
+    # Pairs of the viewers who saw most are not listed one by one.
+    listed = []
+    monkeypatch.setattr(audience, "spread", lambda df: listed.append(df) or df)
+    audience.related_videos(spark.createDataFrame(log, STORED_SCHEMA), videos)
+    assert sum(len(r["one"]) * len(r["other"]) for r in listed[0].collect()) == sum(len(own) ** 2 for u, own in seen.items() if u >= 3 and len(own) > 1)
+
+
 def _all_divisions(days: list[list[int]], least: int) -> list[int]:
     scores = [x for d in days for x in d]
     penalty = 2 * variance(scores) * log(len(scores))
