@@ -56,3 +56,14 @@ def test_sessions_of_a_longer_log_use_more_tasks(spark, monkeypatch):
     log = spark.createDataFrame([view(i, i, "V1", 5) for i in range(40)], STORED_SCHEMA)
     sessions = session_lengths(log)
     assert sessions.count() == 40 and sessions.rdd.getNumPartitions() == 20
+
+
+def test_weekly_report_of_a_longer_log_uses_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("watchlens.session.ROWS_EACH_TASK", 2)
+    tasks, store = [], catalogue.store
+    monkeypatch.setattr(catalogue, "store", lambda df, name: tasks.append(df.rdd.getNumPartitions()) or store(df, name))
+    _, videos = tables(spark)
+    log = spark.createDataFrame([view(i, i, "V1", 50) for i in range(40)], STORED_SCHEMA)
+    rows = catalogue.creator_weekly_report(log, videos).collect()
+    assert [tuple(r) for r in rows] == [(10, dt.date(2024, 2, 5), 40, 40, 2000, 30.0, "V1", 40)]
+    assert tasks == [20]
