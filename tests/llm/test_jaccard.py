@@ -93,3 +93,23 @@ def test_hashing_a_large_batch_takes_little_memory(spark):
 
     rows, peak = jaccard.shingle_sets(Batches(), below=0.3)
     assert rows == 1_000 and peak < 30_000_000
+
+
+def test_many_candidates_without_a_link_are_not_looked_up_one_by_one(monkeypatch):
+    random = np.random.default_rng(3)
+    draw = lambda n: random.integers(-2**62, 2**62, n)
+    shared = draw(300)
+    # Any two overlap by about 75 % of their union; the last two by more than 80 %.
+    sets = [np.unique(np.concatenate([shared[random.random(300) > 0.08], draw(20)])) for _ in range(200)]
+    sets.append(np.unique(np.append(sets[-1][10:], draw(5))))
+    calls, find = [], jaccard._Groups.find
+    monkeypatch.setattr(jaccard._Groups, "find", lambda groups, i: calls.append(i) or find(groups, i))
+    found = jaccard.search_links(sets, np.arange(201), np.ones(201, dtype=bool))
+    group = list(range(201))
+    for i in range(201):
+        for j in range(i):
+            both = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * both >= 80 * (len(sets[i]) + len(sets[j]) - both):
+                group = [group[j] if g == group[i] else g for g in group]
+    assert [found.tolist().index(g) for g in found.tolist()] == [group.index(g) for g in group]
+    assert len(calls) < 10 * len(sets)

@@ -12,7 +12,8 @@ listing all pairs of a large group:
    shows among the rarest 20 %.
 4. Within a cell, a search by T-occurrence finds links.  Of a document's
    inverted lists, the short ones are merged and counted, and the candidates
-   found are looked up in the long ones by binary search (DivideSkip).
+   found are looked up in the long ones by binary search (DivideSkip), or
+   counted there too if they are many.
    Candidates that are already connected with the document are left out.
 """
 
@@ -39,6 +40,8 @@ SCREENED = 0.3
 # Shingles searched in one task; larger cells are cut into blocks.
 BLOCK_SHINGLES = 4_000_000
 PIVOTS = 32
+# Looking up one candidate in the long lists takes as long as counting so many of their entries.
+COUNTED_INSTEAD = 3000
 
 
 def shingle_sets(docs: DataFrame, size: int = SHINGLE_WORDS, below: float = 1.0) -> DataFrame:
@@ -138,10 +141,12 @@ def search_links(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray) -
     owner, tokens = owner[order], tokens[order]
     distinct, starts = np.unique(tokens, return_index=True)
     ends = np.append(starts[1:], len(tokens))
-    groups = _Groups(labels)
+    groups, all_ask = _Groups(labels), bool(asks.all())
     for i in np.flatnonzero(asks):
         known = groups.all()
-        if (known == known[i]).all():
+        connected = np.count_nonzero(known == known[i])
+        # Whatever is left outside a component of more than half of the sets looks for its links itself.
+        if connected == len(sets) or (all_ask and 2 * connected > len(sets)):
             continue
         lists = np.searchsorted(distinct, sets[i])
         length = ends[lists] - starts[lists]
@@ -154,7 +159,14 @@ def search_links(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray) -
         merged = merged[known[merged] != known[i]]
         found, times = np.unique(merged, return_counts=True)
         keep = (times + n_long >= needed) & (100 * np.minimum(sizes[found], sizes[i]) >= PERCENT * np.maximum(sizes[found], sizes[i]))
-        for j, overlap in zip(found[keep].tolist(), times[keep].tolist()):
+        found, times = found[keep], times[keep]
+        if (ends[long] - starts[long]).sum() < COUNTED_INSTEAD * len(found):
+            rest = np.concatenate([owner[starts[t]:ends[t]] for t in long] or [owner[:0]])
+            times = times + np.bincount(rest, minlength=len(sets))[found]
+            for j in found[100 * times >= PERCENT * (sizes[i] + sizes[found] - times)].tolist():
+                groups.up[groups.find(i)] = groups.find(j)
+            continue
+        for j, overlap in zip(found.tolist(), times.tolist()):
             if groups.find(i) == groups.find(j):
                 continue
             probes = distinct[long]
