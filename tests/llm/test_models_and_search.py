@@ -161,6 +161,48 @@ def test_model_learns_from_texts_outside_its_first_sample(spark, monkeypatch):
     assert known[tokens] / known.min() == pytest.approx(2 * counts + 1, rel=1e-3)
 
 
+def test_network_trains_on_texts_outside_its_start(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "TRAINING_WINDOWS", 4)  # one text
+    started, train = {}, attention.train
+
+    def keep_start(model, *args, **options):
+        losses = train(model, *args, **options)
+        started.update({name: w.copy() for name, w in model.weights.items()})
+        return losses
+
+    monkeypatch.setattr(attention, "train", keep_start)
+    docs = spark.createDataFrame([(i, f"made up{i} text{i % 3} " * 30) for i in range(20)], "doc_id long, text string")
+    weights = scoring.train_scorer(docs, scoring.word_counts(docs), RANKS).model.weights
+    for name in ("query", "key", "value", "out", "place"):
+        assert np.isfinite(weights[name]).all() and not np.array_equal(weights[name], started[name])
+
+
+def test_lessons_of_all_parts_make_new_windows_likelier():
+    random = np.random.default_rng(6)
+    # Each token is mostly followed by the next number.
+    steps = np.where(random.random((400, attention.CONTEXT + 1 + attention.WINDOW)) < 0.9, 1, 7)
+    windows, real = np.cumsum(steps, axis=1) % 50, np.ones((400, attention.WINDOW), dtype=bool)
+    model = attention.Model(np.ones(50))
+    attention.train(model, windows[:20], real[:20], steps=20)
+    before, total = model.log_probabilities(windows[300:]).mean(), 0
+    for part in np.array_split(np.arange(300), 3):
+        lesson = attention.Lesson(model)
+        lesson.read(windows[part], real[part])
+        total = total + lesson.total()
+    model.learn_all(total)
+    assert total[:50, :attention.MIXTURES].sum() == pytest.approx(300 * attention.WINDOW, rel=1e-4)
+    assert model.log_probabilities(windows[300:]).mean() > before
+
+
+def test_row_sums_of_rare_and_frequent_ids():
+    random = np.random.default_rng(8)
+    ids, values = random.integers(0, 40, 900) // random.integers(1, 30, 900), random.random((900, 3)).astype(np.float32)
+    rows, sums = attention._row_sums(ids, values)
+    assert sorted(rows) == sorted(set(ids))
+    for row, total in zip(rows, sums):
+        assert total == pytest.approx(values[ids == row].sum(0), rel=1e-4)
+
+
 def test_learning_from_all_windows_makes_them_likelier():
     random = np.random.default_rng(4)
     # Each token is mostly followed by the next number.

@@ -8,9 +8,10 @@ network of this size cannot learn rare words that the corpus still counts, and
 its count so far in the text, which reaches back beyond a window.
 Beside the model's score stands that of add-one smoothed word counts alone.
 
-Word counts cover all training texts.  The network's first weights come from a
-sample of windows; then one pass over all windows of all training texts sums up
-what every token type's distributions and transition weights learn from them.
+Word counts cover all training texts, and the network trains on all windows of
+all training texts.  A short start on few windows tells its distributions apart;
+from there every task takes gradient steps on its own texts, and the mean of
+their moves, weighted by tokens, becomes the model.
 """
 
 from __future__ import annotations
@@ -38,11 +39,12 @@ FREQUENT = 200_000
 # Of these, the most frequent are tokens of the model, if they occur often enough to learn from.
 WORD_TYPES = 16_000
 MIN_COUNT = 20
-# Windows that the network's first weights are trained on, from the texts with the smallest hashed ids.
+# Windows that training starts with before all texts follow, from the texts with the smallest hashed ids.
 TRAINING_WINDOWS = 16_384
 SCORED_AT_ONCE = 256
-# Token codes whose sums travel in one batch.
-CODES_AT_ONCE = 4096
+LEARNED_AT_ONCE = 1024  # windows of one gradient step
+# Token types whose sums travel in one batch.
+TYPES_AT_ONCE = 4096
 # What attention weighs in the probability of a word; the rest is the word's count.
 ATTENTION_SHARE = 0.5
 # What a text's own earlier words weigh once they are many, and how many make half of that.
@@ -88,8 +90,9 @@ class Lexicon(NamedTuple):
         """Where each hash is, and whether it is there."""
         if not len(self.words):
             return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return at, self.words[at] == hashes
+        codes, distinct = pd.factorize(hashes)  # most words repeat, and a search costs more than a code
+        at = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
+        return at[codes], (self.words[at] == distinct)[codes]
 
 
 def lexicon(counts: DataFrame) -> Lexicon:
@@ -205,27 +208,27 @@ def _types(n_words: int, subwords: int, seen: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _touched(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows of ``sums`` that are not zero, with their token codes."""
+    """The rows of ``sums`` that are not zero, with their numbers."""
     touched = np.flatnonzero(sums.any(1))
-    for i in range(0, len(touched), CODES_AT_ONCE):
-        rows = touched[i:i + CODES_AT_ONCE]
-        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array([r.tobytes() for r in sums[rows]], pa.binary())], ["code", "sums"])
+    for i in range(0, len(touched), TYPES_AT_ONCE):
+        rows = touched[i:i + TYPES_AT_ONCE]
+        yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array([r.tobytes() for r in sums[rows]], pa.binary())], ["type", "sums"])
 
 
-def _all_sums(docs: DataFrame, scorer: Scorer) -> np.ndarray:
-    """What all windows of all ``docs`` tell about each token code: partial sums of every task, added up by code."""
-    shape = len(scorer.types), attention.SUMS
+def _all_lessons(docs: DataFrame, scorer: Scorer) -> np.ndarray:
+    """What all windows of all ``docs`` teach the scorer's model: every task learns from its own texts, and their lessons add up."""
+    shape = attention.Lesson.shape(scorer.model)
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape, np.float32)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lesson = attention.Lesson(scorer.model)
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, edges, _, first = _tokens(part.column(0), scorer.words, scorer.path)
                 windows, real, _ = windows_of(codes, edges[first], len(scorer.types) - 1)
-                for i in range(0, len(windows), SCORED_AT_ONCE):
-                    own = windows[i:i + SCORED_AT_ONCE]
-                    scorer.model.add_sums(sums, scorer.types[own], real[i:i + SCORED_AT_ONCE], own)
-        yield from _touched(sums)
+                for i in range(0, len(windows), LEARNED_AT_ONCE):
+                    lesson.read(scorer.types[windows[i:i + LEARNED_AT_ONCE]], real[i:i + LEARNED_AT_ONCE])
+        if lesson.tokens:
+            yield from _touched(lesson.total())
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape, np.float32)
@@ -234,8 +237,8 @@ def _all_sums(docs: DataFrame, scorer: Scorer) -> np.ndarray:
                 sums[row] += np.frombuffer(values.as_buffer(), np.float32)
         yield from _touched(sums)
 
-    schema = "code bigint, sums binary"
-    table = docs.select("text").mapInArrow(gather, schema).repartition("code").mapInArrow(add, schema).toArrow()
+    schema = "type bigint, sums binary"
+    table = docs.select("text").mapInArrow(learn, schema).repartition("type").mapInArrow(add, schema).toArrow()
     sums = np.zeros(shape, np.float32)
     for batch in table.to_batches():
         for row, values in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -280,16 +283,19 @@ def train_scorer(docs: DataFrame, counts: DataFrame, path: str) -> Scorer:
     scored[:n_words] = corpus * scored[:n_words].sum() / max(corpus.sum(), 1)
     model = Model(scored)
     if len(windows):
-        used = np.concatenate([np.repeat(windows[:, 1:2] != end, CONTEXT, axis=1) & (windows[:, 1:CONTEXT + 1] != end), real], axis=1)
-        attention.train(model, windows, used)
-    sums = _all_sums(docs, Scorer(words, path, types, share, model))
-    # Now subwords of all training texts have types of their own.
-    seen = WORD_TYPES + np.flatnonzero(sums[WORD_TYPES:-1].any(1))
-    codes = np.concatenate([np.arange(n_words), seen])
-    old = np.concatenate([types[codes], [end - 1, end]])
-    types, share = _types(n_words, subwords, seen)
-    model.split_types(old)
-    model.learn(np.concatenate([sums[codes], np.zeros_like(sums[:1]), sums[-1:]]))
+        attention.train(model, windows, real)
+    # While the model learns from all texts, every subword has a type of its own.
+    codes = np.concatenate([np.arange(n_words), WORD_TYPES + np.arange(subwords)])
+    model.set_types(np.concatenate([types[codes], [end - 1, end]]))
+    types, share = _types(n_words, subwords, codes[n_words:])
+    end = types[-1]
+    total = _all_lessons(docs, Scorer(words, path, types, share, model))
+    # Now the subwords that no text held share one type.
+    seen = np.flatnonzero(total[n_words:end - 1].any(1))
+    kept = np.concatenate([np.arange(n_words), n_words + seen, [end - 1, end]])
+    types, share = _types(n_words, subwords, WORD_TYPES + seen)
+    model.set_types(kept)
+    model.learn_all(total[np.concatenate([kept, np.arange(end + 1, len(total))])])
     return Scorer(words, path, types, share, model)
 
 
